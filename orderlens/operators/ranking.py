@@ -8,11 +8,21 @@ operators here split every group into bounded pieces first.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"):
+    """Join on ``keys`` treating NULL as equal to NULL, keeping one copy of each key."""
+    renamed = right.select(
+        *[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns]
+    )
+    cond = reduce(lambda a, b: a & b, [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys])
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
 def top_k_per_group(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -61,7 +71,7 @@ def rank_within_groups(
     bounds = df.groupBy(*group_cols).agg(
         F.percentile_approx(value, probs, 10000).alias("_bounds")
     )
-    bucketed = df.join(bounds, list(group_cols), "left").withColumn(
+    bucketed = join_null_safe(df, bounds, list(group_cols), "left").withColumn(
         "_bucket",
         F.size(F.filter(F.col("_bounds"), lambda b: b < F.col(value_col).cast("double"))),
     ).drop("_bounds")
@@ -73,9 +83,9 @@ def rank_within_groups(
         "_n"
     )
     inside = Window.partitionBy(*group_cols, "_bucket").orderBy(F.col(value_col).desc())
+    local = bucketed.withColumn("_local", F.rank().over(inside))
     return (
-        bucketed.withColumn("_local", F.rank().over(inside))
-        .join(offsets, [*group_cols, "_bucket"])
+        join_null_safe(local, offsets, [*group_cols, "_bucket"])
         .withColumn(rank_col, (F.col("_above") + F.col("_local")).cast("int"))
         .drop("_bucket", "_above", "_local")
     )

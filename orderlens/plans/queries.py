@@ -4,7 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import cleaning, joins, reports
+from orderlens.operators import (
+    cleaning,
+    customers,
+    delivery,
+    items,
+    joins,
+    paid,
+    quality,
+    reports,
+)
 from orderlens.sources.parquet import read_order_tables, read_table
 
 
@@ -84,3 +93,181 @@ def null_payment_value_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def customers_with_person(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.non_null_rows(read_table(spark, folder, "customers"), "customer_unique_id")
+
+
+def key_frequency(spark: SparkSession, folder: str, min_count: int = 1) -> DataFrame:
+    return quality.key_frequency(read_table(spark, folder, "order_headers"), "order_id", min_count)
+
+
+def payments_per_order(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.rows_per_key(read_table(spark, folder, "order_payments"), "order_id")
+
+
+def distinct_item_sequence_values(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.distinct_values(read_table(spark, folder, "order_items"), "order_item_id")
+
+
+def payment_method_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.payment_method_summary(read_table(spark, folder, "order_payments"))
+
+
+def delivered_dates_by_status(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.delivered_dates_by_status(read_table(spark, folder, "order_headers"))
+
+
+def _union_per_table(spark: SparkSession, folder: str, check) -> DataFrame:
+    t = read_order_tables(spark, folder)
+    frames = [
+        check(t.customers, "customers"),
+        check(t.order_headers, "order_headers"),
+        check(t.order_items, "order_items"),
+        check(t.products, "products"),
+        check(t.order_payments, "order_payments"),
+    ]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def column_null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return _union_per_table(spark, folder, quality.null_profile)
+
+
+def duplicate_row_report(spark: SparkSession, folder: str) -> DataFrame:
+    return _union_per_table(spark, folder, quality.duplicate_summary)
+
+
+def conflicting_order_versions(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.conflicting_versions(read_table(spark, folder, "order_headers"), "order_id")
+
+
+def order_headers_distinct(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "order_headers").distinct()
+
+
+def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_order_tables(spark, folder)
+    return quality.orphan_references(
+        t.customers, t.order_headers, t.order_items, t.products, t.order_payments
+    )
+
+
+def order_status_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.order_status_counts(read_table(spark, folder, "order_headers"))
+
+
+def delivery_date_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.delivery_date_anomalies(read_table(spark, folder, "order_headers"))
+
+
+def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.payment_reconciliation(
+        read_table(spark, folder, "order_items"), read_table(spark, folder, "order_payments")
+    )
+
+
+def category_sales_from_prices(spark: SparkSession, folder: str) -> DataFrame:
+    return items.category_sales_from_prices(
+        read_table(spark, folder, "order_items"), read_table(spark, folder, "products")
+    )
+
+
+def freight_share_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return items.freight_share_by_category(
+        read_table(spark, folder, "order_items"), read_table(spark, folder, "products")
+    )
+
+
+def seller_item_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return items.seller_item_revenue(read_table(spark, folder, "order_items"))
+
+
+def top_products_per_category(spark: SparkSession, folder: str) -> DataFrame:
+    return items.top_products_per_category(
+        read_table(spark, folder, "order_items"), read_table(spark, folder, "products"), 5
+    )
+
+
+def basket_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return items.basket_size_distribution(
+        read_table(spark, folder, "order_headers"), read_table(spark, folder, "order_items")
+    )
+
+
+def installment_profile_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    return items.installment_profile_by_type(read_table(spark, folder, "order_payments"))
+
+
+def delayed_orders_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.delayed_orders_by_state(
+        read_table(spark, folder, "order_headers"), read_table(spark, folder, "customers")
+    )
+
+
+def delivery_performance_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.delivery_performance_by_month(read_table(spark, folder, "order_headers"))
+
+
+def category_late_share(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.category_late_share(
+        read_table(spark, folder, "order_headers"),
+        read_table(spark, folder, "order_items"),
+        read_table(spark, folder, "products"),
+    )
+
+
+def seller_late_share(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.seller_late_share(
+        read_table(spark, folder, "order_headers"), read_table(spark, folder, "order_items")
+    )
+
+
+def paid_revenue_by_customer(spark: SparkSession, folder: str) -> DataFrame:
+    return paid.paid_revenue_by_customer(read_order_tables(spark, folder))
+
+
+def paid_revenue_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return paid.paid_revenue_by_month(read_order_tables(spark, folder))
+
+
+def paid_revenue_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return paid.paid_revenue_by_state(read_order_tables(spark, folder))
+
+
+def paid_revenue_by_city_state(spark: SparkSession, folder: str) -> DataFrame:
+    return paid.paid_revenue_by_city_state(read_order_tables(spark, folder))
+
+
+def monthly_revenue_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return paid.monthly_revenue_growth(read_order_tables(spark, folder))
+
+
+def customer_revenue_rank_in_state(spark: SparkSession, folder: str) -> DataFrame:
+    return paid.customer_revenue_rank_in_state(read_order_tables(spark, folder))
+
+
+def rfm_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return paid.rfm_profile(read_order_tables(spark, folder))
+
+
+def distinct_orders_per_customer(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.distinct_orders_per_customer(
+        read_table(spark, folder, "customers"), read_table(spark, folder, "order_headers")
+    )
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_cohort_retention(
+        read_table(spark, folder, "customers"), read_table(spark, folder, "order_headers")
+    )
+
+
+def customer_city_normalized(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_city_normalized(read_table(spark, folder, "customers"))
+
+
+def sampled_orders_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.sampled_orders_by_state(
+        read_table(spark, folder, "order_headers"), read_table(spark, folder, "customers")
+    )
