@@ -25,13 +25,53 @@ def _revenue(facts: DataFrame, keys: list) -> DataFrame:
     return facts.groupBy(*keys).agg(round_money(F.sum("base_revenue")).alias("revenue"))
 
 
-def top_customers_by_revenue(t: OrderTables) -> DataFrame:
-    """Revenue per person (``customer_unique_id``), highest first, ties by id."""
-    return _revenue(sales_facts(t), ["customer_unique_id"]).orderBy(
+# Reports over the compact facts. Any fact table from ``sales_facts`` works,
+# with or without the category split, since per-category rows sum to the
+# order's totals.
+
+
+def top_customers_from_facts(facts: DataFrame) -> DataFrame:
+    return _revenue(facts, ["customer_unique_id"]).orderBy(
         F.col("revenue").desc(), F.col("customer_unique_id").asc_nulls_last()
     )
 
 
+def monthly_revenue_from_facts(facts: DataFrame) -> DataFrame:
+    labelled = facts.withColumn(
+        "order_purchase_year_month", month_label(F.col("order_purchase_timestamp"))
+    )
+    return _revenue(labelled, ["order_purchase_year_month"]).orderBy(
+        F.col("order_purchase_year_month").asc_nulls_first()
+    )
+
+
+def revenue_by_city_state_from_facts(facts: DataFrame) -> DataFrame:
+    return _revenue(facts, ["customer_city", "customer_state"])
+
+
+def revenue_by_state_from_facts(facts: DataFrame) -> DataFrame:
+    return _revenue(facts, ["customer_state"])
+
+
+def top_categories_from_facts(category_facts: DataFrame) -> DataFrame:
+    return _revenue(category_facts, ["product_category_name"]).orderBy(
+        F.col("revenue").desc(), F.col("product_category_name").asc_nulls_last()
+    )
+
+
+def order_frequency_from_facts(facts: DataFrame) -> DataFrame:
+    return (
+        facts.groupBy("customer_unique_id")
+        .agg(F.sum("base_rows").cast("bigint").alias("order_frequency"))
+        .orderBy(F.col("order_frequency").desc(), F.col("customer_unique_id").asc_nulls_last())
+    )
+
+
+def top_customers_by_revenue(t: OrderTables) -> DataFrame:
+    """Revenue per person (``customer_unique_id``), highest first, ties by id."""
+    return top_customers_from_facts(sales_facts(t))
+
+
 def top_n_customers(t: OrderTables, n: int = 5) -> DataFrame:
     """The first ``n`` rows of :func:`top_customers_by_revenue`."""
     return top_customers_by_revenue(t).limit(n)
@@ -39,39 +79,27 @@ def top_n_customers(t: OrderTables, n: int = 5) -> DataFrame:
 
 def monthly_revenue(t: OrderTables) -> DataFrame:
     """Revenue per purchase-month label such as ``2020-Nov``, sorted as text, NULL first."""
-    facts = sales_facts(t).withColumn(
-        "order_purchase_year_month", month_label(F.col("order_purchase_timestamp"))
-    )
-    return _revenue(facts, ["order_purchase_year_month"]).orderBy(
-        F.col("order_purchase_year_month").asc_nulls_first()
-    )
+    return monthly_revenue_from_facts(sales_facts(t))
 
 
 def revenue_by_city_state(t: OrderTables) -> DataFrame:
     """Revenue per (city, state) pair exactly as stored."""
-    return _revenue(sales_facts(t), ["customer_city", "customer_state"])
+    return revenue_by_city_state_from_facts(sales_facts(t))
 
 
 def revenue_by_state(t: OrderTables) -> DataFrame:
     """Revenue per state, rounded once after summing."""
-    return _revenue(sales_facts(t), ["customer_state"])
+    return revenue_by_state_from_facts(sales_facts(t))
 
 
 def top_product_categories(t: OrderTables) -> DataFrame:
     """Revenue per product category (each line credited its order's whole payment)."""
-    return _revenue(sales_facts(t, by_category=True), ["product_category_name"]).orderBy(
-        F.col("revenue").desc(), F.col("product_category_name").asc_nulls_last()
-    )
+    return top_categories_from_facts(sales_facts(t, by_category=True))
 
 
 def customer_order_frequency(t: OrderTables) -> DataFrame:
     """Sales-base rows per person (item-payment pairs, not orders), highest first."""
-    return (
-        sales_facts(t)
-        .groupBy("customer_unique_id")
-        .agg(F.sum("base_rows").cast("bigint").alias("order_frequency"))
-        .orderBy(F.col("order_frequency").desc(), F.col("customer_unique_id").asc_nulls_last())
-    )
+    return order_frequency_from_facts(sales_facts(t))
 
 
 def revenue_by_state_category(t: OrderTables, rounded: bool = True) -> DataFrame:

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import (
+    approx,
     cleaning,
     customers,
     delivery,
     items,
     joins,
+    landing,
     paid,
     quality,
     reports,
@@ -271,3 +273,36 @@ def sampled_orders_by_state(spark: SparkSession, folder: str) -> DataFrame:
     return customers.sampled_orders_by_state(
         read_table(spark, folder, "order_headers"), read_table(spark, folder, "customers")
     )
+
+
+def approx_distinct_buyers_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_distinct_buyers_by_state(read_table(spark, folder, "customers"))
+
+
+def approx_distinct_products_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_distinct_products_by_month(
+        read_table(spark, folder, "order_headers"), read_table(spark, folder, "order_items")
+    )
+
+
+def approx_frequent_products(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.frequent_products(read_table(spark, folder, "order_items"), 0.01)
+
+
+def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.order_value_quantiles(read_table(spark, folder, "order_payments"))
+
+
+def payment_landing_validation(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.validate_landing(read_table(spark, folder, "payment_landing"))
+
+
+def landing_file_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.landing_file_summary(read_table(spark, folder, "payment_landing"))
+
+
+def late_landing_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.late_landing_lines(
+        read_table(spark, folder, "payment_landing"), read_table(spark, folder, "order_headers")
+    )
+
