@@ -306,3 +306,9 @@ def late_landing_lines(spark: SparkSession, folder: str) -> DataFrame:
         read_table(spark, folder, "payment_landing"), read_table(spark, folder, "order_headers")
     )
 
+
+
+def product_copurchase_components(spark: SparkSession, folder: str) -> DataFrame:
+    from orderlens.operators.graph import copurchase_components
+
+    return copurchase_components(read_table(spark, folder, "order_items"))
