@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.operators.aggregates import grouped_count_non_null
 from orderlens.operators.cleaning import fill_null_amounts
 from orderlens.schemas import SOURCE_SCHEMAS
 
@@ -59,8 +60,8 @@ def payment_method_summary(payments: DataFrame) -> DataFrame:
 
 def delivered_dates_by_status(orders: DataFrame) -> DataFrame:
     """Per stored status: rows carrying a customer delivery date (may be 0)."""
-    return orders.groupBy("order_status").agg(
-        F.count("order_delivered_customer_date").alias("delivered_date_count")
+    return grouped_count_non_null(
+        orders, "order_status", "order_delivered_customer_date", "delivered_date_count"
     )
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions import days_between, month_label, round_money
+from orderlens.operators.aggregates import global_stats, grouped_count_sum, grouped_revenue, top_rows
 from orderlens.operators.cleaning import fill_null_amounts
 from orderlens.operators.joins import bounded_broadcast, sales_facts
 from orderlens.operators.ranking import top_k_per_group
@@ -22,7 +23,7 @@ from orderlens.sources.parquet import OrderTables
 
 
 def _revenue(facts: DataFrame, keys: list) -> DataFrame:
-    return facts.groupBy(*keys).agg(round_money(F.sum("base_revenue")).alias("revenue"))
+    return grouped_revenue(facts, keys, "base_revenue")
 
 
 # Reports over the compact facts. Any fact table from ``sales_facts`` works,
@@ -74,7 +75,11 @@ def top_customers_by_revenue(t: OrderTables) -> DataFrame:
 
 def top_n_customers(t: OrderTables, n: int = 5) -> DataFrame:
     """The first ``n`` rows of :func:`top_customers_by_revenue`."""
-    return top_customers_by_revenue(t).limit(n)
+    return top_rows(
+        grouped_revenue(sales_facts(t), ["customer_unique_id"], "base_revenue"),
+        [F.col("revenue").desc(), F.col("customer_unique_id").asc_nulls_last()],
+        n,
+    )
 
 
 def monthly_revenue(t: OrderTables) -> DataFrame:
@@ -153,15 +158,11 @@ def translated_category_revenue(t: OrderTables, translation: DataFrame) -> DataF
 
 def most_used_payment_method(payments: DataFrame) -> DataFrame:
     """The payment type with most rows and its rounded total; no row if empty."""
-    return (
-        fill_null_amounts(payments)
-        .groupBy("payment_type")
-        .agg(
-            F.count(F.lit(1)).alias("cnt_payment_method"),
-            round_money(F.sum("payment_value")).alias("payment_value"),
-        )
-        .orderBy(F.col("cnt_payment_method").desc(), F.col("payment_type").asc_nulls_last())
-        .limit(1)
+    counted = grouped_count_sum(
+        fill_null_amounts(payments), "payment_type", "payment_value", "cnt_payment_method", "_total"
+    ).select("payment_type", "cnt_payment_method", round_money(F.col("_total")).alias("payment_value"))
+    return top_rows(
+        counted, [F.col("cnt_payment_method").desc(), F.col("payment_type").asc_nulls_last()], 1
     )
 
 
@@ -185,11 +186,10 @@ def delayed_orders(orders: DataFrame) -> DataFrame:
 
 def delay_summary(delayed: DataFrame) -> DataFrame:
     """Count, mean, largest and smallest delay; ``(0, NULL, NULL, NULL)`` when empty."""
-    return delayed.agg(
-        F.count(F.lit(1)).alias("cnt_delayed_orders"),
-        F.avg("delay_in_days").alias("avg_days_delay"),
-        F.max("delay_in_days").alias("max_days_delay"),
-        F.min("delay_in_days").alias("min_days_delay"),
+    return global_stats(
+        delayed,
+        "delay_in_days",
+        ("cnt_delayed_orders", "avg_days_delay", "max_days_delay", "min_days_delay"),
     )
 
 
