@@ -6,9 +6,9 @@ label of its products, each product the smallest label of its orders, and
 each product then jumps to its label's label (pointer jumping), which
 shortens long chains quickly. Labels only decrease and stay inside the
 component, so at the fixed point every product carries its component's
-smallest product id. Each round is checkpointed to the shared checkpoint
-folder, which keeps the lineage short and lets a lost executor recompute
-only the current round.
+smallest product id. Each round is written as a table in the shared
+checkpoint folder, which keeps the lineage short and lets a lost executor
+recompute only the current round.
 """
 
 from __future__ import annotations
@@ -16,33 +16,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.session import materialize
+
 
 def copurchase_components(items: DataFrame) -> DataFrame:
     """One row per product of the item table: product_id, component_id."""
-    edges = items.select("order_id", "product_id").distinct().checkpoint()
+    edges = materialize(items.select("order_id", "product_id").distinct(), "copurchase_edges")
     labels = edges.select("product_id").distinct().withColumn("label", F.col("product_id"))
-    labels = labels.checkpoint()
     while True:
         order_min = (
             edges.join(labels, "product_id").groupBy("order_id").agg(F.min("label").alias("_o"))
         )
         reached = edges.join(order_min, "order_id").groupBy("product_id").agg(F.min("_o").alias("_r"))
         stepped = labels.join(reached, "product_id", "left").select(
-            "product_id", F.least("label", F.coalesce("_r", "label")).alias("label")
+            "product_id",
+            F.col("label").alias("_old"),
+            F.least("label", F.coalesce("_r", "label")).alias("label"),
         )
         parent = stepped.select(F.col("product_id").alias("label"), F.col("label").alias("_p"))
-        jumped = stepped.join(parent, "label", "left").select(
-            "product_id", F.least("label", F.coalesce("_p", "label")).alias("label")
-        )
-        jumped = jumped.checkpoint()
-        changed = (
-            jumped.alias("n")
-            .join(labels.alias("o"), "product_id")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
+        jumped = (
+            stepped.join(parent, "label", "left")
+            .select(
+                "product_id",
+                F.least("label", F.coalesce("_p", "label")).alias("label"),
+                "_old",
+            )
+            .withColumn("_changed", F.col("label") != F.col("_old"))
         )
-        labels = jumped
-        if changed == 0:
+        jumped = materialize(jumped, "copurchase_labels")
+        labels = jumped.select("product_id", "label")
+        if jumped.where(F.col("_changed")).limit(1).count() == 0:
             break
     return labels.select("product_id", F.col("label").alias("component_id"))

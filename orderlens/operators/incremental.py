@@ -24,6 +24,7 @@ from orderlens.functions import month_start, round_money
 from orderlens.operators.cleaning import fill_null_amounts
 from orderlens.operators.paid import order_links
 from orderlens.schemas import ORDER_HEADERS
+from orderlens.session import materialize
 from orderlens.sources.parquet import OrderTables
 
 PAYMENT_KEY = ["order_id", "payment_sequential"]
@@ -97,7 +98,7 @@ class MonthlyRevenueStore:
         batch = fill_null_amounts(payments).dropDuplicates(PAYMENT_KEY)
         if current:
             batch = batch.join(self._record(current), PAYMENT_KEY, "left_anti")
-        batch = batch.select(*PAYMENT_KEY, "payment_value").checkpoint()
+        batch = materialize(batch.select(*PAYMENT_KEY, "payment_value"), "monthly_revenue_batch")
         months = order_links(tables, {"month": month_start(F.col("order_purchase_timestamp"))})
         delta = (
             batch.groupBy("order_id")

@@ -2,7 +2,7 @@
 
 Steps: read each CSV with its declared schema (columns bound by position),
 fill NULL payment and freight amounts with 0, build the joined sales facts
-once and checkpoint them to the shared checkpoint folder, derive the six
+once and write them as a table in the shared checkpoint folder, derive the six
 sales reports and three single-table reports from them, and write each report
 as a headed CSV folder named after it, replacing earlier contents. Rerunning
 the job, also after a stop part way, rewrites every folder in full.
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from orderlens.operators import reports
 from orderlens.operators.cleaning import fill_null_amounts
 from orderlens.operators.joins import sales_facts
+from orderlens.session import materialize
 from orderlens.sources.csv import read_csv_tables
 from orderlens.sources.parquet import OrderTables
 from orderlens.sources.sinks import read_csv_report, write_csv_report
@@ -34,8 +35,8 @@ REPORT_NAMES = (
 
 
 def build_reports(tables: OrderTables) -> dict[str, DataFrame]:
-    """The nine reports; the six sales reports share one checkpointed fact table."""
-    facts = sales_facts(tables, by_category=True).checkpoint(eager=True)
+    """The nine reports; the six sales reports share one materialised fact table."""
+    facts = materialize(sales_facts(tables, by_category=True), "kpi_sales_facts")
     delayed = reports.delayed_orders(tables.order_headers)
     return {
         "top_customers_by_revenue": reports.top_customers_from_facts(facts),

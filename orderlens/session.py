@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -31,3 +31,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, job: str) -> str:
     """A fresh folder name for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/orderlens/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as Parquet to a fresh folder under the checkpoint root and read it back.
+
+    The returned DataFrame has no lineage to its inputs, is computed exactly
+    once and survives the loss of any executor.
+    """
+    spark = df.sparkSession
+    path = work_path(spark, job)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
