@@ -106,14 +106,14 @@ def daily_revenue_watermarked(
 ) -> DataFrame:
     """Money paid per purchase day, emitted once a day can no longer receive late payments.
 
-    Payments take their event time from the order's purchase time; a day is
+    Payments take their event time from the order's earliest purchase time; a day is
     closed when the watermark (latest purchase time seen minus ``lateness``)
     passes its end, and later payments for it are dropped. Repeated payment
     keys inside the watermark count once.
     """
-    purchase = orders.select(
-        "order_id", F.col("order_purchase_timestamp").cast("timestamp").alias("purchased_at")
-    ).dropDuplicates(["order_id"])
+    purchase = orders.groupBy("order_id").agg(
+        F.min("order_purchase_timestamp").cast("timestamp").alias("purchased_at")
+    )
     timed = (
         fill_null_amounts(payments)
         .select("order_id", "payment_sequential", "payment_value")

@@ -124,3 +124,66 @@ def test_daily_revenue_closes_days_behind_watermark(spark, odd):
     orders = read_table(spark, odd, "order_headers")
     last = orders.select(F.max(F.to_date("order_purchase_timestamp"))).first()[0]
     assert max(days) < last
+
+
+def test_daily_revenue_closed_days_match_batch(spark, odd):
+    got = {r.purchase_day: r.revenue for r in streams.stream_daily_revenue_watermarked(spark, odd).collect()}
+    from tests.oracle import duckdb_rows
+
+    _, expected = duckdb_rows(
+        """
+        WITH pay AS (SELECT order_id, payment_sequential, any_value(coalesce(payment_value, 0)) AS v
+                     FROM order_payments GROUP BY 1, 2),
+             o AS (SELECT order_id, CAST(min(order_purchase_timestamp) AS DATE) AS day
+                   FROM order_headers GROUP BY 1 HAVING min(order_purchase_timestamp) IS NOT NULL)
+        SELECT o.day, round(sum(pay.v), 2)::DECIMAL(28,2) FROM pay JOIN o USING (order_id) GROUP BY 1
+        """,
+        odd,
+    )
+    expected = dict(expected)
+    assert got and all(got[day] == expected[day] for day in got)
+    assert len(got) >= len(expected) - 4
+
+
+def test_order_dedup_restart_emits_each_id_once(spark, odd):
+    import shutil
+
+    orders = read_table(spark, odd, "order_headers")
+    paths = _split_into_files(spark, orders.unionByName(orders.limit(300)), 2)
+    source = tempfile.mkdtemp(prefix="orderlens-stream-in-")
+    out = tempfile.mkdtemp(prefix="orderlens-stream-out-")
+
+    def run():
+        stream = read_stream(spark, f"{source}/*", ORDER_HEADERS)
+        return jobs.order_dedup(spark, stream, f"{out}/o", f"{out}/c")
+
+    shutil.copytree(paths[0], f"{source}/a")
+    run()
+    shutil.copytree(paths[1], f"{source}/b")
+    rows = run().collect()
+    ids = [r.order_id for r in rows]
+    assert len(ids) == len(set(ids)) == orders.select("order_id").distinct().count()
+
+
+def test_landing_ingest_restart_gives_each_line_once(spark, odd):
+    import shutil
+
+    from orderlens.schemas import PAYMENT_LANDING
+
+    lines = read_table(spark, odd, "payment_landing")
+    paths = _split_into_files(spark, lines, 3)
+    source = tempfile.mkdtemp(prefix="orderlens-stream-in-")
+    out = tempfile.mkdtemp(prefix="orderlens-stream-out-")
+
+    def run():
+        stream = read_stream(spark, f"{source}/*", PAYMENT_LANDING)
+        return jobs.landing_ingest(spark, stream, f"{out}/o", f"{out}/c")
+
+    for i, path in enumerate(paths):
+        shutil.copytree(path, f"{source}/p{i}")
+        got = run()
+    got = run()
+    assert_matches_sql(got, streams.STREAM_LANDING_INGEST_SQL, odd)
+    quarantine = spark.read.parquet(f"{out}/o/quarantine")
+    assert quarantine.where("is_valid").count() == 0
+    assert quarantine.where("reason IS NULL").count() == 0
