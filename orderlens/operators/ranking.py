@@ -61,31 +61,34 @@ def rank_within_groups(
     """Competition rank by ``value_col`` descending within each group.
 
     ``rank = 1 + number of rows of the group with a strictly larger value``, so
-    ties share a rank. Each group is cut into ``buckets`` value ranges by
-    approximate quantiles; equal values always fall in the same range. The
-    rank is the count of rows in higher ranges plus the rank inside the range,
-    so no task ever holds more than about ``1 / buckets`` of a group.
+    ties share a rank. Rows are first counted per (group, value), so heavy ties
+    collapse into one row. Those distinct values are cut into ``buckets`` ranges
+    per group by approximate quantiles; a value's rank is the row count of the
+    higher ranges plus the counts of larger values inside its range. No task
+    ever holds more than about ``1 / buckets`` of a group's distinct values.
     """
+    keys = [*group_cols, value_col]
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     value = F.col(value_col).cast("double")
     probs = [i / buckets for i in range(1, buckets)]
-    bounds = df.groupBy(*group_cols).agg(
+    bounds = counts.groupBy(*group_cols).agg(
         F.percentile_approx(value, probs, 10000).alias("_bounds")
     )
-    bucketed = join_null_safe(df, bounds, list(group_cols), "left").withColumn(
-        "_bucket",
-        F.size(F.filter(F.col("_bounds"), lambda b: b < F.col(value_col).cast("double"))),
+    bucketed = join_null_safe(counts, bounds, list(group_cols), "left").withColumn(
+        "_bucket", F.size(F.filter(F.col("_bounds"), lambda b: b < value))
     ).drop("_bounds")
-    sizes = bucketed.groupBy(*group_cols, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    sizes = bucketed.groupBy(*group_cols, "_bucket").agg(F.sum("_n").alias("_size"))
     higher = Window.partitionBy(*group_cols).orderBy(F.col("_bucket").desc()).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    offsets = sizes.withColumn("_above", F.coalesce(F.sum("_n").over(higher), F.lit(0))).drop(
-        "_n"
+    offsets = sizes.withColumn(
+        "_above", F.coalesce(F.sum("_size").over(higher), F.lit(0))
+    ).drop("_size")
+    larger = Window.partitionBy(*group_cols, "_bucket").orderBy(F.col(value_col).desc()).rowsBetween(
+        Window.unboundedPreceding, -1
     )
-    inside = Window.partitionBy(*group_cols, "_bucket").orderBy(F.col(value_col).desc())
-    local = bucketed.withColumn("_local", F.rank().over(inside))
-    return (
-        join_null_safe(local, offsets, [*group_cols, "_bucket"])
-        .withColumn(rank_col, (F.col("_above") + F.col("_local")).cast("int"))
-        .drop("_bucket", "_above", "_local")
+    local = bucketed.withColumn("_local", F.coalesce(F.sum("_n").over(larger), F.lit(0)))
+    ranks = join_null_safe(local, offsets, [*group_cols, "_bucket"]).select(
+        *keys, (F.col("_above") + F.col("_local") + 1).cast("int").alias(rank_col)
     )
+    return join_null_safe(df, ranks, keys)

@@ -64,3 +64,19 @@ def test_sample_is_a_binomial_subset(spark, sf01):
     for r in joined:
         n, k = r["count"], kept.get(r.customer_state, 0)
         assert abs(k - 0.01 * n) <= 4 * math.sqrt(n * 0.01 * 0.99) + 1
+
+
+def test_rank_with_heavy_ties_and_null_groups(spark):
+    from orderlens.operators.ranking import rank_within_groups
+
+    # Made-up values: a large tied block, NULL group and distinct tail.
+    rows = [("A", 5.0)] * 50 + [("A", 7.0)] * 3 + [("A", float(i)) for i in range(10)]
+    rows += [(None, 1.0), (None, 1.0), (None, 2.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = rank_within_groups(df, ["g"], "v", "r", buckets=4).collect()
+
+    def expected(g, v):
+        return 1 + sum(1 for gg, vv in rows if gg == g and vv > v)
+
+    assert len(got) == len(rows)
+    assert all(r.r == expected(r.g, r.v) for r in got)
