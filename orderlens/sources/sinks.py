@@ -34,12 +34,13 @@ def read_csv_report(spark: SparkSession, path: str, schema: StructType) -> DataF
 def write_partitioned_parquet(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
     """Overwrite ``path`` with Parquet, one folder per value of ``partition_cols``.
 
-    No shuffle is added: each task sorts its own rows by the partition columns
-    and writes one file per value it holds, so a value holding a third of the
-    rows is still written by every task in parallel.
+    A rebalance by the partition columns lets adaptive execution send each
+    value to few tasks, split a value holding a third of the rows over many
+    tasks and merge small values, so the folder gets few, evenly sized files.
     """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_cols)
+        .write.mode("overwrite")
         .partitionBy(*partition_cols)
         .parquet(path)
     )

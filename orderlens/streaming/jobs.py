@@ -16,6 +16,7 @@ from orderlens.operators.cleaning import fill_null_amounts
 from orderlens.operators.landing import validate_landing
 from orderlens.operators.paid import order_links
 from orderlens.operators.reports import delayed_orders
+from orderlens.session import materialize
 from orderlens.sources.parquet import OrderTables
 from orderlens.streaming.io import run_append, run_available, run_complete_aggregate
 
@@ -41,9 +42,12 @@ def paid_revenue_by_state(
     """Running money paid per state; each payment key counts once however often it arrives.
 
     The stream is deduplicated on the payment key (state kept in the
-    checkpoint), then joined to the static (order, state) links.
+    checkpoint), then joined to the (order, state) links, which are
+    materialised once so a micro-batch only scans them.
     """
-    links = order_links(tables, {"customer_state": F.col("customer_state")})
+    links = materialize(
+        order_links(tables, {"customer_state": F.col("customer_state")}), "stream_state_links"
+    )
     agg = (
         fill_null_amounts(payments)
         .dropDuplicates(PAYMENT_KEY)
@@ -111,8 +115,11 @@ def daily_revenue_watermarked(
     passes its end, and later payments for it are dropped. Repeated payment
     keys inside the watermark count once.
     """
-    purchase = orders.groupBy("order_id").agg(
-        F.min("order_purchase_timestamp").cast("timestamp").alias("purchased_at")
+    purchase = materialize(
+        orders.groupBy("order_id").agg(
+            F.min("order_purchase_timestamp").cast("timestamp").alias("purchased_at")
+        ),
+        "stream_purchase_times",
     )
     timed = (
         fill_null_amounts(payments)
