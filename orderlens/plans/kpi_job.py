@@ -51,9 +51,15 @@ def build_reports(tables: OrderTables) -> dict[str, DataFrame]:
     }
 
 
-def run_kpi_reports(spark: SparkSession, source_folder: str, output_folder: str) -> DataFrame:
-    """Run the batch job; returns (report_name, row_count) read back from the written folders."""
-    raw = read_csv_tables(spark, source_folder)
+def run_kpi_reports(
+    spark: SparkSession, source_folder: str, output_folder: str, multi_line: bool = True
+) -> DataFrame:
+    """Run the batch job; returns (report_name, row_count) read back from the written folders.
+
+    ``multi_line`` keeps quoted line breaks inside fields; sources known to
+    have none can turn it off so that Spark splits large files across tasks.
+    """
+    raw = read_csv_tables(spark, source_folder, multi_line=multi_line)
     tables = OrderTables(
         customers=raw.customers,
         order_headers=raw.order_headers,

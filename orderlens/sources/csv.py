@@ -62,13 +62,19 @@ def read_csv(
 
 
 def read_csv_tables(
-    spark: SparkSession, folder: str, file_names: dict[str, str] | None = None
+    spark: SparkSession,
+    folder: str,
+    file_names: dict[str, str] | None = None,
+    multi_line: bool = True,
 ) -> OrderTables:
     """The five source tables from ``<folder>/<table>.csv`` (or the given file names)."""
     names = {t: f"{t}.csv" for t in SOURCE_SCHEMAS}
     names.update(file_names or {})
     base = folder.rstrip("/")
-    frames = {t: read_csv(spark, f"{base}/{names[t]}", s) for t, s in SOURCE_SCHEMAS.items()}
+    frames = {
+        t: read_csv(spark, f"{base}/{names[t]}", s, multi_line)
+        for t, s in SOURCE_SCHEMAS.items()
+    }
     return OrderTables(**frames)
 
 
