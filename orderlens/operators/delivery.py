@@ -157,3 +157,34 @@ SELECT m.seller_id, count(*)::BIGINT AS delivered_orders,
        (count(*) FILTER (WHERE f.late))::DOUBLE / count(*) AS late_share
 FROM m JOIN f ON m.order_id = f.order_id GROUP BY m.seller_id
 """
+
+
+def late_share_by_carrier_week(orders: DataFrame) -> DataFrame:
+    """Per week (Monday) an order was first handed to the carrier: delivered, late, late share.
+
+    Delivered orders and lateness are as in :func:`delivered_order_flags`;
+    orders without a carrier date form the NULL week.
+    """
+    weeks = orders.groupBy("order_id").agg(
+        F.date_trunc("week", F.min("order_delivered_carrier_date")).cast("date").alias("carrier_week")
+    )
+    return (
+        delivered_order_flags(orders)
+        .join(weeks, "order_id")
+        .groupBy("carrier_week")
+        .agg(
+            F.count(F.lit(1)).alias("delivered_orders"),
+            F.count_if(F.col("late")).alias("late_orders"),
+        )
+        .withColumn("late_share", F.col("late_orders") / F.col("delivered_orders"))
+    )
+
+
+LATE_SHARE_BY_CARRIER_WEEK_SQL = _DELIVERED_FLAGS + """
+, w AS (SELECT order_id, CAST(date_trunc('week', min(order_delivered_carrier_date)) AS DATE) AS carrier_week
+        FROM order_headers GROUP BY order_id)
+SELECT w.carrier_week, count(*)::BIGINT AS delivered_orders,
+       count(*) FILTER (WHERE f.late)::BIGINT AS late_orders,
+       (count(*) FILTER (WHERE f.late))::DOUBLE / count(*) AS late_share
+FROM f JOIN w ON f.order_id = w.order_id GROUP BY w.carrier_week
+"""

@@ -166,3 +166,94 @@ SELECT payment_type, count(*)::BIGINT AS payments,
        avg(CASE WHEN payment_installments > 1 THEN 1.0 ELSE 0.0 END)::DOUBLE AS multi_share
 FROM (SELECT DISTINCT * FROM order_payments) GROUP BY payment_type
 """
+
+
+def _order_months(orders: DataFrame) -> DataFrame:
+    """Distinct (order_id, month) pairs of orders with a purchase time."""
+    return (
+        orders.where(F.col("order_purchase_timestamp").isNotNull())
+        .select("order_id", F.trunc(F.col("order_purchase_timestamp").cast("date"), "month").alias("month"))
+        .distinct()
+    )
+
+
+def seller_revenue_by_state(
+    items: DataFrame, orders: DataFrame, customers: DataFrame
+) -> DataFrame:
+    """Per seller and customer state: distinct item lines and their rounded price total.
+
+    A line reaches the states of the customers of its order rows and counts
+    once per distinct state.
+    """
+    states = (
+        orders.select("order_id", "customer_id")
+        .join(customers.select("customer_id", "customer_state"), "customer_id")
+        .select("order_id", "customer_state")
+        .distinct()
+    )
+    return (
+        items.distinct()
+        .join(states, "order_id")
+        .groupBy("seller_id", "customer_state")
+        .agg(
+            F.count(F.lit(1)).alias("item_lines"),
+            round_money(F.coalesce(F.sum("price"), F.lit(0))).alias("item_sales"),
+        )
+    )
+
+
+def category_sales_growth(items: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
+    """Monthly item sales per category with growth over the previous calendar month.
+
+    growth is NULL when the category has no sales row for the previous month
+    or its total there is 0. The previous month is found by an equi-join.
+    """
+    sums = (
+        _lines_with_category(items, products)
+        .join(_order_months(orders), "order_id")
+        .groupBy("product_category_name", "month")
+        .agg(F.coalesce(F.sum("price"), F.lit(0)).alias("_sales"))
+    )
+    previous = sums.select(
+        F.col("product_category_name").alias("_cat"),
+        F.add_months(F.col("month"), 1).alias("_month"),
+        F.col("_sales").alias("_prev"),
+    )
+    joined = sums.join(
+        previous,
+        sums["product_category_name"].eqNullSafe(previous["_cat"])
+        & (sums["month"] == previous["_month"]),
+        "left",
+    )
+    prev = F.col("_prev").cast("double")
+    return joined.select(
+        "product_category_name",
+        "month",
+        round_money(F.col("_sales")).alias("item_sales"),
+        F.when(prev != 0, (F.col("_sales").cast("double") - prev) / prev).alias("growth"),
+    )
+
+
+SELLER_REVENUE_BY_STATE_SQL = """
+WITH s AS (SELECT DISTINCT o.order_id, c.customer_state
+           FROM order_headers o JOIN customers c ON o.customer_id = c.customer_id)
+SELECT i.seller_id, s.customer_state, count(*)::BIGINT AS item_lines,
+       round(coalesce(sum(i.price), 0), 2)::DECIMAL(28,2) AS item_sales
+FROM (SELECT DISTINCT * FROM order_items) i JOIN s ON i.order_id = s.order_id
+GROUP BY i.seller_id, s.customer_state
+"""
+
+CATEGORY_SALES_GROWTH_SQL = """
+WITH m AS (SELECT DISTINCT order_id, CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS month
+           FROM order_headers WHERE order_purchase_timestamp IS NOT NULL),
+     s AS (SELECT p.product_category_name, m.month, coalesce(sum(i.price), 0) AS sales
+           FROM (SELECT DISTINCT * FROM order_items) i
+           JOIN products p ON i.product_id = p.product_id
+           JOIN m ON i.order_id = m.order_id
+           GROUP BY 1, 2)
+SELECT s.product_category_name, s.month, round(s.sales, 2)::DECIMAL(28,2) AS item_sales,
+       CASE WHEN p.sales <> 0 THEN (s.sales::DOUBLE - p.sales::DOUBLE) / p.sales::DOUBLE END AS growth
+FROM s LEFT JOIN s p
+  ON p.product_category_name IS NOT DISTINCT FROM s.product_category_name
+ AND p.month = CAST(s.month - INTERVAL 1 MONTH AS DATE)
+"""

@@ -12,6 +12,7 @@ from orderlens.operators import (
     items,
     joins,
     landing,
+    outlook,
     paid,
     quality,
     reports,
@@ -312,3 +313,44 @@ def product_copurchase_components(spark: SparkSession, folder: str) -> DataFrame
     from orderlens.operators.graph import copurchase_components
 
     return copurchase_components(read_table(spark, folder, "order_items"))
+
+
+def seller_revenue_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return items.seller_revenue_by_state(
+        read_table(spark, folder, "order_items"),
+        read_table(spark, folder, "order_headers"),
+        read_table(spark, folder, "customers"),
+    )
+
+
+def category_sales_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return items.category_sales_growth(
+        read_table(spark, folder, "order_items"),
+        read_table(spark, folder, "products"),
+        read_table(spark, folder, "order_headers"),
+    )
+
+
+def late_share_by_carrier_week(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.late_share_by_carrier_week(read_table(spark, folder, "order_headers"))
+
+
+def category_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return outlook.category_demand_forecast(
+        read_table(spark, folder, "order_items"),
+        read_table(spark, folder, "products"),
+        read_table(spark, folder, "order_headers"),
+        3,
+    )
+
+
+def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
+    return outlook.customer_lifetime_value(read_order_tables(spark, folder))
+
+
+def repeat_purchase_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    return outlook.repeat_purchase_propensity(read_order_tables(spark, folder))
+
+
+def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return outlook.customer_segments(read_order_tables(spark, folder))
