@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from orderlens.operators.items import _lines_with_category, _order_months
 from orderlens.operators.paid import paid_sums, rfm_profile
 from orderlens.operators.ranking import join_null_safe
+from orderlens.session import materialize
 from orderlens.sources.parquet import OrderTables
 
 
@@ -140,10 +141,11 @@ def customer_segments(t: OrderTables) -> DataFrame:
 
     Recency and money are scored by approximate quintiles over all people
     (5 = most recent, 5 = most money); frequency scores its order count,
-    capped at 5. The quintile bounds come from one sketch aggregate used as a
-    scalar subquery.
+    capped at 5. The quintile bounds come from sketch aggregates used as
+    scalar subqueries over the materialised profile.
     """
-    rfm = rfm_profile(t)
+    # Written once: the profile feeds the scores and both quantile sketches.
+    rfm = materialize(rfm_profile(t), "rfm_profile")
     quintiles = [0.2, 0.4, 0.6, 0.8]
     r_bounds = rfm.select(F.percentile_approx("recency_days", quintiles, 10000)).scalar()
     m_bounds = rfm.select(
