@@ -1,15 +1,16 @@
+import shutil
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
-from orderlens.operators import landing, quality, reports
+from orderlens.operators import items, landing, paid, quality, reports
 from orderlens.plans import streams
-from orderlens.schemas import ORDER_HEADERS, ORDER_PAYMENTS
+from orderlens.schemas import ORDER_HEADERS, ORDER_PAYMENTS, PAYMENT_LANDING
 from orderlens.sources.parquet import read_order_tables, read_table
 from orderlens.streaming import jobs
 from orderlens.streaming.io import read_stream
-from tests.oracle import assert_matches_sql, assert_rows_equal
+from tests.oracle import assert_matches_sql, assert_rows_equal, duckdb_rows
 
 STREAM_SQL = [
     ("stream_payment_type_counts", quality.PAYMENT_METHOD_SUMMARY_SQL),
@@ -23,8 +24,6 @@ def test_stream_final_result_matches_batch(spark, odd, name, sql):
 
 
 def test_stream_category_item_sales_matches_batch(spark, odd):
-    from orderlens.operators import items
-
     assert_matches_sql(
         streams.stream_category_item_sales(spark, odd), items.CATEGORY_SALES_FROM_PRICES_SQL, odd
     )
@@ -83,16 +82,12 @@ def test_paid_revenue_stream_survives_restart_and_repeats(spark, odd):
         stream = read_stream(spark, f"{source}/*", ORDER_PAYMENTS)
         return jobs.paid_revenue_by_state(spark, stream, tables, f"{out}/o", f"{out}/c")
 
-    import shutil
-
     shutil.copytree(paths[0], f"{source}/a")
     run()
     shutil.copytree(paths[1], f"{source}/b")
     shutil.copytree(paths[2], f"{source}/c")
     first = [tuple(r) for r in run().collect()]
     again = [tuple(r) for r in run().collect()]
-    from orderlens.operators import paid
-
     assert_matches_sql(run(), paid.PAID_REVENUE_BY_STATE_SQL, odd)
     assert_rows_equal(again, first)
 
@@ -102,8 +97,6 @@ def test_alerts_not_repeated_after_restart(spark, odd):
     paths = _split_into_files(spark, orders, 2)
     source = tempfile.mkdtemp(prefix="orderlens-stream-in-")
     out = tempfile.mkdtemp(prefix="orderlens-stream-out-")
-    import shutil
-
     def run():
         stream = read_stream(spark, f"{source}/*", ORDER_HEADERS)
         return jobs.delayed_order_alerts(spark, stream, f"{out}/o", f"{out}/c")
@@ -128,8 +121,6 @@ def test_daily_revenue_closes_days_behind_watermark(spark, odd):
 
 def test_daily_revenue_closed_days_match_batch(spark, odd):
     got = {r.purchase_day: r.revenue for r in streams.stream_daily_revenue_watermarked(spark, odd).collect()}
-    from tests.oracle import duckdb_rows
-
     _, expected = duckdb_rows(
         """
         WITH pay AS (SELECT order_id, payment_sequential, any_value(coalesce(payment_value, 0)) AS v
@@ -146,8 +137,6 @@ def test_daily_revenue_closed_days_match_batch(spark, odd):
 
 
 def test_order_dedup_restart_emits_each_id_once(spark, odd):
-    import shutil
-
     orders = read_table(spark, odd, "order_headers")
     paths = _split_into_files(spark, orders.unionByName(orders.limit(300)), 2)
     source = tempfile.mkdtemp(prefix="orderlens-stream-in-")
@@ -166,10 +155,6 @@ def test_order_dedup_restart_emits_each_id_once(spark, odd):
 
 
 def test_landing_ingest_restart_gives_each_line_once(spark, odd):
-    import shutil
-
-    from orderlens.schemas import PAYMENT_LANDING
-
     lines = read_table(spark, odd, "payment_landing")
     paths = _split_into_files(spark, lines, 3)
     source = tempfile.mkdtemp(prefix="orderlens-stream-in-")
