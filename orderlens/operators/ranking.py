@@ -57,6 +57,7 @@ def rank_within_groups(
     value_col: str,
     rank_col: str = "rank",
     buckets: int = 32,
+    accuracy: int = 1000,
 ) -> DataFrame:
     """Competition rank by ``value_col`` descending within each group.
 
@@ -66,13 +67,15 @@ def rank_within_groups(
     per group by approximate quantiles; a value's rank is the row count of the
     higher ranges plus the counts of larger values inside its range. No task
     ever holds more than about ``1 / buckets`` of a group's distinct values.
+    The bounds only balance the ranges, so ``accuracy`` (sketch size per
+    group) can stay small; ranks are exact whatever the bounds are.
     """
     keys = [*group_cols, value_col]
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     value = F.col(value_col).cast("double")
     probs = [i / buckets for i in range(1, buckets)]
     bounds = counts.groupBy(*group_cols).agg(
-        F.percentile_approx(value, probs, 10000).alias("_bounds")
+        F.percentile_approx(value, probs, accuracy).alias("_bounds")
     )
     bucketed = join_null_safe(counts, bounds, list(group_cols), "left").withColumn(
         "_bucket", F.size(F.filter(F.col("_bounds"), lambda b: b < value))
