@@ -1,14 +1,14 @@
 """Tables kept current by merging batches instead of recomputing.
 
-Both stores are copy-on-write: a merge writes the next version as a new
-partition ``v=<n>`` of one Parquet table, and readers use the highest
+Both stores are copy-on-write: a merge writes the next version as new
+partitions ``v=<n>`` of one Parquet table, and readers use the highest
 committed version. A failed merge leaves no committed partition, so the
 stored table never shows a half-applied batch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
@@ -135,27 +135,38 @@ class OrderStateStore:
     progress, then the latest delivery, carrier and approval dates. The rule
     does not depend on arrival order, so replays and late snapshots are
     harmless.
+
+    The state is partitioned by a hash bucket of ``order_id``. A merge writes
+    a new version only for the buckets its export touches, and readers take
+    the newest version of each bucket, so a small export rewrites a small part
+    of the state.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
         self.spark = spark
+        self.buckets = buckets
         self.path = f"{root.rstrip('/')}/order_state"
-        self.schema = StructType(ORDER_HEADERS.fields + [StructField("v", LongType())])
+        self.schema = StructType(
+            ORDER_HEADERS.fields
+            + [StructField("bucket", IntegerType()), StructField("v", LongType())]
+        )
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64("order_id"), F.lit(self.buckets)).cast("int")
 
     def version(self) -> int:
         return _latest_version(self.spark, self.path, self.schema)
 
+    def _current(self) -> DataFrame:
+        stored = self.spark.read.schema(self.schema).parquet(self.path)
+        newest = stored.groupBy("bucket").agg(F.max("v").alias("v"))
+        return stored.join(newest, ["bucket", "v"], "left_semi")
+
     def read(self) -> DataFrame:
-        version = self.version()
-        return (
-            self.spark.read.schema(self.schema)
-            .parquet(self.path)
-            .where(F.col("v") == version)
-            .drop("v")
-        )
+        return self._current().select(*ORDER_HEADERS.fieldNames())
 
     @staticmethod
-    def _progress() -> F.Column:
+    def _progress() -> Column:
         status = F.lower(F.trim(F.col("order_status")))
         rank = F.lit(0)
         for i, name in enumerate(STATUS_PROGRESS, start=1):
@@ -164,20 +175,27 @@ class OrderStateStore:
 
     def merge(self, export: DataFrame) -> int:
         current = self.version()
-        rows = export.select(*ORDER_HEADERS.fieldNames())
-        if current:
-            rows = rows.unionByName(self.read())
         columns = ORDER_HEADERS.fieldNames()
-        order_key = F.struct(
-            self._progress().alias("_progress"),
-            *[F.col(c) for c in columns if c != "order_id"],
+        rows = export.select(*columns).where(F.col("order_id").isNotNull()).withColumn(
+            "bucket", self._bucket()
         )
+        if current:
+            touched = rows.select("bucket").distinct()
+            stored = self._current().join(touched, "bucket", "left_semi")
+            rows = rows.unionByName(stored.select(*columns, "bucket"))
+        others = [c for c in columns if c != "order_id"]
+        order_key = F.struct(self._progress().alias("_progress"), *[F.col(c) for c in others])
         best = (
-            rows.where(F.col("order_id").isNotNull())
-            .groupBy("order_id")
-            .agg(F.max_by(F.struct(*[F.col(c) for c in columns if c != "order_id"]), order_key).alias("s"))
-            .select("order_id", "s.*")
+            rows.groupBy("order_id", "bucket")
+            .agg(F.max_by(F.struct(*[F.col(c) for c in others]), order_key).alias("s"))
+            .select("order_id", "s.*", "bucket")
         )
         version = current + 1
-        _write_version(best, self.path, version)
+        (
+            best.withColumn("v", F.lit(version).cast("bigint"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("bucket", "v")
+            .parquet(self.path)
+        )
         return version

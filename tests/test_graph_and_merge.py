@@ -89,3 +89,18 @@ def test_order_state_one_row_per_order(spark, odd):
     assert state.exceptAll(orders).count() == 0
     assert state.where(F.col("order_status") == "shipped").join(
         orders.where(F.col("order_status") == "delivered"), "order_id").count() == 0
+
+
+def test_order_state_rewrites_only_touched_buckets(spark, odd):
+    import os
+
+    orders = read_table(spark, odd, "order_headers")
+    root = tempfile.mkdtemp(prefix="orderlens-state-")
+    store = OrderStateStore(spark, root, buckets=16)
+    store.merge(orders)
+    one = orders.where(F.col("order_id") == orders.first().order_id)
+    store.merge(one)
+    folders = [d for b in os.listdir(f"{root}/order_state") if b.startswith("bucket=")
+               for d in os.listdir(f"{root}/order_state/{b}") if d == "v=2"]
+    assert len(folders) == 1
+    assert store.read().count() == orders.select("order_id").distinct().count()
