@@ -37,8 +37,22 @@ _MONTHLY = StructType([
 _MERGED = StructType([
     StructField("order_id", StringType()),
     StructField("payment_sequential", IntegerType()),
+    StructField("bucket", IntegerType()),
     StructField("v", LongType()),
 ])
+# Hash buckets of the merged-payment record; a batch reads only its buckets.
+RECORD_BUCKETS = 64
+
+
+def _record_bucket() -> Column:
+    return F.pmod(F.xxhash64("order_id"), F.lit(RECORD_BUCKETS)).cast("int")
+
+
+def touched_buckets(rows: DataFrame) -> list[int]:
+    """The bucket ids present in ``rows``; at most the fixed bucket count, so
+    collecting them is bounded. Filtering the stored table's partition column
+    by them prunes untouched buckets before any file is read."""
+    return sorted(r[0] for r in rows.select("bucket").distinct().collect())
 
 
 def _write_version(df: DataFrame, path: str, version: int) -> None:
@@ -84,21 +98,28 @@ class MonthlyRevenueStore:
             .drop("v")
         )
 
-    def _record(self, version: int) -> DataFrame:
+    def _record(self, version: int, buckets: list[int]) -> DataFrame:
         return (
             self.spark.read.schema(_MERGED)
             .parquet(self.record_path)
-            .where(F.col("v") <= version)
+            .where((F.col("v") <= version) & F.col("bucket").isin(buckets))
             .drop("v")
         )
 
     def merge(self, payments: DataFrame, tables: OrderTables) -> int:
         """Merge a batch of payment rows; returns the new version number."""
         current = self.version()
-        batch = fill_null_amounts(payments).dropDuplicates(PAYMENT_KEY)
+        batch = (
+            fill_null_amounts(payments)
+            .dropDuplicates(PAYMENT_KEY)
+            .withColumn("bucket", _record_bucket())
+        )
         if current:
-            batch = batch.join(self._record(current), PAYMENT_KEY, "left_anti")
-        batch = materialize(batch.select(*PAYMENT_KEY, "payment_value"), "monthly_revenue_batch")
+            seen = self._record(current, touched_buckets(batch))
+            batch = batch.join(seen, [*PAYMENT_KEY, "bucket"], "left_anti")
+        batch = materialize(
+            batch.select(*PAYMENT_KEY, "bucket", "payment_value"), "monthly_revenue_batch"
+        )
         months = order_links(tables, {"month": month_start(F.col("order_purchase_timestamp"))})
         delta = (
             batch.groupBy("order_id")
@@ -113,7 +134,14 @@ class MonthlyRevenueStore:
         version = current + 1
         # The record is written first; readers only trust record versions up
         # to the newest committed table version.
-        _write_version(batch.select(*PAYMENT_KEY), self.record_path, version)
+        (
+            batch.select(*PAYMENT_KEY, "bucket")
+            .withColumn("v", F.lit(version).cast("bigint"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("bucket", "v")
+            .parquet(self.record_path)
+        )
         _write_version(merged, self.table_path, version)
         return version
 
@@ -180,8 +208,7 @@ class OrderStateStore:
             "bucket", self._bucket()
         )
         if current:
-            touched = rows.select("bucket").distinct()
-            stored = self._current().join(touched, "bucket", "left_semi")
+            stored = self._current().where(F.col("bucket").isin(touched_buckets(rows)))
             rows = rows.unionByName(stored.select(*columns, "bucket"))
         others = [c for c in columns if c != "order_id"]
         order_key = F.struct(self._progress().alias("_progress"), *[F.col(c) for c in others])
