@@ -78,3 +78,26 @@ def run_kpi_reports(
         )
         written = counted if written is None else written.unionByName(counted)
     return written
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Command line: ``python -m orderlens.plans.kpi_job SOURCE OUTPUT [--single-line]``."""
+    import argparse
+
+    parser = argparse.ArgumentParser(description="Write the nine order reports as CSV folders.")
+    parser.add_argument("source", help="folder holding the five <table>.csv sources")
+    parser.add_argument("output", help="folder receiving one subfolder per report")
+    parser.add_argument(
+        "--single-line",
+        action="store_true",
+        help="sources have no line breaks inside fields; lets Spark split large files",
+    )
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("orderlens-kpi-reports").getOrCreate()
+    counts = run_kpi_reports(spark, args.source, args.output, multi_line=not args.single_line)
+    for row in counts.collect():
+        print(f"{row.report_name}\t{row.row_count}")
+
+
+if __name__ == "__main__":
+    main()
