@@ -42,21 +42,24 @@ def trim_spaces_tabs(text: Column) -> Column:
 def _accent_translation() -> tuple[str, str]:
     """Characters to rewrite for accent removal, derived from Unicode data.
 
-    Every precomposed Latin letter whose canonical decomposition is one base
-    letter plus combining marks maps to that base letter; free-standing
-    combining marks are deleted. The table is built by rule at import time, so
-    ``F.translate`` can apply it JVM-side.
+    Every character of the Basic Multilingual Plane whose canonical
+    decomposition is one base character plus combining marks maps to that
+    base; combining marks themselves are deleted. The table is built by rule
+    at import time, so ``F.translate`` can apply it JVM-side.
     """
-    latin_blocks = list(range(0x00C0, 0x0250)) + list(range(0x1E00, 0x1F00))
-    src, dst = [], []
-    for code in latin_blocks:
+    src, dst, marks = [], [], []
+    for code in range(0x00C0, 0x10000):
+        if 0xD800 <= code <= 0xDFFF:
+            continue
         ch = chr(code)
+        if unicodedata.combining(ch):
+            marks.append(ch)
+            continue
         decomposed = unicodedata.normalize("NFD", ch)
         base = "".join(c for c in decomposed if not unicodedata.combining(c))
-        if base != ch and len(base) == 1:
+        if base != ch and len(base) == 1 and len(decomposed) > 1:
             src.append(ch)
             dst.append(base)
-    marks = [chr(code) for code in range(0x0300, 0x0370)]
     return "".join(src) + "".join(marks), "".join(dst)
 
 

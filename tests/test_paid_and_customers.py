@@ -78,3 +78,10 @@ def test_rank_with_heavy_ties_and_null_groups(spark):
 
     assert len(got) == len(rows)
     assert all(r.r == expected(r.g, r.v) for r in got)
+
+
+def test_city_key_strips_accents_beyond_latin(spark):
+    # Made-up names in Greek and Vietnamese spellings.
+    df = spark.createDataFrame([("Άθήνα",), ("Hà Nội",), ("Ångström",)], "c string")
+    keys = [r[0] for r in df.select(city_key(F.col("c"))).collect()]
+    assert keys == ["αθηνα", "ha noi", "angstrom"]
