@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions import city_key, month_start
@@ -113,3 +113,42 @@ SELECT strip_accents(lower(trim(regexp_replace(customer_city, '\\s+', ' ', 'g'))
        count(*)::BIGINT AS customer_rows
 FROM customers WHERE customer_city IS NOT NULL GROUP BY 1, 2
 """
+
+
+def repeat_order_gap_days(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Distribution of days between a person's consecutive distinct purchase dates.
+
+    Dates are deduplicated per person first (combined map-side), so the
+    per-person window holds at most one row per calendar day, however many
+    orders a bulk buyer places.
+    """
+    dates = (
+        customers.select("customer_id", "customer_unique_id")
+        .join(orders.select("customer_id", "order_purchase_timestamp"), "customer_id")
+        .where(
+            F.col("customer_unique_id").isNotNull() & F.col("order_purchase_timestamp").isNotNull()
+        )
+        .select("customer_unique_id", F.to_date("order_purchase_timestamp").alias("day"))
+        .distinct()
+    )
+    by_person = Window.partitionBy("customer_unique_id").orderBy("day")
+    gaps = dates.withColumn("_prev", F.lag("day").over(by_person)).where(
+        F.col("_prev").isNotNull()
+    )
+    return gaps.groupBy(F.datediff("day", "_prev").alias("gap_days")).agg(
+        F.count(F.lit(1)).alias("gaps"),
+        F.count_distinct("customer_unique_id").alias("people"),
+    )
+
+
+REPEAT_ORDER_GAP_DAYS_SQL = """
+WITH d AS (SELECT DISTINCT c.customer_unique_id, CAST(o.order_purchase_timestamp AS DATE) AS day
+           FROM customers c JOIN order_headers o ON c.customer_id = o.customer_id
+           WHERE c.customer_unique_id IS NOT NULL AND o.order_purchase_timestamp IS NOT NULL),
+g AS (SELECT customer_unique_id,
+             date_diff('day', lag(day) OVER (PARTITION BY customer_unique_id ORDER BY day), day) AS gap
+      FROM d)
+SELECT gap::INTEGER AS gap_days, count(*)::BIGINT AS gaps,
+       count(DISTINCT customer_unique_id)::BIGINT AS people
+FROM g WHERE gap IS NOT NULL GROUP BY gap
+"""

@@ -188,3 +188,42 @@ SELECT w.carrier_week, count(*)::BIGINT AS delivered_orders,
        (count(*) FILTER (WHERE f.late))::DOUBLE / count(*) AS late_share
 FROM f JOIN w ON f.order_id = w.order_id GROUP BY w.carrier_week
 """
+
+
+def seller_late_share_by_state(
+    orders: DataFrame, items: DataFrame, customers: DataFrame
+) -> DataFrame:
+    """Late share per seller and customer state, to separate seller and region effects.
+
+    An order belongs to every seller of its item lines and every state of its
+    customers; delivered orders and lateness are as in :func:`delivered_order_flags`.
+    """
+    sellers = items.select("order_id", "seller_id").distinct()
+    states = (
+        orders.select("order_id", "customer_id")
+        .join(customers.select("customer_id", "customer_state"), "customer_id")
+        .select("order_id", "customer_state")
+        .distinct()
+    )
+    return (
+        sellers.join(states, "order_id")
+        .join(delivered_order_flags(orders), "order_id")
+        .groupBy("seller_id", "customer_state")
+        .agg(
+            F.count(F.lit(1)).alias("delivered_orders"),
+            F.count_if(F.col("late")).alias("late_orders"),
+        )
+        .withColumn("late_share", F.col("late_orders") / F.col("delivered_orders"))
+    )
+
+
+SELLER_LATE_SHARE_BY_STATE_SQL = _DELIVERED_FLAGS + """
+, s AS (SELECT DISTINCT order_id, seller_id FROM order_items),
+  st AS (SELECT DISTINCT o.order_id, c.customer_state
+         FROM order_headers o JOIN customers c ON o.customer_id = c.customer_id)
+SELECT s.seller_id, st.customer_state, count(*)::BIGINT AS delivered_orders,
+       count(*) FILTER (WHERE f.late)::BIGINT AS late_orders,
+       (count(*) FILTER (WHERE f.late))::DOUBLE / count(*) AS late_share
+FROM s JOIN st ON s.order_id = st.order_id JOIN f ON f.order_id = s.order_id
+GROUP BY s.seller_id, st.customer_state
+"""

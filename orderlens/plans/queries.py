@@ -353,3 +353,17 @@ def repeat_purchase_propensity(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
     return outlook.customer_segments(read_order_tables(spark, folder))
+
+
+def repeat_order_gap_days(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.repeat_order_gap_days(
+        read_table(spark, folder, "customers"), read_table(spark, folder, "order_headers")
+    )
+
+
+def seller_late_share_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.seller_late_share_by_state(
+        read_table(spark, folder, "order_headers"),
+        read_table(spark, folder, "order_items"),
+        read_table(spark, folder, "customers"),
+    )

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from orderlens.operators import delivery, items, outlook
+from orderlens.operators import customers, delivery, items, outlook
 from orderlens.plans import queries
 from tests.oracle import assert_matches_sql
 
@@ -12,6 +12,8 @@ CASES = [
     ("category_demand_forecast", outlook.CATEGORY_DEMAND_FORECAST_SQL),
     ("customer_lifetime_value", outlook.CUSTOMER_LIFETIME_VALUE_SQL),
     ("repeat_purchase_propensity", outlook.REPEAT_PURCHASE_PROPENSITY_SQL),
+    ("repeat_order_gap_days", customers.REPEAT_ORDER_GAP_DAYS_SQL),
+    ("seller_late_share_by_state", delivery.SELLER_LATE_SHARE_BY_STATE_SQL),
 ]
 
 
