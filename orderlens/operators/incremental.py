@@ -37,6 +37,7 @@ _MONTHLY = StructType([
 _MERGED = StructType([
     StructField("order_id", StringType()),
     StructField("payment_sequential", IntegerType()),
+    StructField("payment_value", DecimalType(20, 5)),
     StructField("bucket", IntegerType()),
     StructField("v", LongType()),
 ])
@@ -107,41 +108,53 @@ class MonthlyRevenueStore:
         )
 
     def merge(self, payments: DataFrame, tables: OrderTables) -> int:
-        """Merge a batch of payment rows; returns the new version number."""
+        """Merge a batch of payment rows; returns the new version number.
+
+        The payments not merged before are appended to the record, with their
+        amounts, as version ``n + 1``; the monthly delta is computed from that
+        record partition and joined only to the orders it names.
+        """
         current = self.version()
-        batch = (
+        version = current + 1
+        batch = materialize(
             fill_null_amounts(payments)
             .dropDuplicates(PAYMENT_KEY)
-            .withColumn("bucket", _record_bucket())
-        )
-        if current:
-            seen = self._record(current, touched_buckets(batch))
-            batch = batch.join(seen, [*PAYMENT_KEY, "bucket"], "left_anti")
-        batch = materialize(
-            batch.select(*PAYMENT_KEY, "bucket", "payment_value"), "monthly_revenue_batch"
-        )
-        months = order_links(tables, {"month": month_start(F.col("order_purchase_timestamp"))})
-        delta = (
-            batch.groupBy("order_id")
-            .agg(F.sum("payment_value").alias("paid"))
-            .join(months, "order_id")
-            .groupBy("month")
-            .agg(F.sum("paid").alias("paid"))
+            .select(*PAYMENT_KEY, "payment_value")
+            .withColumn("bucket", _record_bucket()),
+            "monthly_revenue_batch",
         )
+        fresh = batch
         if current:
-            delta = self._stored(current).unionByName(delta)
-        merged = delta.groupBy("month").agg(F.sum("paid").cast("decimal(38,5)").alias("paid"))
-        version = current + 1
+            seen = self._record(current, touched_buckets(batch)).select(*PAYMENT_KEY, "bucket")
+            fresh = batch.join(seen, [*PAYMENT_KEY, "bucket"], "left_anti")
         # The record is written first; readers only trust record versions up
         # to the newest committed table version.
         (
-            batch.select(*PAYMENT_KEY, "bucket")
-            .withColumn("v", F.lit(version).cast("bigint"))
+            fresh.withColumn("v", F.lit(version).cast("bigint"))
+            .hint("rebalance", "bucket")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("bucket", "v")
             .parquet(self.record_path)
         )
+        added = (
+            self.spark.read.schema(_MERGED)
+            .parquet(self.record_path)
+            .where(F.col("v") == version)
+            .groupBy("order_id")
+            .agg(F.sum("payment_value").alias("paid"))
+        )
+        orders = tables.order_headers.join(added.select("order_id"), "order_id", "left_semi")
+        touched = OrderTables(
+            tables.customers, orders, tables.order_items, tables.products, tables.order_payments
+        )
+        months = order_links(touched, {"month": month_start(F.col("order_purchase_timestamp"))})
+        delta = (
+            added.join(months, "order_id").groupBy("month").agg(F.sum("paid").alias("paid"))
+        )
+        if current:
+            delta = self._stored(current).unionByName(delta)
+        merged = delta.groupBy("month").agg(F.sum("paid").cast("decimal(38,5)").alias("paid"))
         _write_version(merged, self.table_path, version)
         return version
 
@@ -220,6 +233,7 @@ class OrderStateStore:
         version = current + 1
         (
             best.withColumn("v", F.lit(version).cast("bigint"))
+            .hint("rebalance", "bucket")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("bucket", "v")
