@@ -257,3 +257,50 @@ FROM s LEFT JOIN s p
   ON p.product_category_name IS NOT DISTINCT FROM s.product_category_name
  AND p.month = CAST(s.month - INTERVAL 1 MONTH AS DATE)
 """
+
+
+def category_basket_mix(
+    items: DataFrame, products: DataFrame, orders: DataFrame, customers: DataFrame
+) -> DataFrame:
+    """Per customer state: orders with known products, and how many span two or more categories.
+
+    Categories are compared as stored, NULL being one category. An order
+    counts once in each distinct state its customers reach.
+    """
+    categories = (
+        items.select("order_id", "product_id")
+        .join(products.select("product_id", "product_category_name"), "product_id")
+        .select("order_id", "product_category_name")
+        .distinct()
+        .groupBy("order_id")
+        .agg(F.count(F.lit(1)).alias("_categories"))
+    )
+    states = (
+        orders.select("order_id", "customer_id")
+        .join(customers.select("customer_id", "customer_state"), "customer_id")
+        .select("order_id", "customer_state")
+        .distinct()
+    )
+    return (
+        categories.join(states, "order_id")
+        .groupBy("customer_state")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.count_if(F.col("_categories") >= 2).alias("multi_category_orders"),
+        )
+        .withColumn("multi_category_share", F.col("multi_category_orders") / F.col("orders"))
+    )
+
+
+CATEGORY_BASKET_MIX_SQL = """
+WITH c AS (SELECT order_id, count(*) AS n
+           FROM (SELECT DISTINCT i.order_id, p.product_category_name
+                 FROM order_items i JOIN products p ON i.product_id = p.product_id)
+           GROUP BY order_id),
+s AS (SELECT DISTINCT o.order_id, cu.customer_state
+      FROM order_headers o JOIN customers cu ON o.customer_id = cu.customer_id)
+SELECT s.customer_state, count(*)::BIGINT AS orders,
+       count(*) FILTER (WHERE c.n >= 2)::BIGINT AS multi_category_orders,
+       (count(*) FILTER (WHERE c.n >= 2))::DOUBLE / count(*) AS multi_category_share
+FROM c JOIN s ON c.order_id = s.order_id GROUP BY s.customer_state
+"""

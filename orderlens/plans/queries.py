@@ -367,3 +367,12 @@ def seller_late_share_by_state(spark: SparkSession, folder: str) -> DataFrame:
         read_table(spark, folder, "order_items"),
         read_table(spark, folder, "customers"),
     )
+
+
+def category_basket_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return items.category_basket_mix(
+        read_table(spark, folder, "order_items"),
+        read_table(spark, folder, "products"),
+        read_table(spark, folder, "order_headers"),
+        read_table(spark, folder, "customers"),
+    )

@@ -14,6 +14,7 @@ CASES = [
     ("repeat_purchase_propensity", outlook.REPEAT_PURCHASE_PROPENSITY_SQL),
     ("repeat_order_gap_days", customers.REPEAT_ORDER_GAP_DAYS_SQL),
     ("seller_late_share_by_state", delivery.SELLER_LATE_SHARE_BY_STATE_SQL),
+    ("category_basket_mix", items.CATEGORY_BASKET_MIX_SQL),
 ]
 
 
