@@ -34,7 +34,7 @@ def is_stray_header() -> Column:
     return F.coalesce(same, F.lit(False))
 
 
-def _checks(t: dict[str, Column]) -> list[tuple[str, Column]]:
+def _field_rules(t: dict[str, Column]) -> list[tuple[str, Column]]:
     return [
         ("order_id", t["order_id"] != ""),
         (
@@ -57,7 +57,7 @@ def validate_landing(landing: DataFrame) -> DataFrame:
     Stray header lines are dropped; every other line gives one row.
     """
     trimmed = {f: trim_spaces_tabs(F.col(f)) for f in PAYMENT_FIELDS}
-    passed = {name: F.coalesce(ok, F.lit(False)) for name, ok in _checks(trimmed)}
+    passed = {name: F.coalesce(ok, F.lit(False)) for name, ok in _field_rules(trimmed)}
     reason = F.lit(None).cast("string")
     for name in reversed(PAYMENT_FIELDS):
         reason = F.when(~passed[name], F.lit(name)).otherwise(reason)
