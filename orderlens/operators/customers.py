@@ -73,13 +73,16 @@ def sampled_orders_by_state(
 
     Each joined row is kept independently with probability ``fraction``, so
     every state is sampled at the same rate; the seed makes it repeatable.
+    Distinct customer rows are one per customer id, so each order row meets at
+    most one of them: sampling the order rows before the join keeps the same
+    law and joins a hundredth of the orders.
     """
-    joined = orders.select(
+    sampled = orders.select(
         "order_id", "customer_id", "order_status", "order_purchase_timestamp"
-    ).join(customers.distinct().select("customer_id", "customer_state"), "customer_id")
-    return joined.sample(withReplacement=False, fraction=fraction, seed=seed).select(
-        "order_id", "customer_id", "customer_state", "order_status", "order_purchase_timestamp"
-    )
+    ).sample(withReplacement=False, fraction=fraction, seed=seed)
+    return sampled.join(
+        customers.distinct().select("customer_id", "customer_state"), "customer_id"
+    ).select("order_id", "customer_id", "customer_state", "order_status", "order_purchase_timestamp")
 
 
 DISTINCT_ORDERS_PER_CUSTOMER_SQL = """
