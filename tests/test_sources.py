@@ -63,3 +63,29 @@ def test_report_parquet_export_round_trip(spark, odd):
     assert_matches_sql(
         exports.report_parquet_export(spark, odd), exports.REPORT_PARQUET_EXPORT_SQL, odd
     )
+
+
+def test_byte_order_mark_before_header_is_ignored(spark):
+    path = _write("\ufefforder_id,payment_sequential,payment_type,payment_installments,payment_value\n"
+                  "o1,1,card,1,2.50\n")
+    (row,) = read_csv(spark, path, ORDER_PAYMENTS).collect()
+    assert row.order_id == "o1" and row.payment_value == Decimal("2.50000")
+
+
+def test_missing_path_fails_when_declared(spark):
+    from pyspark.errors import AnalysisException
+
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        read_csv(spark, "/nonexistent/orderlens/payments.csv", ORDER_PAYMENTS)
+
+
+def test_null_and_empty_text_survive_a_report_round_trip(spark):
+    from orderlens.sources.sinks import read_csv_report, write_csv_report
+
+    df = spark.createDataFrame(
+        [("a", " padded ", 1), ("b", "", 2), ("c", None, None)], "k string, t string, n int"
+    )
+    target = os.path.join(tempfile.mkdtemp(prefix="orderlens-sink-"), "report")
+    write_csv_report(df, target)
+    back = sorted(tuple(r) for r in read_csv_report(spark, target, df.schema).collect())
+    assert back == [("a", " padded ", 1), ("b", "", 2), ("c", None, None)]
