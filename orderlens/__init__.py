@@ -8,4 +8,4 @@ Every transformation is a lazy DataFrame function built from Spark's own
 operators, so Catalyst plans, prunes and pushes down the whole query.
 """
 
-__all__ = ["schemas", "tables"]
+__all__ = ["functions", "operators", "plans", "schemas", "session", "sources", "streaming"]
