@@ -26,11 +26,13 @@ def _paths(spark: SparkSession, job: str) -> tuple[str, str]:
 
 
 def stream_payment_type_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Running payment rows and exact total per payment type over the payment stream."""
     payments = _stream(spark, folder, "order_payments", ORDER_PAYMENTS)
     return jobs.payment_type_counts(spark, payments, *_paths(spark, "stream_payment_type_counts"))
 
 
 def stream_paid_revenue_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Running money paid per state; each payment key counts once however often it arrives."""
     payments = _stream(spark, folder, "order_payments", ORDER_PAYMENTS)
     return jobs.paid_revenue_by_state(
         spark,
@@ -41,6 +43,7 @@ def stream_paid_revenue_by_state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_category_item_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Running item lines and price totals per category as item lines stream in."""
     items = _stream(spark, folder, "order_items", ORDER_ITEMS)
     return jobs.category_item_sales(
         spark, items, read_table(spark, folder, "products"), *_paths(spark, "stream_category_item_sales")
@@ -48,21 +51,25 @@ def stream_category_item_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hourly_order_volume_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct orders per purchase hour from the order header stream."""
     orders = _stream(spark, folder, "order_headers", ORDER_HEADERS)
     return jobs.hourly_order_volume(spark, orders, *_paths(spark, "hourly_order_volume_stream"))
 
 
 def stream_delayed_order_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """One alert per arriving late delivered order row, exactly once across restarts."""
     orders = _stream(spark, folder, "order_headers", ORDER_HEADERS)
     return jobs.delayed_order_alerts(spark, orders, *_paths(spark, "stream_delayed_order_alerts"))
 
 
 def stream_order_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order id of the header stream passed through once."""
     orders = _stream(spark, folder, "order_headers", ORDER_HEADERS)
     return jobs.order_dedup(spark, orders, *_paths(spark, "stream_order_dedup"))
 
 
 def stream_daily_revenue_watermarked(spark: SparkSession, folder: str) -> DataFrame:
+    """Money paid per purchase day, emitted once the watermark closes the day."""
     payments = _stream(spark, folder, "order_payments", ORDER_PAYMENTS)
     return jobs.daily_revenue_watermarked(
         spark,
@@ -73,6 +80,7 @@ def stream_daily_revenue_watermarked(spark: SparkSession, folder: str) -> DataFr
 
 
 def stream_landing_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed payment lines validated into a typed table and a quarantine; returns the typed rows."""
     landing = _stream(spark, folder, "payment_landing", PAYMENT_LANDING)
     return jobs.landing_ingest(spark, landing, *_paths(spark, "stream_landing_ingest"))
 
