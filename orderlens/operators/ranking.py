@@ -35,7 +35,9 @@ def top_k_per_group(
 
     ``order`` must be a total order (break ties with unique columns). Phase one
     keeps ``k`` rows per (group, hash bucket of the row); phase two ranks the at
-    most ``k * buckets`` survivors of each group. Both phases are exact.
+    most ``k * buckets`` survivors of each group. Both phases are exact. Rows
+    are expected to be distinct (callers pass aggregated rows): identical rows
+    hash to the same bucket.
     """
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(buckets))
     salted = df.withColumn("_bucket", salt)
