@@ -198,3 +198,36 @@ SELECT l.source_file, l.line_no, l.order_id, p.purchase_date,
 FROM l JOIN p ON l.order_id = p.order_id
 WHERE date_diff('day', p.purchase_date, l.day) > 7
 """
+
+
+TYPED_PAYMENT_COLUMNS = (
+    "source_file",
+    "line_no",
+    "order_id",
+    "payment_sequential",
+    "payment_type",
+    "payment_installments",
+    "payment_value",
+)
+
+
+def ingest_landing(landing: DataFrame, payments_path: str, quarantine_path: str) -> DataFrame:
+    """Write valid lines to a typed payments table and the rest, with reasons, to a quarantine.
+
+    Both tables are overwritten; stray header lines go to neither. Returns the
+    judged rows read back from the two tables.
+    """
+    judged = validate_landing(landing)
+    judged.where(F.col("is_valid")).select(*TYPED_PAYMENT_COLUMNS).write.mode("overwrite").parquet(
+        payments_path
+    )
+    judged.where(~F.col("is_valid")).write.mode("overwrite").parquet(quarantine_path)
+    spark = landing.sparkSession
+    valid = spark.read.schema(judged.select(*TYPED_PAYMENT_COLUMNS).schema).parquet(payments_path)
+    valid = valid.select(
+        *TYPED_PAYMENT_COLUMNS,
+        F.lit(True).alias("is_valid"),
+        F.lit(None).cast("string").alias("reason"),
+    )
+    quarantined = spark.read.schema(judged.schema).parquet(quarantine_path)
+    return valid.unionByName(quarantined)

@@ -18,6 +18,7 @@ from orderlens.operators import (
     reports,
 )
 from orderlens.operators.graph import copurchase_components
+from orderlens.session import work_path
 from orderlens.sources.parquet import read_order_tables, read_table
 
 
@@ -353,8 +354,11 @@ def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def payment_landing_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed payment rows with ``is_valid`` and the first failing field as ``reason``."""
-    return landing.validate_landing(read_table(spark, folder, "payment_landing"))
+    """Landed payment lines judged and written to a typed table and a quarantine, read back."""
+    root = work_path(spark, "payment_landing_validation")
+    return landing.ingest_landing(
+        read_table(spark, folder, "payment_landing"), f"{root}/payments", f"{root}/quarantine"
+    )
 
 
 def landing_file_summary(spark: SparkSession, folder: str) -> DataFrame:

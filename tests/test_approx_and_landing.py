@@ -92,3 +92,15 @@ def test_order_value_quantiles_rank_error(spark, sf01):
         hi = sum(v <= r.order_value for v in values)
         target = r.quantile * n
         assert lo - 0.01 * n <= target <= hi + 0.01 * n
+
+
+def test_ingest_writes_typed_and_quarantine_tables(spark, odd, tmp_path):
+    lines = spark.read.parquet(f"{odd}/payment_landing.parquet")
+    out = landing.ingest_landing(lines, str(tmp_path / "payments"), str(tmp_path / "quarantine"))
+    assert_matches_sql(out, landing.PAYMENT_LANDING_VALIDATION_SQL, odd)
+    typed = spark.read.parquet(str(tmp_path / "payments"))
+    quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
+    assert "is_valid" not in typed.columns
+    assert quarantine.where("is_valid OR reason IS NULL").count() == 0
+    headers = lines.where("order_id = 'order_id' AND payment_value = 'payment_value'").count()
+    assert typed.count() + quarantine.count() == lines.count() - headers
