@@ -13,7 +13,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from orderlens.schemas import SOURCE_SCHEMAS
 from orderlens.sources.parquet import OrderTables
@@ -87,3 +87,46 @@ def source_row_counts(tables: OrderTables) -> DataFrame:
         )
         out = counted if out is None else out.unionByName(counted)
     return out
+
+
+def csv_value_report(
+    spark: SparkSession, path: str, schema: StructType, table_name: str, multi_line: bool = True
+) -> DataFrame:
+    """Per column of a CSV source: rows, missing values and values that do not parse.
+
+    The file is read as text (columns bound by position, header skipped); a
+    field is missing when empty and unparsable when present but not castable to
+    the declared type. One scan computes every count.
+    """
+    check_csv_path(path)
+    as_text = StructType([StructField(f.name, StringType()) for f in schema.fields])
+    text = (
+        spark.read.schema(as_text)
+        .option("header", True)
+        .option("enforceSchema", True)
+        .option("multiLine", multi_line)
+        .csv(path)
+    )
+    counts = [F.count(F.lit(1)).alias("_rows")]
+    for i, f in enumerate(schema.fields):
+        value = F.col(f.name)
+        counts.append(F.count_if(value.isNull()).alias(f"_missing_{i}"))
+        bad = (
+            F.lit(False)
+            if isinstance(f.dataType, StringType)
+            else value.isNotNull() & value.try_cast(f.dataType).isNull()
+        )
+        counts.append(F.count_if(bad).alias(f"_bad_{i}"))
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(table_name).alias("table_name"),
+                F.lit(f.name).alias("column_name"),
+                F.col("_rows").alias("row_count"),
+                F.col(f"_missing_{i}").alias("missing_values"),
+                F.col(f"_bad_{i}").alias("unparsable_values"),
+            )
+            for i, f in enumerate(schema.fields)
+        ]
+    )
+    return text.agg(*counts).select(F.explode(rows).alias("r")).select("r.*")

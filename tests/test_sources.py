@@ -89,3 +89,24 @@ def test_null_and_empty_text_survive_a_report_round_trip(spark):
     write_csv_report(df, target)
     back = sorted(tuple(r) for r in read_csv_report(spark, target, df.schema).collect())
     assert back == [("a", " padded ", 1), ("b", "", 2), ("c", None, None)]
+
+
+def test_value_report_counts_missing_and_unparsable(spark):
+    from orderlens.sources.csv import csv_value_report
+
+    # Made-up payment lines with deliberately broken fields.
+    path = _write(
+        "a,b,c,d,e\n"
+        "o1,1,card,2,10.50\n"
+        "o2,x,card,,bad\n"
+        ",1,,1.5,\n"
+    )
+    got = {r.column_name: (r.row_count, r.missing_values, r.unparsable_values)
+           for r in csv_value_report(spark, path, ORDER_PAYMENTS, "p").collect()}
+    assert got == {
+        "order_id": (3, 1, 0),
+        "payment_sequential": (3, 0, 1),
+        "payment_type": (3, 1, 0),
+        "payment_installments": (3, 1, 1),
+        "payment_value": (3, 1, 1),
+    }
