@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from orderlens.functions import month_start, round_money
 from orderlens.operators.cleaning import fill_null_amounts
 from orderlens.operators.ranking import rank_within_groups
+from orderlens.session import materialize
 from orderlens.sources.parquet import OrderTables
 
 
@@ -101,7 +102,10 @@ def monthly_revenue_growth(t: OrderTables) -> DataFrame:
 def customer_revenue_rank_in_state(t: OrderTables, buckets: int = 32) -> DataFrame:
     """Rank of each person by money paid within their state (ties share a rank)."""
     keys = {"customer_state": F.col("customer_state"), "customer_unique_id": F.col("customer_unique_id")}
-    ranked = rank_within_groups(paid_sums(t, keys), ["customer_state"], "paid", "state_rank", buckets)
+    # The sums feed the bucket bounds, the value counts and the final join;
+    # writing them once keeps the payment joins from running per branch.
+    sums = materialize(paid_sums(t, keys), "paid_by_state_person")
+    ranked = rank_within_groups(sums, ["customer_state"], "paid", "state_rank", buckets)
     return ranked.select(
         "customer_state",
         "customer_unique_id",
