@@ -66,7 +66,8 @@ def order_value_quantiles(
     sketch = values.agg(
         F.percentile_approx("v", list(quantiles), PERCENTILE_ACCURACY).alias("q")
     )
-    pairs = F.arrays_zip(F.array(*[F.lit(float(q)) for q in quantiles]).alias("quantile"), F.col("q").alias("order_value"))
+    levels = F.array(*[F.lit(float(q)) for q in quantiles])
+    pairs = F.arrays_zip(levels.alias("quantile"), F.col("q").alias("order_value"))
     return sketch.select(F.explode(pairs).alias("p")).select(
         F.col("p.quantile").alias("quantile"), F.col("p.order_value").alias("order_value")
     )

@@ -15,7 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions import days_between, month_label, round_money
-from orderlens.operators.aggregates import global_stats, grouped_count_sum, grouped_revenue, top_rows
+from orderlens.operators.aggregates import (
+    global_stats,
+    grouped_count_sum,
+    grouped_revenue,
+    top_rows,
+)
 from orderlens.operators.cleaning import fill_null_amounts
 from orderlens.operators.joins import bounded_broadcast, sales_facts
 from orderlens.operators.ranking import top_k_per_group
