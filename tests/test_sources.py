@@ -19,6 +19,7 @@ def _write(text: str, name: str = "payments.csv") -> str:
 
 
 def test_columns_bind_by_position_and_bad_fields_become_null(spark):
+    # Made-up payment lines; "bad", "x" and the short and long rows are deliberate.
     path = _write(
         "a,b,c,d,e\n"
         "o1,1,card,2,10.50\n"
@@ -39,6 +40,7 @@ def test_columns_bind_by_position_and_bad_fields_become_null(spark):
 
 
 def test_quoted_text_keeps_white_space_and_line_breaks(spark):
+    # A made-up line with padded and multi-line quoted fields.
     path = _write('h1,h2,h3,h4,h5\n" o1 ",1,"multi\nline",1,1\n')
     (row,) = read_csv(spark, path, ORDER_PAYMENTS).collect()
     assert row.order_id == " o1 " and row.payment_type == "multi\nline"
