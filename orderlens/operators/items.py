@@ -304,3 +304,48 @@ SELECT s.customer_state, count(*)::BIGINT AS orders,
        (count(*) FILTER (WHERE c.n >= 2))::DOUBLE / count(*) AS multi_category_share
 FROM c JOIN s ON c.order_id = s.order_id GROUP BY s.customer_state
 """
+
+
+def seller_category_concentration(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Per seller: item sales, the category with most sales and its share of them.
+
+    Sales are prices of distinct item lines of known products, NULL prices
+    ignored; ties between categories go to the smallest category name, NULL
+    last. The share is NULL when the seller's total is 0.
+    """
+    per_category = (
+        _lines_with_category(items, products)
+        .groupBy("seller_id", "product_category_name")
+        .agg(F.coalesce(F.sum("price"), F.lit(0)).alias("_sales"))
+    )
+    per_seller = per_category.groupBy("seller_id").agg(
+        F.sum("_sales").alias("_total"), F.max("_sales").alias("_top")
+    )
+    name = F.col("product_category_name")
+    top_names = (
+        per_category.join(per_seller.select("seller_id", "_top"), "seller_id")
+        .where(F.col("_sales") == F.col("_top"))
+        .groupBy("seller_id")
+        .agg(F.min_by(name, F.struct(name.isNull(), name)).alias("top_category"))
+    )
+    total = F.col("_total").cast("double")
+    return per_seller.join(top_names, "seller_id").select(
+        "seller_id",
+        round_money(F.col("_total")).alias("item_sales"),
+        "top_category",
+        F.when(total != 0, F.col("_top").cast("double") / total).alias("top_category_share"),
+    )
+
+
+SELLER_CATEGORY_CONCENTRATION_SQL = """
+WITH c AS (SELECT i.seller_id, p.product_category_name AS cat, coalesce(sum(i.price), 0) AS sales
+           FROM (SELECT DISTINCT * FROM order_items) i JOIN products p ON i.product_id = p.product_id
+           GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY seller_id
+                ORDER BY sales DESC, cat ASC NULLS LAST) AS pos,
+             sum(sales) OVER (PARTITION BY seller_id) AS total
+      FROM c)
+SELECT seller_id, round(total, 2)::DECIMAL(28,2) AS item_sales, cat AS top_category,
+       CASE WHEN total <> 0 THEN sales::DOUBLE / total::DOUBLE END AS top_category_share
+FROM r WHERE pos = 1
+"""

@@ -451,3 +451,10 @@ def category_basket_mix(spark: SparkSession, folder: str) -> DataFrame:
         read_table(spark, folder, "order_headers"),
         read_table(spark, folder, "customers"),
     )
+
+
+def seller_category_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """Per seller: item sales, the top category and its share of the seller's sales."""
+    return items.seller_category_concentration(
+        read_table(spark, folder, "order_items"), read_table(spark, folder, "products")
+    )

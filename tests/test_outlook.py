@@ -15,6 +15,7 @@ CASES = [
     ("repeat_order_gap_days", customers.REPEAT_ORDER_GAP_DAYS_SQL),
     ("seller_late_share_by_state", delivery.SELLER_LATE_SHARE_BY_STATE_SQL),
     ("category_basket_mix", items.CATEGORY_BASKET_MIX_SQL),
+    ("seller_category_concentration", items.SELLER_CATEGORY_CONCENTRATION_SQL),
 ]
 
 
@@ -57,3 +58,18 @@ def test_segments_score_every_person_once(spark, odd):
                 assert a.m_score <= b.m_score
     assert {r.segment for r in rows} <= {
         "champions", "loyal", "new", "at_risk_big_spenders", "hibernating", "promising"}
+
+
+def test_seller_concentration_breaks_ties_by_name_null_last(spark):
+    # Made-up lines: seller s1 sells 10.00 in each of "b", "a" and a NULL category.
+    lines = spark.createDataFrame(
+        [("o1", 1, "pb", "s1", 10.0), ("o1", 2, "pa", "s1", 10.0), ("o2", 1, "pn", "s1", 10.0),
+         ("o3", 1, "pn", "s2", 0.0)],
+        "order_id string, order_item_id int, product_id string, seller_id string, price double",
+    ).withColumn("price", F.col("price").cast("decimal(20,5)"))
+    products = spark.createDataFrame(
+        [("pa", "a"), ("pb", "b"), ("pn", None)], "product_id string, product_category_name string"
+    )
+    got = {r.seller_id: r for r in items.seller_category_concentration(lines, products).collect()}
+    assert got["s1"].top_category == "a" and abs(got["s1"].top_category_share - 1 / 3) < 1e-12
+    assert got["s2"].top_category is None and got["s2"].top_category_share is None
