@@ -155,3 +155,41 @@ SELECT gap::INTEGER AS gap_days, count(*)::BIGINT AS gaps,
        count(DISTINCT customer_unique_id)::BIGINT AS people
 FROM g WHERE gap IS NOT NULL GROUP BY gap
 """
+
+
+def seller_repeat_buyers(items: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per seller: people who bought from it, and how many did so in two or more orders.
+
+    A person is reached through the order's header rows and their customer
+    rows (customer_unique_id present); orders are counted distinct.
+    """
+    people = (
+        items.select("order_id", "seller_id")
+        .join(orders.select("order_id", "customer_id"), "order_id")
+        .join(customers.select("customer_id", "customer_unique_id"), "customer_id")
+        .where(F.col("customer_unique_id").isNotNull())
+        .select("seller_id", "customer_unique_id", "order_id")
+        .distinct()
+        .groupBy("seller_id", "customer_unique_id")
+        .agg(F.count(F.lit(1)).alias("_orders"))
+    )
+    return (
+        people.groupBy("seller_id")
+        .agg(
+            F.count(F.lit(1)).alias("buyers"),
+            F.count_if(F.col("_orders") >= 2).alias("repeat_buyers"),
+        )
+        .withColumn("repeat_share", F.col("repeat_buyers") / F.col("buyers"))
+    )
+
+
+SELLER_REPEAT_BUYERS_SQL = """
+WITH p AS (SELECT i.seller_id, c.customer_unique_id, count(DISTINCT i.order_id) AS n
+           FROM order_items i JOIN order_headers o ON i.order_id = o.order_id
+           JOIN customers c ON o.customer_id = c.customer_id
+           WHERE c.customer_unique_id IS NOT NULL
+           GROUP BY 1, 2)
+SELECT seller_id, count(*)::BIGINT AS buyers, count(*) FILTER (WHERE n >= 2)::BIGINT AS repeat_buyers,
+       (count(*) FILTER (WHERE n >= 2))::DOUBLE / count(*) AS repeat_share
+FROM p GROUP BY seller_id
+"""

@@ -458,3 +458,12 @@ def seller_category_concentration(spark: SparkSession, folder: str) -> DataFrame
     return items.seller_category_concentration(
         read_table(spark, folder, "order_items"), read_table(spark, folder, "products")
     )
+
+
+def seller_repeat_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per seller: buyers and the share who bought from it in two or more orders."""
+    return customers.seller_repeat_buyers(
+        read_table(spark, folder, "order_items"),
+        read_table(spark, folder, "order_headers"),
+        read_table(spark, folder, "customers"),
+    )

@@ -16,6 +16,7 @@ CASES = [
     ("seller_late_share_by_state", delivery.SELLER_LATE_SHARE_BY_STATE_SQL),
     ("category_basket_mix", items.CATEGORY_BASKET_MIX_SQL),
     ("seller_category_concentration", items.SELLER_CATEGORY_CONCENTRATION_SQL),
+    ("seller_repeat_buyers", customers.SELLER_REPEAT_BUYERS_SQL),
 ]
 
 
