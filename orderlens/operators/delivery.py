@@ -227,3 +227,42 @@ SELECT s.seller_id, st.customer_state, count(*)::BIGINT AS delivered_orders,
 FROM s JOIN st ON s.order_id = st.order_id JOIN f ON f.order_id = s.order_id
 GROUP BY s.seller_id, st.customer_state
 """
+
+
+def state_delivery_lead_times(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per customer state: delivered orders and the median and 90th percentile of days
+    from purchase to delivery.
+
+    Each delivered order (as in :func:`delivered_order_flags`) takes its
+    earliest purchase date and latest delivery date. Quantiles come from
+    percentile sketches merged map-side, so the largest state needs no single
+    task holding all its values; their rank error is about 1/10,000 of the rows.
+    """
+    delivered = (
+        orders.where(
+            (F.col("order_status") == "delivered")
+            & F.col("order_delivered_customer_date").isNotNull()
+            & F.col("order_purchase_timestamp").isNotNull()
+        )
+        .groupBy("order_id", "customer_id")
+        .agg(
+            F.datediff(
+                F.max("order_delivered_customer_date"), F.min(F.to_date("order_purchase_timestamp"))
+            ).alias("_days")
+        )
+    )
+    states = customers.select("customer_id", "customer_state").distinct()
+    return (
+        delivered.join(states, "customer_id")
+        .groupBy("customer_state")
+        .agg(
+            F.count_distinct("order_id").alias("delivered_orders"),
+            F.percentile_approx("_days", [0.5, 0.9], 10_000).alias("_q"),
+        )
+        .select(
+            "customer_state",
+            "delivered_orders",
+            F.col("_q")[0].cast("int").alias("median_days"),
+            F.col("_q")[1].cast("int").alias("p90_days"),
+        )
+    )

@@ -467,3 +467,10 @@ def seller_repeat_buyers(spark: SparkSession, folder: str) -> DataFrame:
         read_table(spark, folder, "order_headers"),
         read_table(spark, folder, "customers"),
     )
+
+
+def state_delivery_lead_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Per state: delivered orders and approximate median and 90th percentile lead days."""
+    return delivery.state_delivery_lead_times(
+        read_table(spark, folder, "order_headers"), read_table(spark, folder, "customers")
+    )

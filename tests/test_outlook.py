@@ -74,3 +74,36 @@ def test_seller_concentration_breaks_ties_by_name_null_last(spark):
     got = {r.seller_id: r for r in items.seller_category_concentration(lines, products).collect()}
     assert got["s1"].top_category == "a" and abs(got["s1"].top_category_share - 1 / 3) < 1e-12
     assert got["s2"].top_category is None and got["s2"].top_category_share is None
+
+
+def test_lead_time_quantiles_within_rank_bounds(spark, sf01):
+    from tests.oracle import duckdb_rows
+
+    got = {r.customer_state: r for r in queries.state_delivery_lead_times(spark, sf01).collect()}
+    _, rows = duckdb_rows(
+        """
+        WITH d AS (SELECT order_id, customer_id,
+                          date_diff('day', min(CAST(order_purchase_timestamp AS DATE)),
+                                    max(order_delivered_customer_date)) AS days
+                   FROM order_headers
+                   WHERE order_status = 'delivered' AND order_delivered_customer_date IS NOT NULL
+                     AND order_purchase_timestamp IS NOT NULL
+                   GROUP BY 1, 2)
+        SELECT c.customer_state, d.order_id, d.days
+        FROM d JOIN (SELECT DISTINCT customer_id, customer_state FROM customers) c
+          ON d.customer_id = c.customer_id
+        """,
+        sf01,
+    )
+    by_state = {}
+    for state, order_id, days in rows:
+        by_state.setdefault(state, []).append((order_id, days))
+    assert set(got) == set(by_state)
+    for state, pairs in by_state.items():
+        values = sorted(d for _, d in pairs)
+        n = len(values)
+        assert got[state].delivered_orders == len({o for o, _ in pairs})
+        for q, v in ((0.5, got[state].median_days), (0.9, got[state].p90_days)):
+            lo = sum(x < v for x in values) + 1
+            hi = sum(x <= v for x in values)
+            assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1
