@@ -16,6 +16,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StructType
 
@@ -59,9 +60,19 @@ def snapshot_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def read_parquet_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Rows of a Parquet folder, or no rows when nothing was ever written there."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_latest_snapshot(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The newest complete result written by :func:`snapshot_writer`."""
-    stored = spark.read.schema(schema.add("batch_id", LongType())).parquet(path)
+    stored = read_parquet_or_empty(spark, path, schema.add("batch_id", LongType()))
     latest = stored.select(F.max("batch_id")).scalar()
     return stored.where(F.col("batch_id") == latest).drop("batch_id")
 

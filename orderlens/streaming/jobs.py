@@ -18,7 +18,12 @@ from orderlens.operators.paid import order_links
 from orderlens.operators.reports import delayed_orders
 from orderlens.session import materialize
 from orderlens.sources.parquet import OrderTables
-from orderlens.streaming.io import run_append, run_available, run_complete_aggregate
+from orderlens.streaming.io import (
+    read_parquet_or_empty,
+    run_append,
+    run_available,
+    run_complete_aggregate,
+)
 
 PAYMENT_KEY = ["order_id", "payment_sequential"]
 
@@ -170,8 +175,6 @@ def landing_ingest(spark: SparkSession, landing: DataFrame, out: str, ckpt: str)
 
     run_available(judged.writeStream.foreachBatch(write), ckpt)
     schema = judged.select(*payment_cols).schema
-    return (
-        spark.read.schema(schema.add("batch_id", LongType()))
-        .parquet(payments_path)
-        .drop("batch_id")
+    return read_parquet_or_empty(spark, payments_path, schema.add("batch_id", LongType())).drop(
+        "batch_id"
     )

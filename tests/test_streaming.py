@@ -172,3 +172,13 @@ def test_landing_ingest_restart_gives_each_line_once(spark, odd):
     quarantine = spark.read.parquet(f"{out}/o/quarantine")
     assert quarantine.where("is_valid").count() == 0
     assert quarantine.where("reason IS NULL").count() == 0
+
+
+def test_streams_over_an_empty_folder_return_no_rows(spark):
+    source = tempfile.mkdtemp(prefix="orderlens-stream-in-")
+    out = tempfile.mkdtemp(prefix="orderlens-stream-out-")
+    payments = read_stream(spark, f"{source}/*", ORDER_PAYMENTS)
+    counts = jobs.payment_type_counts(spark, payments, f"{out}/a", f"{out}/ca")
+    assert counts.count() == 0 and counts.columns == ["payment_type", "payment_count", "payment_total"]
+    lines = read_stream(spark, f"{source}/*", PAYMENT_LANDING)
+    assert jobs.landing_ingest(spark, lines, f"{out}/b", f"{out}/cb").count() == 0
