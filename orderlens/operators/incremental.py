@@ -159,8 +159,12 @@ class MonthlyRevenueStore:
         return version
 
     def read(self) -> DataFrame:
-        """The stored table: month, revenue rounded half up to two places."""
-        return self._stored(self.version()).select(
+        """The stored table: month, revenue rounded half up to two places (empty before a merge)."""
+        version = self.version()
+        if not version:
+            empty = self.spark.createDataFrame([], StructType(_MONTHLY.fields[:2]))
+            return empty.select("month", round_money(F.col("paid")).alias("revenue"))
+        return self._stored(version).select(
             "month", round_money(F.col("paid")).alias("revenue")
         )
 
@@ -204,6 +208,9 @@ class OrderStateStore:
         return stored.join(newest, ["bucket", "v"], "left_semi")
 
     def read(self) -> DataFrame:
+        """The current row of every order (empty before a merge)."""
+        if not self.version():
+            return self.spark.createDataFrame([], ORDER_HEADERS)
         return self._current().select(*ORDER_HEADERS.fieldNames())
 
     @staticmethod

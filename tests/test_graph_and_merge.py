@@ -104,3 +104,8 @@ def test_order_state_rewrites_only_touched_buckets(spark, odd):
                for d in os.listdir(f"{root}/order_state/{b}") if d == "v=2"]
     assert len(folders) == 1
     assert store.read().count() == orders.select("order_id").distinct().count()
+
+
+def test_stores_read_empty_before_any_merge(spark):
+    assert MonthlyRevenueStore(spark, tempfile.mkdtemp(prefix="orderlens-merge-")).read().count() == 0
+    assert OrderStateStore(spark, tempfile.mkdtemp(prefix="orderlens-state-")).read().count() == 0
