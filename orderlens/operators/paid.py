@@ -208,3 +208,86 @@ SELECT p.customer_unique_id,
        round(coalesce(m.s, 0), 2)::DECIMAL(28,2) AS monetary
 FROM people p LEFT JOIN money m ON p.customer_unique_id = m.customer_unique_id
 """
+
+
+def _purchase_months(orders: DataFrame) -> DataFrame:
+    return (
+        orders.where(F.col("order_purchase_timestamp").isNotNull())
+        .select("order_id", month_start(F.col("order_purchase_timestamp")).alias("month"))
+        .distinct()
+    )
+
+
+def voucher_split_orders(payments: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per purchase month: paid orders, orders paid partly by voucher and partly otherwise,
+    their share, and the voucher part of those orders (payments counted once)."""
+    per_order = (
+        fill_null_amounts(payments)
+        .dropDuplicates(["order_id", "payment_sequential"])
+        .groupBy("order_id")
+        .agg(
+            F.max(F.col("payment_type") == "voucher").alias("_voucher"),
+            F.max(F.col("payment_type") != "voucher").alias("_other"),
+            F.sum(F.when(F.col("payment_type") == "voucher", F.col("payment_value"))).alias("_v"),
+        )
+        .withColumn("_split", F.coalesce(F.col("_voucher") & F.col("_other"), F.lit(False)))
+    )
+    return (
+        per_order.join(_purchase_months(orders), "order_id")
+        .groupBy("month")
+        .agg(
+            F.count(F.lit(1)).alias("paid_orders"),
+            F.count_if(F.col("_split")).alias("voucher_split_orders"),
+            round_money(
+                F.coalesce(F.sum(F.when(F.col("_split"), F.col("_v"))), F.lit(0))
+            ).alias("voucher_amount"),
+        )
+        .withColumn("voucher_split_share", F.col("voucher_split_orders") / F.col("paid_orders"))
+        .select("month", "paid_orders", "voucher_split_orders", "voucher_split_share", "voucher_amount")
+    )
+
+
+def installment_revenue_by_month(payments: DataFrame, orders: DataFrame) -> DataFrame:
+    """Card payments per purchase month and number of instalments, with their rounded total."""
+    cards = (
+        fill_null_amounts(payments)
+        .dropDuplicates(["order_id", "payment_sequential"])
+        .where(F.col("payment_type") == "credit_card")
+    )
+    return (
+        cards.join(_purchase_months(orders), "order_id")
+        .groupBy("month", "payment_installments")
+        .agg(
+            F.count(F.lit(1)).alias("payments"),
+            round_money(F.sum("payment_value")).alias("revenue"),
+        )
+    )
+
+
+VOUCHER_SPLIT_ORDERS_SQL = """
+WITH pay AS (SELECT order_id, payment_sequential, any_value(payment_type) AS t,
+                    any_value(coalesce(payment_value, 0)) AS v
+             FROM order_payments GROUP BY 1, 2),
+o AS (SELECT order_id, coalesce(bool_or(t = 'voucher') AND bool_or(t <> 'voucher'), false) AS split,
+             sum(CASE WHEN t = 'voucher' THEN v END) AS vv
+      FROM pay GROUP BY order_id),
+m AS (SELECT DISTINCT order_id, CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS month
+      FROM order_headers WHERE order_purchase_timestamp IS NOT NULL)
+SELECT m.month, count(*)::BIGINT AS paid_orders,
+       count(*) FILTER (WHERE o.split)::BIGINT AS voucher_split_orders,
+       (count(*) FILTER (WHERE o.split))::DOUBLE / count(*) AS voucher_split_share,
+       round(coalesce(sum(CASE WHEN o.split THEN o.vv END), 0), 2)::DECIMAL(28,2) AS voucher_amount
+FROM o JOIN m ON o.order_id = m.order_id GROUP BY m.month
+"""
+
+INSTALLMENT_REVENUE_BY_MONTH_SQL = """
+WITH pay AS (SELECT order_id, payment_sequential, any_value(payment_type) AS t,
+                    any_value(payment_installments) AS inst,
+                    any_value(coalesce(payment_value, 0)) AS v
+             FROM order_payments GROUP BY 1, 2),
+m AS (SELECT DISTINCT order_id, CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS month
+      FROM order_headers WHERE order_purchase_timestamp IS NOT NULL)
+SELECT m.month, pay.inst AS payment_installments, count(*)::BIGINT AS payments,
+       round(sum(pay.v), 2)::DECIMAL(28,2) AS revenue
+FROM pay JOIN m ON pay.order_id = m.order_id WHERE pay.t = 'credit_card' GROUP BY 1, 2
+"""

@@ -474,3 +474,17 @@ def state_delivery_lead_times(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.state_delivery_lead_times(
         read_table(spark, folder, "order_headers"), read_table(spark, folder, "customers")
     )
+
+
+def voucher_split_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month: paid orders, orders split between voucher and other payments, voucher part."""
+    return paid.voucher_split_orders(
+        read_table(spark, folder, "order_payments"), read_table(spark, folder, "order_headers")
+    )
+
+
+def installment_revenue_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Card payments and revenue per purchase month and number of instalments."""
+    return paid.installment_revenue_by_month(
+        read_table(spark, folder, "order_payments"), read_table(spark, folder, "order_headers")
+    )

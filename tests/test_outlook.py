@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from orderlens.operators import customers, delivery, items, outlook
+from orderlens.operators import customers, delivery, items, outlook, paid
 from orderlens.plans import queries
 from tests.oracle import assert_matches_sql
 
@@ -17,6 +17,8 @@ CASES = [
     ("category_basket_mix", items.CATEGORY_BASKET_MIX_SQL),
     ("seller_category_concentration", items.SELLER_CATEGORY_CONCENTRATION_SQL),
     ("seller_repeat_buyers", customers.SELLER_REPEAT_BUYERS_SQL),
+    ("voucher_split_orders", paid.VOUCHER_SPLIT_ORDERS_SQL),
+    ("installment_revenue_by_month", paid.INSTALLMENT_REVENUE_BY_MONTH_SQL),
 ]
 
 
