@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions import month_start, round_money
 from orderlens.operators.cleaning import fill_null_amounts
-from orderlens.operators.ranking import rank_within_groups
+from orderlens.operators.ranking import join_null_safe, rank_within_groups
 from orderlens.session import materialize
 from orderlens.sources.parquet import OrderTables
 
@@ -291,3 +291,66 @@ SELECT m.month, pay.inst AS payment_installments, count(*)::BIGINT AS payments,
        round(sum(pay.v), 2)::DECIMAL(28,2) AS revenue
 FROM pay JOIN m ON pay.order_id = m.order_id WHERE pay.t = 'credit_card' GROUP BY 1, 2
 """
+
+
+def payment_type_shift_by_state(t: OrderTables) -> DataFrame:
+    """Each payment type's share of a state's payments per purchase month, and its change
+    from the previous calendar month (NULL when that month has no row for the type).
+
+    Payments are distinct keys; a payment reaches the distinct (state, month)
+    pairs of its order rows whose customer exists.
+    """
+    links = order_links(
+        t,
+        {
+            "customer_state": F.col("customer_state"),
+            "month": month_start(F.col("order_purchase_timestamp")),
+        },
+    ).where(F.col("month").isNotNull())
+    keyed = t.order_payments.dropDuplicates(["order_id", "payment_sequential"]).select(
+        "order_id", "payment_type"
+    )
+    counts = (
+        keyed.join(links, "order_id")
+        .groupBy("customer_state", "month", "payment_type")
+        .agg(F.count(F.lit(1)).alias("payments"))
+    )
+    totals = counts.groupBy("customer_state", "month").agg(F.sum("payments").alias("_all"))
+    shares = join_null_safe(counts, totals, ["customer_state", "month"]).withColumn(
+        "share", F.col("payments") / F.col("_all")
+    )
+    previous = shares.select(
+        "customer_state",
+        "payment_type",
+        F.add_months(F.col("month"), 1).alias("month"),
+        F.col("share").alias("_prev"),
+    )
+    return join_null_safe(
+        shares, previous, ["customer_state", "payment_type", "month"], "left"
+    ).select(
+        "customer_state",
+        "month",
+        "payment_type",
+        "payments",
+        "share",
+        (F.col("share") - F.col("_prev")).alias("share_change"),
+    )
+
+
+PAYMENT_TYPE_SHIFT_BY_STATE_SQL = _PAID + """
+, keyed AS (SELECT order_id, payment_sequential, any_value(payment_type) AS payment_type
+            FROM order_payments GROUP BY 1, 2),
+l AS (SELECT DISTINCT order_id, customer_state,
+             CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS month
+      FROM linked WHERE order_purchase_timestamp IS NOT NULL),
+c AS (SELECT l.customer_state, l.month, k.payment_type, count(*) AS payments
+      FROM keyed k JOIN l ON k.order_id = l.order_id GROUP BY 1, 2, 3),
+s AS (SELECT *, payments::DOUBLE / sum(payments) OVER (PARTITION BY customer_state, month) AS share
+      FROM c)
+SELECT s.customer_state, s.month, s.payment_type, s.payments::BIGINT AS payments, s.share,
+       s.share - p.share AS share_change
+FROM s LEFT JOIN s p
+  ON p.customer_state IS NOT DISTINCT FROM s.customer_state
+ AND p.payment_type IS NOT DISTINCT FROM s.payment_type
+ AND p.month = CAST(s.month - INTERVAL 1 MONTH AS DATE)
+"""

@@ -488,3 +488,8 @@ def installment_revenue_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return paid.installment_revenue_by_month(
         read_table(spark, folder, "order_payments"), read_table(spark, folder, "order_headers")
     )
+
+
+def payment_type_shift_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment-type shares of each state's monthly payments and their month-over-month change."""
+    return paid.payment_type_shift_by_state(read_order_tables(spark, folder))

@@ -19,6 +19,7 @@ CASES = [
     ("seller_repeat_buyers", customers.SELLER_REPEAT_BUYERS_SQL),
     ("voucher_split_orders", paid.VOUCHER_SPLIT_ORDERS_SQL),
     ("installment_revenue_by_month", paid.INSTALLMENT_REVENUE_BY_MONTH_SQL),
+    ("payment_type_shift_by_state", paid.PAYMENT_TYPE_SHIFT_BY_STATE_SQL),
 ]
 
 
