@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import exact_dedup, host_rules, sharding
+from orderlens.llm import exact_dedup, host_rules, packing, sentencepieces, sharding
 from orderlens.llm.text import ascii_lower, corpus
 from orderlens.sources.parquet import read_table
 
 SHARDS = 40
+SEQUENCE_TOKENS = 2048
+
+
+def vocabulary(name: str, folder: str | None = None) -> bytes:
+    """A tokenizer's file, from ``folder`` or the one that ``TOKENIZER_DIR`` names."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes()
 
 
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,3 +37,21 @@ def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
 def host_quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Rule measures of every document and whether it passes them together with its host."""
     return host_rules.host_quality(read_table(spark, folder, "documents"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every document's pieces in training sequences of 2048 tokens."""
+    docs = read_table(spark, folder, "documents")
+    return packing.pack_documents(docs, vocabulary("byte_bpe_50k.json"), SEQUENCE_TOKENS)
+
+
+def sentencepiece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded in pieces and decoded again, as digests of both."""
+    model = vocabulary("piece_bpe_32k.model")
+    encoded = sentencepieces.encode_texts(read_table(spark, folder, "documents"), model)
+    return sentencepieces.decode_ids(encoded, model).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )

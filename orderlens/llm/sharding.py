@@ -9,14 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
+from orderlens.llm.ranks import number_rows
 from orderlens.llm.text import corpus
 from orderlens.session import materialize
 
-#: Rows of one shard that are numbered together in a task.
-ROWS_PER_BLOCK = 500_000
-
 
 def jump_shard(key: Column, shards: int) -> Column:
     """``struct(shard, grown)``: the shards of ``key`` among ``shards`` and ``shards + 1``.
@@ -66,30 +63,7 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
         ),
         "sharding",
     )
-    blocks = placed.count() // (shards * ROWS_PER_BLOCK) + 1
-    placed = placed.withColumn("_block", F.pmod(F.xxhash64("doc_id", F.lit("block")), F.lit(blocks)))
-    before = (
-        placed.groupBy("shard", "_block")
-        .agg(F.count("*").alias("_n"))
-        .select(
-            "shard",
-            "_block",
-            (F.sum("_n").over(Window.partitionBy("shard").orderBy("_block")) - F.col("_n")).alias("_before"),
-        )
-    )
-    within = F.row_number().over(Window.partitionBy("shard", "_block").orderBy("doc_id", "text_crc32"))
-    return (
-        placed.withColumn("_within", within)
-        .join(before, ["shard", "_block"])
-        .select(
-            "doc_id",
-            "size",
-            "text_crc32",
-            "shard",
-            (F.col("_before") + F.col("_within") - 1).alias("slot"),
-            "grown_shard",
-        )
-    )
+    return number_rows(placed, "shard", ["doc_id", "text_crc32"], "slot")
 
 
 def write_shards(docs: DataFrame, shards: int, path: str) -> None:
