@@ -11,18 +11,17 @@ fit. Pieces are then numbered within their length and look up their place in the
 
 from __future__ import annotations
 
-import os
+import base64
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
 
 from orderlens.llm.ranks import number_rows
-from orderlens.llm.segments import SegmentEncoder
 from orderlens.llm.text import corpus
 from orderlens.session import materialize
 
@@ -31,31 +30,36 @@ END_ID = 0
 #: Configurations that the linear program's solution is averaged over.
 ROUNDS = 400
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
-#: Byte-level tokenizers cut texts before a space that a character other than white space follows.
-SEGMENT = r" ?[^ ]*(?: (?!\S)[^ ]*)*"
+#: How the byte-level vocabulary cuts texts before merging, and its one special token.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPECIAL = "<|endoftext|>"
 
 Plan = list[tuple[int, dict[int, int]]]
 
 
-def token_pieces(docs: DataFrame, tokenizer: bytes, capacity: int) -> DataFrame:
+def byte_level_encoding(ranks: bytes) -> tiktoken.Encoding:
+    """The encoding whose merge ranks are listed in ``ranks``, the contents of a .tiktoken file."""
+    merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+    return tiktoken.Encoding(
+        "byte-level", pat_str=PATTERN, mergeable_ranks=merges, special_tokens={SPECIAL: len(merges)}
+    )
+
+
+def token_pieces(docs: DataFrame, ranks: bytes, capacity: int) -> DataFrame:
     """The pieces of at most ``capacity`` tokens that each document is cut into.
 
-    ``tokenizer`` holds the bytes of a byte-level BPE file of the tokenizers library. A
-    document is its ids and an end id. Only a longer document is cut, and then its first
-    piece takes what full pieces leave over.
+    ``ranks`` holds the bytes of a byte-level vocabulary's .tiktoken file. A document is its
+    ids and an end id. Only a longer document is cut, and then its first piece takes what
+    full pieces leave over.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        library = Tokenizer.from_buffer(shared.value)
-        encoder = SegmentEncoder(
-            SEGMENT, lambda new: [x.ids for x in library.encode_batch_fast(new, add_special_tokens=False)]
-        )
+        encoding = byte_level_encoding(shared.value)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                ids = np.append(encoder(text.as_py()), np.uint32(END_ID)).astype("<u4")
+                ids = np.append(encoding.encode_to_numpy(text.as_py(), allowed_special="all"), np.uint32(END_ID))
                 first = len(ids) % capacity or capacity
                 starts = [0, *range(first, len(ids), capacity)]
                 for piece, (start, end) in enumerate(zip(starts, [*starts[1:], len(ids)], strict=True)):
@@ -168,13 +172,13 @@ def _places(plan: Plan) -> dict[str, np.ndarray]:
     return dict(zip(("first", "many", "sequence", "offset"), table.T, strict=True))
 
 
-def pack_documents(docs: DataFrame, tokenizer: bytes, capacity: int) -> DataFrame:
+def pack_documents(docs: DataFrame, ranks: bytes, capacity: int) -> DataFrame:
     """The pieces of ``token_pieces`` with ``sequence_id`` and ``offset``, their place there.
 
     Null and empty texts are just an end id; repeated rows are packed each; rows without an
     id are packed like others. An empty table gives an empty result.
     """
-    pieces = materialize(token_pieces(docs, tokenizer, capacity), "packing_pieces")
+    pieces = materialize(token_pieces(docs, ranks, capacity), "packing_pieces")
     histogram = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     shared = docs.sparkSession.sparkContext.broadcast(_places(plan_sequences(histogram, capacity)))
 

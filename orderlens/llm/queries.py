@@ -8,12 +8,23 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import exact_dedup, host_rules, packing, sentencepieces, sharding
+from orderlens.llm import (
+    context_tree,
+    exact_dedup,
+    host_rules,
+    licenses,
+    near_dedup,
+    packing,
+    sentencepieces,
+    sharding,
+    target_sampling,
+)
 from orderlens.llm.text import ascii_lower, corpus
 from orderlens.sources.parquet import read_table
 
 SHARDS = 40
 SEQUENCE_TOKENS = 2048
+SAMPLED_SHARE = 0.5
 
 
 def vocabulary(name: str, folder: str | None = None) -> bytes:
@@ -42,7 +53,7 @@ def host_quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every document's pieces in training sequences of 2048 tokens."""
     docs = read_table(spark, folder, "documents")
-    return packing.pack_documents(docs, vocabulary("byte_bpe_50k.json"), SEQUENCE_TOKENS)
+    return packing.pack_documents(docs, vocabulary("byte_bpe_50k.tiktoken"), SEQUENCE_TOKENS)
 
 
 def sentencepiece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,3 +66,27 @@ def sentencepiece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every document and which one of it stays."""
+    return near_dedup.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that every document names or quotes."""
+    return licenses.scan_licenses(read_table(spark, folder, "documents"))
+
+
+def target_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Half of the documents, sampled for their likeness to those labelled good and not toxic."""
+    docs = read_table(spark, folder, "documents")
+    good = read_table(spark, folder, "labels").where("quality = 1 and toxic = 0").select("doc_id")
+    return target_sampling.sample_like_target(docs, docs.join(good, "doc_id", "left_semi"), SAMPLED_SHARE)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable every document is to models of nine tenths of the corpus."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    return context_tree.score_texts(docs, docs.where(~held_out)).withColumn("held_out", held_out)

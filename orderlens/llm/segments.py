@@ -13,8 +13,8 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 
-#: Segments that a task remembers; beyond that it starts afresh.
-MAX_REMEMBERED = 400_000
+#: Segments that are remembered. The frequent ones are among the first that occur.
+MAX_REMEMBERED = 600_000
 
 
 class SegmentEncoder:
@@ -32,11 +32,12 @@ class SegmentEncoder:
         """The ids of ``text`` as unsigned 32-bit integers."""
         segments = self._find(text)
         known = self._known
-        if new := set(segments).difference(known):
-            if len(known) > MAX_REMEMBERED:
-                known.clear()
-                new = set(segments)
-            new = list(new)
+        new = list(set(segments).difference(known))
+        if new:
             for segment, ids in zip(new, self._encode(new), strict=True):
                 known[segment] = array("I", ids).tobytes()
-        return np.frombuffer(b"".join(map(known.__getitem__, segments)), np.uint32)
+        encoded = b"".join(map(known.__getitem__, segments))
+        if len(known) > MAX_REMEMBERED:
+            for segment in new:
+                del known[segment]
+        return np.frombuffer(encoded, np.uint32)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import pairwise
 
 import pyarrow as pa
@@ -89,18 +90,20 @@ class MergeEncoder:
             propose(left, after[left])
         return [x for x in symbols if x]
 
+    def _spelt(self, symbol: str) -> list[int]:
+        """The id of ``symbol``, or of its bytes if it is a character outside the vocabulary."""
+        if symbol in self._pieces:
+            return [self._pieces[symbol]]
+        return [self._bytes[b] for b in symbol.encode()] if self._bytes else [self._unknown]
+
     def __call__(self, segments: list[str]) -> list[list[int]]:
         encoded = []
         for segment in segments:
-            ids: list[int] = []
-            for symbol in self._merge(segment.replace(" ", SPACE)):
-                if (piece := self._pieces.get(symbol)) is not None:
-                    ids.append(piece)
-                elif self._bytes:
-                    ids.extend(self._bytes[b] for b in symbol.encode())
-                else:
-                    ids.append(self._unknown)
-            encoded.append(ids)
+            symbols = self._merge(segment.replace(" ", SPACE))
+            try:
+                encoded.append([self._pieces[x] for x in symbols])
+            except KeyError:
+                encoded.append([i for x in symbols for i in self._spelt(x)])
         # The library puts a space before each text, as every segment has one already.
         expected = self._library.encode([x[1:] for x in segments], num_threads=1)
         if encoded != expected:
@@ -110,6 +113,13 @@ class MergeEncoder:
         return encoded
 
 
+@lru_cache(maxsize=1)
+def segment_encoder(model: bytes) -> SegmentEncoder:
+    """The encoder of ``model``; a Python process keeps it, and what it remembers, for later tasks."""
+    library = sentencepiece.SentencePieceProcessor(model_proto=model)
+    return SegmentEncoder(r" *[^ ]+| +", MergeEncoder(library))
+
+
 def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
     """Per row of ``docs``: ``doc_id`` and ``ids``, the whole text in the pieces of ``model``.
 
@@ -119,8 +129,7 @@ def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        library = sentencepiece.SentencePieceProcessor(model_proto=shared.value)
-        encoder = SegmentEncoder(r" *[^ ]+| +", MergeEncoder(library))
+        encoder = segment_encoder(shared.value)
         for batch in batches:
             texts = (x.as_py().replace(SPACE, " ") for x in batch["text"])
             ids = [encoder(" " + text) if text else () for text in texts]
