@@ -15,6 +15,7 @@ from orderlens.llm import (
     licenses,
     near_dedup,
     packing,
+    repeats,
     sentencepieces,
     sharding,
     target_sampling,
@@ -90,3 +91,10 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
     return context_tree.score_texts(docs, docs.where(~held_out)).withColumn("held_out", held_out)
+
+
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats earlier text, and the digest of what stays."""
+    return repeats.remove_repeats(read_table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
