@@ -36,7 +36,7 @@ def days_between(end: Column, start: Column) -> Column:
 
 def trim_spaces_tabs(text: Column) -> Column:
     """Remove leading and trailing spaces and tabs."""
-    return F.regexp_replace(text, r"^[ \t]+|[ \t]+$", "")
+    return F.regexp_replace(text, r"^[ \t]+|[ \t]+\z", "")
 
 
 def _accent_translation() -> tuple[str, str]:
@@ -73,5 +73,5 @@ def strip_accents(text: Column) -> Column:
 
 def city_key(city: Column) -> Column:
     """Normalised city name: trimmed, inner white space collapsed, lower case, no accents."""
-    collapsed = F.trim(F.regexp_replace(city, r"\s+", " "))
+    collapsed = F.trim(F.regexp_replace(city, r"(?U)\s+", " "))
     return strip_accents(F.lower(collapsed))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions import round_money
+from orderlens.functions import month_start, round_money
 from orderlens.operators.ranking import top_k_per_group
 
 
@@ -52,6 +52,33 @@ def freight_share_by_category(items: DataFrame, products: DataFrame) -> DataFram
     )
 
 
+def freight_share_trend(items: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per purchase month and customer state: priced lines, and freight total over price total.
+
+    A line counts once for each distinct month and state that its order leads to; missing
+    freight counts as zero.
+    """
+    reached = (
+        orders.select("order_id", "customer_id", month_start(F.col("order_purchase_timestamp")).alias("month"))
+        .join(customers.select("customer_id", "customer_state"), "customer_id")
+        .select("order_id", "month", "customer_state")
+        .distinct()
+    )
+    sums = (
+        items.distinct()
+        .where(F.col("price").isNotNull())
+        .join(reached, "order_id")
+        .groupBy("month", "customer_state")
+        .agg(
+            F.count(F.lit(1)).alias("item_lines"),
+            F.sum(F.coalesce("freight_value", F.lit(0))).cast("double").alias("_freight"),
+            F.sum("price").cast("double").alias("_price"),
+        )
+    )
+    share = F.when(F.col("_price") != 0, F.col("_freight") / F.col("_price"))
+    return sums.select("month", "customer_state", "item_lines", share.alias("freight_share"))
+
+
 def seller_item_revenue(items: DataFrame) -> DataFrame:
     """Per seller: lines, rounded price and freight totals, largest sales first."""
     return (
@@ -133,6 +160,17 @@ WHERE i.price IS NOT NULL AND i.freight_value IS NOT NULL
 GROUP BY p.product_category_name
 """
 
+FREIGHT_SHARE_TREND_SQL = """
+SELECT r.month, r.customer_state, count(*)::BIGINT AS item_lines,
+       CASE WHEN sum(i.price) <> 0
+            THEN sum(coalesce(i.freight_value, 0))::DOUBLE / sum(i.price)::DOUBLE END AS freight_share
+FROM (SELECT DISTINCT * FROM order_items) i
+JOIN (SELECT DISTINCT o.order_id, date_trunc('month', o.order_purchase_timestamp)::DATE AS month, c.customer_state
+      FROM order_headers o JOIN customers c ON o.customer_id = c.customer_id) r ON i.order_id = r.order_id
+WHERE i.price IS NOT NULL
+GROUP BY r.month, r.customer_state
+"""
+
 SELLER_ITEM_REVENUE_SQL = """
 SELECT seller_id, count(*)::BIGINT AS item_lines,
        round(coalesce(sum(price), 0), 2)::DECIMAL(28,2) AS item_sales,

@@ -33,16 +33,6 @@ BASE_COLUMNS = [
 ]
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
-
-    Larger inputs are returned unchanged and joined by shuffle.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def customer_orders(t: OrderTables) -> DataFrame:
     """Customers inner-joined to order headers on ``customer_id`` (stage one of the base)."""
     customers = t.customers.select(

@@ -23,9 +23,10 @@ PAYMENT_FIELDS = (
     "payment_value",
 )
 
-DIGITS = r"^[0-9]+$"
+# Patterns end in \z, as $ would also match before a final line break.
+DIGITS = r"^[0-9]+\z"
 # One to fifteen digits, optionally a point and one to five digits.
-AMOUNT = r"^[0-9]{1,15}(\.[0-9]{1,5})?$"
+AMOUNT = r"^[0-9]{1,15}(\.[0-9]{1,5})?\z"
 
 
 def is_stray_header() -> Column:

@@ -22,7 +22,7 @@ from orderlens.operators.aggregates import (
     top_rows,
 )
 from orderlens.operators.cleaning import fill_null_amounts
-from orderlens.operators.joins import bounded_broadcast, sales_facts
+from orderlens.operators.joins import sales_facts
 from orderlens.operators.ranking import top_k_per_group
 from orderlens.sources.parquet import OrderTables
 
@@ -146,9 +146,7 @@ def translated_category_revenue(t: OrderTables, translation: DataFrame) -> DataF
         .groupBy("product_category_name")
         .agg(F.sum("base_revenue").alias("revenue"))
     )
-    labels = bounded_broadcast(
-        translation.select("product_category_name", "product_category_name_english"), 100_000
-    )
+    labels = translation.select("product_category_name", "product_category_name_english")
     return (
         sums.join(labels, "product_category_name", "left")
         .withColumn(

@@ -211,6 +211,15 @@ def category_sales_from_prices(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def freight_share_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Freight total over price total per purchase month and customer state."""
+    return items.freight_share_trend(
+        read_table(spark, folder, "order_items"),
+        read_table(spark, folder, "order_headers"),
+        read_table(spark, folder, "customers"),
+    )
+
+
 def freight_share_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Per category: lines with price and freight, and freight total over price total."""
     return items.freight_share_by_category(

@@ -120,10 +120,12 @@ def daily_revenue_watermarked(
     passes its end, and later payments for it are dropped. Repeated payment
     keys inside the watermark count once.
     """
+    # Purchase times have no zone. Windows are cut in UTC, so the times are taken as UTC
+    # here and turned back into dates below, whatever the session's zone.
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    bought = F.min("order_purchase_timestamp").cast("timestamp")
     purchase = materialize(
-        orders.groupBy("order_id").agg(
-            F.min("order_purchase_timestamp").cast("timestamp").alias("purchased_at")
-        ),
+        orders.groupBy("order_id").agg(F.from_utc_timestamp(bought, zone).alias("purchased_at")),
         "stream_purchase_times",
     )
     timed = (
@@ -137,7 +139,7 @@ def daily_revenue_watermarked(
     days = (
         timed.groupBy(F.window("purchased_at", "1 day").alias("day"))
         .agg(round_money(F.sum("payment_value")).alias("revenue"))
-        .select(F.to_date(F.col("day.start")).alias("purchase_day"), "revenue")
+        .select(F.to_date(F.to_utc_timestamp("day.start", zone)).alias("purchase_day"), "revenue")
     )
     return run_append(spark, days, out, ckpt)
 
@@ -148,7 +150,7 @@ def landing_ingest(spark: SparkSession, landing: DataFrame, out: str, ckpt: str)
     Each micro-batch writes its own partition of both tables, so a replay after
     a restart overwrites what it wrote before. Returns the typed payments.
     """
-    judged = validate_landing(landing.dropDuplicates(["source_file", "line_no"]))
+    judged = validate_landing(landing)
     payments_path, quarantine_path = f"{out}/payments", f"{out}/quarantine"
     payment_cols = [
         "source_file",
@@ -161,7 +163,7 @@ def landing_ingest(spark: SparkSession, landing: DataFrame, out: str, ckpt: str)
     ]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        batch = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
         for path, rows in (
             (payments_path, batch.where("is_valid").select(*payment_cols, "batch_id")),
             (quarantine_path, batch.where(~F.col("is_valid"))),
@@ -172,6 +174,7 @@ def landing_ingest(spark: SparkSession, landing: DataFrame, out: str, ckpt: str)
                 .partitionBy("batch_id")
                 .parquet(path)
             )
+        batch.unpersist()
 
     run_available(judged.writeStream.foreachBatch(write), ckpt)
     schema = judged.select(*payment_cols).schema

@@ -24,6 +24,7 @@ UNORDERED = [
     ("delivery_date_anomalies", quality.DELIVERY_DATE_ANOMALIES_SQL),
     ("payment_reconciliation", quality.PAYMENT_RECONCILIATION_SQL),
     ("category_sales_from_prices", items.CATEGORY_SALES_FROM_PRICES_SQL),
+    ("freight_share_trend", items.FREIGHT_SHARE_TREND_SQL),
     ("freight_share_by_category", items.FREIGHT_SHARE_BY_CATEGORY_SQL),
     ("top_products_per_category", items.TOP_5_PRODUCTS_PER_CATEGORY_SQL),
     ("basket_size_distribution", items.BASKET_SIZE_DISTRIBUTION_SQL),
