@@ -4,8 +4,7 @@ A byte goes when a string of ``LENGTH`` bytes that covers it also starts earlier
 string is named by the smallest hash among its short substrings, so equal strings have equal
 names and neighbouring strings mostly share theirs. Runs of strings with one name are cut
 out as segments, and only segments whose name occurs again are looked at further: of equal
-segments the earliest stays, and the different ones that share a name are compared in
-shards. Each shard sorts its suffixes by Larsson-Sadakane refinement and finds common
+segments the earliest stays, and the different ones are compared in shards by name. Each shard sorts its suffixes by Larsson-Sadakane refinement and finds common
 prefixes by Kasai's rule.
 """
 
@@ -42,17 +41,20 @@ def _segments(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     for width in (1, 2, 4):
         grams = mix(grams[:-width] + grams[width:] * np.uint64(3))
     wide = mix(grams[:-8] + grams[8:] * np.uint64(3))
-    least = mix(wide[: len(data) - GRAM + 1] + grams[16:] * np.uint64(5))
+    hashes = mix(wide[: len(data) - GRAM + 1] + grams[16:] * np.uint64(5)).view(np.int64)
+    least = hashes
     span = LENGTH - GRAM + 1
     width = 1
     while 2 * width <= span:
         least = np.minimum(least[:-width], least[width:])
         width *= 2
-    least = np.minimum(least[:count], least[span - width : span - width + count]).view(np.int64)
+    least = np.minimum(least[:count], least[span - width : span - width + count])
     first = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
-    # One substring can name `span` neighbours; a longer run holds repeats and is cut to show them.
-    into = np.arange(count) - np.repeat(first, np.diff(first, append=count))
-    first = np.flatnonzero(into % span == 0)
+    # A substring that occurs again can name equal strings of one run; cutting the run shows them.
+    ordered = np.sort(hashes)
+    if len(again := ordered[1:][ordered[1:] == ordered[:-1]]):
+        longer = np.diff(first, append=count) > 1
+        first = np.sort(np.concatenate([first, first[longer & np.isin(least[first], again)] + 1]))
     return least[first], first, np.diff(first, append=count)
 
 
@@ -177,11 +179,7 @@ def repeated_ranges(texts: DataFrame) -> DataFrame:
     placed = segments.join(earliest, ["name", "content"])
     is_first = (F.col("doc_id") == F.col("_first.doc_id")) & (F.col("start") == F.col("_first.start"))
     copies = placed.where(~is_first).select("doc_id", "start", end.cast("long").alias("end"))
-    several = earliest.groupBy("name").count().where("count > 1").select("name")
-    different = materialize(
-        placed.where(is_first).join(several, "name", "left_semi").select("doc_id", "name", "start", "bytes"),
-        "repeat_different",
-    )
+    different = materialize(placed.where(is_first).select("doc_id", "name", "start", "bytes"), "repeat_different")
     size = different.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
     shard = F.pmod(F.xxhash64("name"), F.lit(size // SHARD_BYTES + 1)).alias("shard")
     compared = (
