@@ -95,16 +95,17 @@ def _knapsack(values: np.ndarray, capacity: int) -> dict[int, int]:
 def _configurations(wanted: np.ndarray, capacity: int, rounds: int) -> list[tuple[float, dict[int, int]]]:
     """A fractional cover of the histogram: how often to use each configuration."""
     present = wanted > 0
-    covered = np.zeros(len(wanted))
+    covered, sizes = np.zeros(len(wanted)), np.arange(len(wanted))
     used: Counter[tuple[tuple[int, int], ...]] = Counter()
-    lower_bound = (np.arange(len(wanted)) * wanted).sum() / capacity
+    lower_bound = (sizes * wanted).sum() / capacity
     share = lower_bound / rounds
     rate = np.log(present.sum() + 1.0) * 2
     for _ in range(rounds):
-        # A length weighs more the further its cover lags behind, and in proportion to its size.
+        # A length weighs more the further its cover lags behind, and the longer it is: more than
+        # in proportion, as what is left over should be short.
         lag = np.where(present, covered / np.maximum(wanted, 1), 0)
         weight = np.exp(-rate * (lag - lag[present].min()))
-        values = np.where(present & (lag < 1), np.arange(len(wanted)) * (0.5 + weight), -1.0)
+        values = np.where(present & (lag < 1), sizes**1.2 * (1 + 0.1 * weight), -1.0)
         if not (configuration := _knapsack(values, capacity)):
             break
         used[tuple(sorted(configuration.items()))] += 1
