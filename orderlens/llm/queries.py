@@ -26,6 +26,8 @@ from orderlens.sources.parquet import read_table
 SHARDS = 40
 SEQUENCE_TOKENS = 2048
 SAMPLED_SHARE = 0.5
+#: Labelled documents that the target model is fitted to, at most.
+TARGET_DOCUMENTS = 50_000
 
 
 def vocabulary(name: str, folder: str | None = None) -> bytes:
@@ -83,7 +85,9 @@ def target_like_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Half of the documents, sampled for their likeness to those labelled good and not toxic."""
     docs = read_table(spark, folder, "documents")
     good = read_table(spark, folder, "labels").where("quality = 1 and toxic = 0").select("doc_id")
-    return target_sampling.sample_like_target(docs, docs.join(good, "doc_id", "left_semi"), SAMPLED_SHARE)
+    # The target model is fitted to a random sample of bounded size, so its ids can be sent to every task.
+    sample = F.broadcast(good.distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TARGET_DOCUMENTS))
+    return target_sampling.sample_like_target(docs, docs.join(sample, "doc_id", "left_semi"), SAMPLED_SHARE)
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
