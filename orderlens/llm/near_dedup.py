@@ -10,8 +10,8 @@ Documents that meet in a table are compared on their full shingle sets. Instead
 pairs of a table entry, its members are compared with one of them, the pivot; what that
 links needs no further comparison. Documents that still share entries with unlinked ones,
 often for a common passage, meet again by their rarest shingles: similar sets must share
-one of those (prefix filter), while common passages don't count among them. There, pivots
-follow each other until every pair is either linked or has been compared.
+one of those (prefix filter), while common passages don't count among them. The documents
+that still meet there are compared in blocks of bounded size, each pair of blocks in a task.
 """
 
 from __future__ import annotations
@@ -35,8 +35,11 @@ HALF_KEYS = 10
 HALF_KEY_MINHASHES = 2
 #: Two documents are near duplicates from this percentage of common shingles on.
 MIN_PERCENT = 75
-#: Members of a table entry that the others are compared with in each round after the first.
-PIVOTS = 16
+#: Shingles in a block of documents compared in one task; each document counts as some more.
+BLOCK_WEIGHT = 1_000_000
+DOCUMENT_WEIGHT = 1_000
+#: Distinct shingles whose occurrences are held as one matrix.
+COLUMNS = 2048
 
 _SEEDS = np.random.default_rng(7).integers(1, 1 << 63, (2, 2 * HALF_KEYS * HALF_KEY_MINHASHES), np.uint64)
 
@@ -95,19 +98,22 @@ def _table_entries(classes: DataFrame) -> DataFrame:
     return materialize(keys.join(repeated, "key", "left_semi"), "near_entries")
 
 
-def _rare_entries(open_docs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Entries by rare shingles: sets that are similar enough share at least one of their keys."""
+def _open_sets(open_docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``doc_id`` and ``shingles`` of the documents whose entries aren't settled yet."""
 
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, shingles in zip(batch["doc_id"].to_pylist(), shingle_sets(batch["text"]), strict=True):
-                columns = [np.full(len(shingles), doc_id), np.full(len(shingles), len(shingles)), shingles.view(np.int64)]
-                yield pa.record_batch(columns, ["doc_id", "n_shingles", "key"])
+            for doc_id, shingles in zip(batch["doc_id"], shingle_sets(batch["text"]), strict=True):
+                sets = pa.array([shingles.view(np.int64)], pa.list_(pa.int64()))
+                yield pa.record_batch([pa.array([doc_id.as_py()], pa.int64()), sets], ["doc_id", "shingles"])
 
-    shingles = materialize(
-        texts.join(open_docs, "doc_id", "left_semi").mapInArrow(explode, "doc_id long, n_shingles long, key long"),
-        "near_shingles",
-    )
+    open_texts = texts.join(open_docs, "doc_id", "left_semi")
+    return materialize(open_texts.mapInArrow(read, "doc_id long, shingles array<long>"), "near_sets")
+
+
+def _rare_entries(sets: DataFrame) -> DataFrame:
+    """``key`` and ``doc_id`` by rare shingles: sets that are similar enough share one of their keys."""
+    shingles = sets.select("doc_id", F.size("shingles").alias("n_shingles"), F.explode("shingles").alias("key"))
     counts = shingles.groupBy("key").agg(F.count("*").alias("_n"))
     rarest = Window.partitionBy("doc_id").orderBy("_n", "key")
     needed = F.ceil(F.col("n_shingles") * MIN_PERCENT / 100)
@@ -154,37 +160,100 @@ def _open_entries(entries: DataFrame, components: DataFrame) -> DataFrame:
     return materialize(labelled.join(unlinked.select("key"), "key", "left_semi"), "near_open")
 
 
-def _links(entries: DataFrame, texts: DataFrame) -> DataFrame:
-    """Confirmed pairs that connect all near duplicates among the documents of ``entries``."""
-    spark = entries.sparkSession
-    links = spark.createDataFrame([], "a long, b long")
-    labelled = entries.withColumn("label", F.col("doc_id"))
-    pivots = 1
-    while not labelled.isEmpty():
-        order = Window.partitionBy("key").orderBy("doc_id")
-        chosen = (
-            labelled.withColumn("_rank", F.row_number().over(order))
-            .where(F.col("_rank") <= pivots)
-            .select("key", F.col("doc_id").alias("a"), F.col("label").alias("_a"), F.col("n_shingles").alias("_n"))
-        )
-        # Sets whose sizes differ too much can't be similar.
-        alike = 100 * F.least("_n", "n_shingles") >= MIN_PERCENT * F.greatest("_n", "n_shingles")
-        pairs = (
-            labelled.join(chosen, "key")
-            .where((F.col("doc_id") > F.col("a")) & (F.col("label") != F.col("_a")) & alike)
-            .select("a", F.col("doc_id").alias("b"))
-            .distinct()
-        )
-        links = materialize(links.union(_confirmed(pairs, texts)), "near_links")
-        components = group_components(_members(links), "a", "doc_id")
-        left = labelled.drop("label").join(
-            chosen.select("key", F.col("a").alias("doc_id")), ["key", "doc_id"], "left_anti"
+def _pivot_links(entries: DataFrame, texts: DataFrame) -> DataFrame:
+    """Confirmed pairs of a table entry's first document and its others."""
+    pivots = entries.groupBy("key").agg(F.min(F.struct("doc_id", "n_shingles")).alias("_first"))
+    # Sets whose sizes differ too much can't be similar.
+    alike = 100 * F.least("_first.n_shingles", "n_shingles") >= MIN_PERCENT * F.greatest(
+        "_first.n_shingles", "n_shingles"
+    )
+    pairs = (
+        entries.join(pivots, "key")
+        .where((F.col("doc_id") > F.col("_first.doc_id")) & alike)
+        .select(F.col("_first.doc_id").alias("a"), F.col("doc_id").alias("b"))
+        .distinct()
+    )
+    return materialize(_confirmed(pairs, texts), "near_links")
+
+
+def similar_groups(sets: list[np.ndarray]) -> np.ndarray:
+    """For each set the place of the first one that similar pairs connect it to.
+
+    Common elements of all pairs are counted as products of 0/1 matrices, some columns at a time.
+    """
+    sizes = np.array([len(x) for x in sets])
+    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sets)), sizes)
+    column = np.where(count > 1, np.cumsum(count > 1) - 1, -1)[column]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    for first in range(0, int(column[-1]) + 1, COLUMNS):
+        start, end = np.searchsorted(column, (first, first + COLUMNS))
+        has = np.zeros((len(sets), int(column[end - 1]) - first + 1), np.float32)
+        has[row[start:end], column[start:end] - first] = 1
+        common += has @ has.T
+    similar = 100 * common >= MIN_PERCENT * (sizes[:, None] + sizes - common)
+    np.fill_diagonal(similar, True)
+    group = np.arange(len(sets))
+    while True:
+        least = np.where(similar, group, len(sets)).min(axis=1)
+        least = least[least]
+        if (least == group).all():
+            return group
+        group = least
+
+
+def _block_links(entries: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs that connect all near duplicates that share a key of ``entries``.
+
+    The documents of a key are dealt into blocks of bounded size, and every task compares two
+    blocks in memory. Only what connects a group is returned, never all of its pairs.
+    """
+    spread = F.xxhash64("doc_id")
+    groups = (
+        entries.groupBy("key")
+        .agg(
+            F.min("label").alias("_least"),
+            F.max("label").alias("_most"),
+            F.sum(F.col("n_shingles") + DOCUMENT_WEIGHT).alias("_weight"),
+            F.count("*").alias("_n"),
+            F.bit_xor(spread).alias("_x"),
+            F.bit_xor(F.xxhash64("doc_id", F.lit(1))).alias("_y"),
         )
-        labelled = _open_entries(left, components)
-        if pivots == 1 and not labelled.isEmpty():
-            labelled = _open_entries(_rare_entries(labelled.select("doc_id").distinct(), texts), components)
-        pivots = PIVOTS
-    return links
+        .where("_least != _most")
+        # Keys of the very same documents need one comparison only.
+        .groupBy("_n", "_x", "_y")
+        .agg(F.min(F.struct("key", "_weight")).alias("_one"))
+        .select("_one.key", F.ceil(F.col("_one._weight") / BLOCK_WEIGHT).alias("_blocks"))
+    )
+    own = F.pmod(spread, F.col("_blocks"))
+    dealt = (
+        entries.join(groups, "key")
+        .select("key", "doc_id", own.alias("_own"), F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("_other"))
+        .select("key", "doc_id", F.least("_own", "_other").alias("_i"), F.greatest("_own", "_other").alias("_j"))
+    )
+
+    def compare(block: pa.Table) -> pa.Table:
+        ids = block["doc_id"].to_numpy()
+        order = np.argsort(ids)
+        lists = block["shingles"].combine_chunks()
+        ends, values = lists.offsets.to_numpy(), lists.values.to_numpy()
+        first = similar_groups([values[ends[i] : ends[i + 1]] for i in order])
+        linked = first != np.arange(len(ids))
+        return pa.table({"a": ids[order][first[linked]], "b": ids[order][linked]})
+
+    compared = dealt.join(sets, "doc_id").groupBy("key", "_i", "_j").applyInArrow(compare, "a long, b long")
+    return materialize(compared.distinct(), "near_links")
+
+
+def _links(entries: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs that connect all near duplicates among the documents of ``entries``."""
+    links = _pivot_links(entries, texts)
+    components = materialize(group_components(_members(links), "a", "doc_id"), "near_components")
+    unsettled = _open_entries(entries, components).select("doc_id").distinct()
+    sets = _open_sets(unsettled, texts)
+    return links.union(_block_links(_open_entries(_rare_entries(sets), components), sets))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

@@ -86,6 +86,28 @@ def test_exact_duplicates_keep_the_largest_id(docs):
         assert (found[i]["keep_id"], found[i]["group_size"], found[i]["kept"]) == (max(same), len(same), i == max(same))
 
 
+def test_varied_copies_of_one_text_are_linked_as_their_pairs_say(spark, monkeypatch):
+    # Made up: copies with so many changes that some are similar to a few others only.
+    monkeypatch.setattr(near_dedup, "BLOCK_WEIGHT", 20_000)
+    draw, base = random.Random(11), words(12, 150).split()
+    texts = []
+    for i in range(70):
+        copy = list(base)
+        for at in draw.sample(range(150), draw.randint(2, 9)):
+            copy[at] = f"w{i}x{at}"
+        texts.append(" ".join(copy))
+    sets = [{tuple(t.split()[i : i + 5]) for i in range(146)} for t in texts]
+    component = list(range(70))
+    for _ in component:
+        for a in range(70):
+            for b in range(70):
+                if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                    component[a] = min(component[a], component[b])
+    found = near_dedup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert len(set(component)) > 2
+    assert {r.doc_id: r.component_id for r in found.collect()} == dict(enumerate(component))
+
+
 def test_near_duplicates_are_the_components_of_similar_sets(docs):
     found = by_id(near_dedup.near_duplicates(docs))
     sets = []
