@@ -11,7 +11,8 @@ pairs of a table entry, its members are compared with one of them, the pivot; wh
 links needs no further comparison. Documents that still share entries with unlinked ones,
 often for a common passage, meet again by their rarest shingles: similar sets must share
 one of those (prefix filter), while common passages don't count among them. The documents
-that still meet there are compared in blocks of bounded size, each pair of blocks in a task.
+that still meet there are compared pair by pair where few share a shingle, and otherwise in
+blocks of bounded size, each pair of blocks in a task.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -35,6 +36,8 @@ HALF_KEYS = 10
 HALF_KEY_MINHASHES = 2
 #: Two documents are near duplicates from this percentage of common shingles on.
 MIN_PERCENT = 75
+#: Up to this many documents that share a rare shingle are compared pair by pair, more in blocks.
+PAIRED_DOCUMENTS = 256
 #: Shingles in a block of documents compared in one task; each document counts as some more.
 BLOCK_WEIGHT = 1_000_000
 DOCUMENT_WEIGHT = 1_000
@@ -160,16 +163,17 @@ def _open_entries(entries: DataFrame, components: DataFrame) -> DataFrame:
     return materialize(labelled.join(unlinked.select("key"), "key", "left_semi"), "near_open")
 
 
+def _similar_sizes(a: str, b: str) -> Column:
+    """Sets whose sizes differ too much can't be similar."""
+    return 100 * F.least(a, b) >= MIN_PERCENT * F.greatest(a, b)
+
+
 def _pivot_links(entries: DataFrame, texts: DataFrame) -> DataFrame:
     """Confirmed pairs of a table entry's first document and its others."""
     pivots = entries.groupBy("key").agg(F.min(F.struct("doc_id", "n_shingles")).alias("_first"))
-    # Sets whose sizes differ too much can't be similar.
-    alike = 100 * F.least("_first.n_shingles", "n_shingles") >= MIN_PERCENT * F.greatest(
-        "_first.n_shingles", "n_shingles"
-    )
     pairs = (
         entries.join(pivots, "key")
-        .where((F.col("doc_id") > F.col("_first.doc_id")) & alike)
+        .where((F.col("doc_id") > F.col("_first.doc_id")) & _similar_sizes("_first.n_shingles", "n_shingles"))
         .select(F.col("_first.doc_id").alias("a"), F.col("doc_id").alias("b"))
         .distinct()
     )
@@ -204,8 +208,22 @@ def similar_groups(sets: list[np.ndarray]) -> np.ndarray:
         group = least
 
 
+def _small_group_links(entries: DataFrame, texts: DataFrame) -> DataFrame:
+    """Confirmed pairs among unlinked documents of keys that few documents share."""
+    few = entries.groupBy("key").count().where(F.col("count") <= PAIRED_DOCUMENTS).select("key")
+    left = entries.join(few, "key", "left_semi")
+    right = entries.select("key", F.col("doc_id").alias("b"), F.col("label").alias("_b"), F.col("n_shingles").alias("_n"))
+    pairs = (
+        left.join(right, "key")
+        .where((F.col("doc_id") < F.col("b")) & (F.col("label") != F.col("_b")) & _similar_sizes("n_shingles", "_n"))
+        .select(F.col("doc_id").alias("a"), "b")
+        .distinct()
+    )
+    return materialize(_confirmed(materialize(pairs, "near_pairs"), texts), "near_links")
+
+
 def _block_links(entries: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs that connect all near duplicates that share a key of ``entries``.
+    """Pairs that connect all near duplicates among the documents of keys that many share.
 
     The documents of a key are dealt into blocks of bounded size, and every task compares two
     blocks in memory. Only what connects a group is returned, never all of its pairs.
@@ -221,7 +239,7 @@ def _block_links(entries: DataFrame, sets: DataFrame) -> DataFrame:
             F.bit_xor(spread).alias("_x"),
             F.bit_xor(F.xxhash64("doc_id", F.lit(1))).alias("_y"),
         )
-        .where("_least != _most")
+        .where((F.col("_least") != F.col("_most")) & (F.col("_n") > PAIRED_DOCUMENTS))
         # Keys of the very same documents need one comparison only.
         .groupBy("_n", "_x", "_y")
         .agg(F.min(F.struct("key", "_weight")).alias("_one"))
@@ -253,7 +271,8 @@ def _links(entries: DataFrame, texts: DataFrame) -> DataFrame:
     components = materialize(group_components(_members(links), "a", "doc_id"), "near_components")
     unsettled = _open_entries(entries, components).select("doc_id").distinct()
     sets = _open_sets(unsettled, texts)
-    return links.union(_block_links(_open_entries(_rare_entries(sets), components), sets))
+    rare = _open_entries(materialize(_rare_entries(sets), "near_rare"), components)
+    return links.union(_small_group_links(rare, texts)).union(_block_links(rare, sets))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

@@ -89,6 +89,7 @@ def test_exact_duplicates_keep_the_largest_id(docs):
 def test_varied_copies_of_one_text_are_linked_as_their_pairs_say(spark, monkeypatch):
     # Made up: copies with so many changes that some are similar to a few others only.
     monkeypatch.setattr(near_dedup, "BLOCK_WEIGHT", 20_000)
+    monkeypatch.setattr(near_dedup, "PAIRED_DOCUMENTS", 40)
     draw, base = random.Random(11), words(12, 150).split()
     texts = []
     for i in range(70):
