@@ -1,12 +1,13 @@
 """Finding licence notices in documents.
 
 Short phrases are looked up word by word. Longer notices are found by an exact set-similarity
-join: a block of text (a line) matches a template when it contains at least a given share of
-the template's distinct words. Words are ordered by how rarely they occur in the corpus. A
-block that holds enough of a template must hold one of its rarest words (prefix filter), be
-long enough (length filter), and from the place of that word on there must be enough words
-left (positional filter). Only what passes all three is compared in full, so the filters
-lose no match.
+join: a block of text matches a template when it contains at least a given share of the
+template's distinct words. Blocks are all runs of as many words as the template has, across
+line ends, so wrapped notices are found and words scattered over a long text are none. Template
+words are ordered by how rarely they occur in the corpus. A block that holds enough of a
+template must hold one of its rarest words (prefix filter), and around that word there must be
+enough words of the template that are no rarer (length and positional filter). Only blocks
+around words that pass are compared in full, so the filters lose no match.
 """
 
 from __future__ import annotations
@@ -84,33 +85,32 @@ class TemplateIndex:
     """Templates by their rarest words."""
 
     def __init__(self, templates: list[tuple[str, str]], counts: dict[str, int], containment: float):
-        self._order = {
-            word.encode(): place for place, (_, word) in enumerate(sorted((n, word) for word, n in counts.items()))
-        }
-        self._by_word: dict[bytes, list[tuple[int, int, int]]] = defaultdict(list)
+        order = {word.encode(): place for place, (_, word) in enumerate(sorted((n, word) for word, n in counts.items()))}
+        self._by_word: dict[bytes, list[tuple[int, frozenset[bytes]]]] = defaultdict(list)
         self._templates = []
         for number, (text, label) in enumerate(templates):
-            words = sorted({w.encode() for w in text.split()}, key=self._order.__getitem__)
+            words = sorted({w.encode() for w in text.split()}, key=order.__getitem__)
             needed = math.ceil(containment * len(words))
-            self._templates.append((frozenset(words), label))
+            self._templates.append((frozenset(words), len(text.split()), needed, label))
             for place, word in enumerate(words[: len(words) - needed + 1]):
-                self._by_word[word].append((number, place, needed))
-        self.rare_words = frozenset(self._by_word)
+                self._by_word[word].append((number, frozenset(words[place:])))
 
     def match(self, words: list[bytes]) -> Iterator[tuple[str, float]]:
-        """``(label, containment)`` of each template that the block of ``words`` matches."""
-        known = sorted(self._order.keys() & set(words), key=self._order.__getitem__)
-        checked = set()
-        for at, word in enumerate(known):
-            for number, place, needed in self._by_word.get(word, ()):
-                template, label = self._templates[number]
-                left = min(len(known) - at, len(template) - place)
-                # Only the first common word counts here: nothing of the template came before it.
-                if number in checked or len(known) < needed or left < needed:
+        """``(label, containment)`` of the best block of ``words`` for each template that any block matches."""
+        best: dict[int, int] = {}
+        for at in [i for i, word in enumerate(words) if word in self._by_word]:
+            for number, no_rarer in self._by_word[words[at]]:
+                template, size, needed, _ = self._templates[number]
+                first = max(at - size + 1, 0)
+                # Blocks that also hold a rarer word of the template are found from that one.
+                if len(no_rarer.intersection(words[first : at + size])) < max(needed, best.get(number, 0) + 1):
                     continue
-                checked.add(number)
-                if (common := len(template.intersection(known))) >= needed:
-                    yield label, common / len(template)
+                common = max(len(template.intersection(words[i : i + size])) for i in range(first, at + 1))
+                if common >= needed:
+                    best[number] = max(common, best.get(number, 0))
+        for number, common in best.items():
+            template, _, _, label = self._templates[number]
+            yield label, common / len(template)
 
 
 def scan_licenses(docs: DataFrame, containment: float = MIN_CONTAINMENT) -> DataFrame:
@@ -126,28 +126,24 @@ def scan_licenses(docs: DataFrame, containment: float = MIN_CONTAINMENT) -> Data
     words_of = b"|".join(rb" +".join(phrase.encode().split()) for phrase in PHRASES)
     # A phrase may begin inside another one, so the pattern only looks ahead.
     find = re.compile(rb"(?<![^ ])(?=(" + words_of + rb")(?![^ ]))").finditer
-    rare = re.compile(rb"(?<![^ \n])(?:" + b"|".join(map(re.escape, sorted(index.rare_words))) + rb")(?![^ \n])").search
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                lines = text.as_py().encode().translate(_NORMAL)
-                flat = lines.replace(b"\n", b" ")
+                flat = text.as_py().encode().translate(_NORMAL).replace(b"\n", b" ")
+                words = flat.split()
                 places, base = [], set()
                 for found in find(flat):
                     places.append(len(flat[: found.start()].split()))
                     base.add(PHRASES[b" ".join(found[1].split()).decode()])
                 labels, score = set(base), float(bool(base))
-                if rare(lines):
-                    for line in lines.split(b"\n"):
-                        if rare(line):
-                            for label, share in index.match(line.split()):
-                                labels.add(label)
-                                score = max(score, share)
+                for label, share in index.match(words):
+                    labels.add(label)
+                    score = max(score, share)
                 ends = (places[0], places[-1]) if places else (None, None)
                 rows.append(
-                    (doc_id, len(flat.split()), len(places), *ends, ",".join(sorted(base)), ",".join(sorted(labels)), score)
+                    (doc_id, len(words), len(places), *ends, ",".join(sorted(base)), ",".join(sorted(labels)), score)
                 )
             columns = list(zip(*rows, strict=True)) or [()] * len(types)
             yield pa.record_batch([pa.array(x, t) for x, t in zip(columns, types.values(), strict=True)], list(types))

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import textwrap
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -234,6 +235,19 @@ def test_licences_are_found_by_phrase_and_by_template(docs, spark):
     assert (row["base_labels"], row["labels"]) == ("", "bsd")
 
 
+def test_licence_notices_are_found_across_lines_but_not_in_scattered_words(spark):
+    # Made up: notices wrapped as in source files, and one long line that only has their words far apart.
+    permission, redistribution = licenses.TEMPLATES[5][0], licenses.TEMPLATES[6][0]
+    wrapped = "\n".join(f" * {line}" for line in textwrap.wrap(permission, 40))
+    scattered = " ".join(f"{word} {words(i, 9)}" for i, word in enumerate(licenses.TEMPLATES[3][0].split()))
+    changed = f"{words(1, 50)} {redistribution.replace('binary', 'other')} {words(2, 50)}".replace(" forms ", "\n\nforms\n")
+    rows = [(i, text, "", "", "") for i, text in enumerate([wrapped, scattered, changed])]
+    found = by_id(licenses.scan_licenses(spark.createDataFrame(rows, SCHEMA)))
+    assert [found[i]["labels"] for i in range(3)] == ["mit", "", "bsd"]
+    distinct = len(set(redistribution.split()))
+    assert [found[i]["score"] for i in range(3)] == [1, 0, (distinct - 1) / distinct]
+
+
 def test_empty_tables_give_empty_results(empty):
     assert exact_dedup.exact_duplicates(empty).isEmpty()
     assert near_dedup.near_duplicates(empty).isEmpty()
