@@ -82,21 +82,15 @@ def importance(docs: DataFrame, target: DataFrame) -> DataFrame:
 def sample_like_target(docs: DataFrame, target: DataFrame, share: float, seed: int = 0) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``quality``, ``log_ratio``, ``gumbel_key`` and ``sampled``.
 
-    The ``share`` of documents with the largest keys is sampled. Ratios are averaged over a
-    text's features, as sums would let length alone decide, and scaled to unit spread
-    before the noise is added. ``quality`` is that average. The noise is a hash of
-    ``doc_id`` and ``seed``, so repeated rows and reruns get the same. Ties are all sampled.
+    The ``share`` of documents with the largest keys is sampled. A key is ``log_ratio`` plus
+    Gumbel noise, a hash of ``doc_id`` and ``seed``, so repeated rows and reruns get the same.
+    ``quality`` is the ratio's average over the text's features, which tells how alike texts
+    of different lengths are. Ties are all sampled.
     """
-    weighed = materialize(
-        importance(docs, target).withColumn(
-            "quality", F.col("log_ratio") / F.greatest("n_features", F.lit(1))
-        ),
-        "importance",
-    )
-    spread = weighed.agg(F.stddev_pop("quality")).first()[0] or 1.0
+    weighed = importance(docs, target).withColumn("quality", F.col("log_ratio") / F.greatest("n_features", F.lit(1)))
     uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 12) + F.lit(0.5)) / F.lit(float(1 << 52))
     keyed = materialize(
-        weighed.withColumn("gumbel_key", F.col("quality") / F.lit(spread) - F.log(-F.log(uniform))),
+        weighed.withColumn("gumbel_key", F.col("log_ratio") - F.log(-F.log(uniform))),
         "gumbel_keys",
     )
     return keyed.withColumn("sampled", F.col("gumbel_key") >= F.lit(largest(keyed, "gumbel_key", share)))

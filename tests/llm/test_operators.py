@@ -225,6 +225,21 @@ def test_target_like_texts_are_sampled_more_often(spark):
     assert sum(i % 2 == 0 for i in chosen) > 140
 
 
+def test_texts_unlike_the_target_are_almost_never_sampled(spark):
+    # Made up: ordinary texts, some with words of a kind that the target avoids, and texts of other words.
+    plain, avoided, other = (words(i, 300).split() for i in (30, 31, 32))
+    draw = random.Random(6)
+    kinds = [(plain, 60, 0), (plain, 60, 0), (plain, 45, 15), (other, 60, 0)]
+    texts = [
+        " ".join(draw.choices(kind, k=many) + draw.choices(avoided, k=few)) for kind, many, few in kinds * 150
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sampled = target_sampling.sample_like_target(docs, docs.where("doc_id % 4 < 2 and doc_id < 300"), 0.5)
+    chosen = [r["doc_id"] for r in sampled.where("sampled").collect()]
+    assert len(chosen) == 300
+    assert sum(i % 4 >= 2 for i in chosen) <= 6
+
+
 def test_licences_are_found_by_phrase_and_by_template(docs, spark):
     found = by_id(licenses.scan_licenses(docs))
     assert (found[13]["base_labels"], found[13]["n_base"], found[13]["first_word"]) == ("apache,mit", 2, 3)
