@@ -4,8 +4,10 @@ A byte goes when a string of ``LENGTH`` bytes that covers it also starts earlier
 string is named by the smallest hash among its short substrings, so equal strings have equal
 names and neighbouring strings mostly share theirs. Runs of strings with one name are cut
 out as segments, and only segments whose name occurs again are looked at further: of equal
-segments the earliest stays, and the different ones are compared in shards by name. Each shard sorts its suffixes by Larsson-Sadakane refinement and finds common
-prefixes by Kasai's rule.
+segments the earliest stays, and the different ones are compared in shards by name. Each shard
+sorts its suffixes by Larsson-Sadakane refinement and finds common prefixes by Kasai's rule.
+A name with more text than a shard holds, as a common phrase with ever different surroundings
+gives, is split further: there each string is dealt by a digest of all its bytes.
 """
 
 from __future__ import annotations
@@ -137,6 +139,25 @@ def _compare_shard(table: pa.Table) -> pa.Table:
     )
 
 
+def _repeated_strings(segments: DataFrame) -> DataFrame:
+    """The ranges to remove from ``segments``, found string by string in groups of any size."""
+    strings = materialize(
+        segments.select(
+            "doc_id", "start", "bytes", F.explode(F.expr(f"sequence(0, octet_length(bytes) - {LENGTH})")).alias("at")
+        ).select(
+            "doc_id",
+            (F.col("start") + F.col("at")).alias("start"),
+            F.unhex(F.md5(F.expr(f"substring(bytes, at + 1, {LENGTH})"))).alias("string"),
+        ),
+        "repeat_strings",
+    )
+    # Leaving out the first of each string by its place needs no join on strings, however common one is.
+    firsts = strings.groupBy("string").agg(F.min(F.struct("doc_id", "start")).alias("first")).select("first.*")
+    return strings.join(firsts, ["doc_id", "start"], "left_anti").select(
+        "doc_id", "start", (F.col("start") + LENGTH).alias("end")
+    )
+
+
 def repeated_ranges(texts: DataFrame) -> DataFrame:
     """``doc_id``, ``start`` and ``end`` of ranges to remove, which may overlap."""
 
@@ -180,14 +201,17 @@ def repeated_ranges(texts: DataFrame) -> DataFrame:
     is_first = (F.col("doc_id") == F.col("_first.doc_id")) & (F.col("start") == F.col("_first.start"))
     copies = placed.where(~is_first).select("doc_id", "start", end.cast("long").alias("end"))
     different = materialize(placed.where(is_first).select("doc_id", "name", "start", "bytes"), "repeat_different")
-    size = different.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
-    shard = F.pmod(F.xxhash64("name"), F.lit(size // SHARD_BYTES + 1)).alias("shard")
+    size = F.sum(F.octet_length("bytes"))
+    # At most one name for each SHARD_BYTES of text, so they can be sent to every task.
+    large = F.broadcast(different.groupBy("name").agg(size.alias("size")).where(F.col("size") > SHARD_BYTES).select("name"))
+    small = different.join(large, "name", "left_anti")
+    shards = (small.agg(size).first()[0] or 0) // SHARD_BYTES + 1
     compared = (
-        different.select("doc_id", "start", "bytes", shard)
+        small.select("doc_id", "start", "bytes", F.pmod(F.xxhash64("name"), F.lit(shards)).alias("shard"))
         .groupBy("shard")
         .applyInArrow(_compare_shard, "doc_id long, start long, end long")
     )
-    return copies.union(compared)
+    return copies.union(compared).union(_repeated_strings(different.join(large, "name", "left_semi")))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:

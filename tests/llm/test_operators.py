@@ -192,8 +192,28 @@ def test_context_tree_probabilities_add_up_and_learn(docs):
 
 
 def test_repeats_match_a_scan_of_all_strings(docs):
+    assert_repeats_match(docs, TEXTS)
+
+
+def test_a_phrase_with_ever_different_surroundings_is_split_over_shards(spark, monkeypatch):
+    # Made up: one phrase that names most segments, and in every third text a longer passage around it.
+    phrase, sizes, compare = words(20, 9), [], repeats._repeated_strings
+    texts = [f"{words(100 + i, 20)} {phrase} {words(200 + i, 20)}" for i in range(60)]
+    texts[::3] = [f"{words(300 + i, 20)} {words(21, 9)} {phrase} {words(22, 9)} {words(400 + i, 20)}" for i in range(20)]
+    monkeypatch.setattr(repeats, "SHARD_BYTES", 2000)
+
+    def counted(segments):
+        sizes.append(segments.count())
+        return compare(segments)
+
+    monkeypatch.setattr(repeats, "_repeated_strings", counted)
+    assert_repeats_match(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), texts)
+    assert sizes[0] >= 40
+
+
+def assert_repeats_match(docs, texts):
     found, seen = by_id(repeats.remove_repeats(docs)), set()
-    for i, text in enumerate(TEXTS):
+    for i, text in enumerate(texts):
         data = (text or "").encode()
         gone = np.zeros(len(data), bool)
         for start in range(len(data) - repeats.LENGTH + 1):
