@@ -1,10 +1,14 @@
 """Scoring texts with a byte model by context-tree weighting.
 
-Each byte is eight binary decisions, and the bytes before it form its context, also as
-bits, the nearest first. Every depth of the context gives a Krichevsky-Trofimov estimate of
-a decision; weighting mixes the estimates of all depths by how well each has coded the
-training texts. Contexts have a fixed number of bits, so the model's size is bounded
-whatever the corpus, and a trained model is a table of code lengths by context and byte.
+The bytes before a byte form its context, the nearest first. Every depth of the context gives a
+Krichevsky-Trofimov estimate of the next byte; weighting mixes the estimates of all depths by
+how well each has coded the training texts. Where a context did not occur, the longest part of
+it that did takes the rest of the weight.
+
+The model is a table of grams, a byte behind its full context, so it grows with the training
+texts. It lies in parts, ranges of grams in the order of their contexts. A part holds whole
+subtrees except along its two ends; the few contexts there are added up over all parts.
+Texts are scored in blocks, and a block asks each part once for each distinct gram.
 
 The model codes a text as its lower-cased words, each followed by a space, and an end sign.
 """
@@ -14,6 +18,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +28,16 @@ from pyspark.sql import functions as F
 from orderlens.llm.text import corpus
 from orderlens.session import materialize
 
-#: Preceding bytes that form the context, and the bits that each one gives.
-CONTEXT_BYTES = 3
-CLASS_BITS = 5
-CONTEXT_BITS = CONTEXT_BYTES * CLASS_BITS
-CONTEXTS = 1 << CONTEXT_BITS
+#: Preceding bytes that form the context; with the byte itself they fill a 64-bit integer.
+DEPTH = 7
+#: Grams that a part of the model gets from all blocks, roughly.
+PART_GRAMS = 1 << 22
+#: Text whose grams are counted or looked up at once.
+BLOCK_BYTES = 1 << 22
+#: One in so many texts tells where the parts begin.
+SAMPLED_TEXTS = 16
+#: Added to each byte's count in every context.
+PRIOR = 1 / 256
 #: Ends each text.
 END = 10
 #: Added to each word's count in the word model that the scores are compared with.
@@ -36,55 +46,41 @@ WORD_SMOOTHING = 0.1
 FREQUENT_WORDS = 50_000
 
 
-def _byte_classes() -> np.ndarray:
-    """Letters apart; the space, the end sign, digits, other ASCII and two kinds of UTF-8 bytes."""
-    classes = np.full(256, 29, np.int64)
-    classes[ord("a") : ord("z") + 1] = np.arange(26)
-    classes[ord(" ")], classes[END] = 26, 27
-    classes[ord("0") : ord("9") + 1] = 28
-    classes[0x80:0xC0], classes[0xC0:] = 30, 31
-    return classes
+class Level(NamedTuple):
+    """The contexts of one depth, and the grams of that depth with their counts, both sorted."""
 
+    contexts: np.ndarray
+    totals: np.ndarray
+    weights: np.ndarray
+    coded: np.ndarray
+    grams: np.ndarray
+    counts: np.ndarray
 
-_CLASSES = _byte_classes()
 
+def coded(text: str) -> bytes:
+    return b" ".join([*text.encode().lower().split(), bytes([END])])
 
-def _coded(texts: pa.StringArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each text its coded bytes and the context of each, as a number of ``CONTEXT_BITS``."""
-    for text in texts:
-        words = text.as_py().encode().lower().split()
-        data = np.frombuffer(b" ".join([*words, bytes([END])]), np.uint8)
-        classes = np.concatenate([np.full(CONTEXT_BYTES, _CLASSES[END]), _CLASSES[data]])
-        context = np.zeros(len(data), np.int64)
-        for back in range(1, CONTEXT_BYTES + 1):
-            context = (context << CLASS_BITS) | classes[CONTEXT_BYTES - back : len(classes) - back]
-        yield data, context
 
+def grams_of(texts: list[bytes]) -> np.ndarray:
+    """Every byte of the coded texts behind its context, whose nearest byte is the highest."""
+    padded = b"".join(bytes([END]) * DEPTH + text for text in texts)
+    # Read from the lowest byte up, the next byte is on top; turning moves it to the end.
+    read = np.ndarray(max(len(padded) - DEPTH, 0), "<u8", padded, strides=(1,))
+    starts = np.cumsum([len(text) + DEPTH for text in texts[:-1]], dtype=np.int64)
+    inside = np.ones(len(read), bool)
+    inside[(starts[:, None] - np.arange(1, DEPTH + 1)).ravel()] = False
+    read = read[inside]
+    return (read << np.uint64(8)) | (read >> np.uint64(56))
 
-def context_counts(docs: DataFrame) -> DataFrame:
-    """``cell`` (context and byte in one number) and ``n``, its occurrences in all texts."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CONTEXTS * 256, np.int32)
-        for batch in batches:
-            pending, size = [], 0
-            for data, context in _coded(batch["text"]):
-                pending.append((context << 8) | data)
-                size += len(data)
-                if size > len(total) // 4:
-                    total += np.bincount(np.concatenate(pending), minlength=len(total)).astype(np.int32)
-                    pending, size = [], 0
-            if pending:
-                cells, times = np.unique(np.concatenate(pending), return_counts=True)
-                total[cells] += times.astype(np.int32)
-        found = np.flatnonzero(total)
-        yield pa.record_batch([found, total[found].astype(np.int64)], ["cell", "n"])
-
-    counted = corpus(docs).mapInArrow(count, "cell long, n long")
-    return counted.groupBy("cell").agg(F.sum("n").alias("n"))
-
-
-def _half_gammas(values: np.ndarray, shift: float) -> np.ndarray:
+def shortened(grams: np.ndarray, by: int = 1) -> np.ndarray:
+    """The grams without the ``by`` furthest bytes of their contexts."""
+    for _ in range(by):
+        grams = (grams >> np.uint64(16) << np.uint64(8)) | (grams & np.uint64(255))
+    return grams
+
+
+def _log_gammas(values: np.ndarray, shift: float) -> np.ndarray:
     """log gamma(values + shift), by Stirling's series moved up by eight."""
     x = values + shift
     low = np.zeros_like(x)
@@ -94,66 +90,227 @@ def _half_gammas(values: np.ndarray, shift: float) -> np.ndarray:
     return (x - 0.5) * np.log(x) - x + 0.5 * math.log(2 * math.pi) + 1 / (12 * x) - 1 / (360 * x**3) - low
 
 
-def _log_kt_of(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    return (
-        _half_gammas(zeros, 0.5) + _half_gammas(ones, 0.5) - _half_gammas(zeros + ones, 1.0) - math.log(math.pi)
-    )
+def _summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    found, places = np.unique(keys, return_inverse=True)
+    return found, np.bincount(places, values, len(found)).astype(float)
+
+
+def levels_of(grams: np.ndarray, counts: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The grams and counts of each depth, from none to the full one."""
+    levels = [(grams, counts)]
+    for _ in range(DEPTH):
+        levels.append(_summed(shortened(levels[-1][0]), levels[-1][1]))
+    return levels[::-1]
+
+
+def weighted(levels: list[tuple[np.ndarray, np.ndarray]], outside: list[tuple] | None = None) -> list[Level]:
+    """The tree over ``levels``; ``outside`` has code lengths of subtrees left out, by context above them."""
+    tree: list[Level] = []
+    for depth in range(DEPTH, -1, -1):
+        grams, counts = levels[depth]
+        of_gram = grams >> np.uint64(8)
+        new = np.concatenate([np.ones(len(grams[:1]), bool), of_gram[1:] != of_gram[:-1]])
+        contexts, node = of_gram[new], np.cumsum(new) - 1
+        totals = np.bincount(node, counts, len(contexts))
+        own = np.bincount(node, _log_gammas(counts, PRIOR) - math.lgamma(PRIOR), len(contexts)) - _log_gammas(totals, 1.0)
+        code, weights = own, np.ones(len(own))
+        if tree:
+            below = np.bincount(np.searchsorted(contexts, tree[-1].contexts >> np.uint64(8)), tree[-1].coded, len(own))
+            if outside:
+                below = below + np.bincount(np.searchsorted(contexts, outside[depth][0]), outside[depth][1], len(own))
+            code = np.logaddexp(own, below) - math.log(2)
+            weights = np.exp(own - math.log(2) - code)
+        tree.append(Level(contexts, totals, weights, code, grams, counts))
+    return tree[::-1]
+
+
+def _places(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    places = np.minimum(np.searchsorted(ordered, wanted), len(ordered) - 1)
+    return places, ordered[places] == wanted
+
+
+def log_probabilities(tree: list[Level], grams: np.ndarray) -> np.ndarray:
+    """The log10 probability of each gram's last byte behind its context."""
+    mixed, rest, estimate = np.zeros(len(grams)), np.ones(len(grams)), np.full(len(grams), PRIOR)
+    for depth, level in enumerate(tree):
+        if not len(level.contexts):
+            break
+        wanted = shortened(grams, DEPTH - depth)
+        node, known = _places(level.contexts, wanted >> np.uint64(8))
+        gram, seen = _places(level.grams, wanted)
+        here = (np.where(seen, level.counts[gram], 0) + PRIOR) / (level.totals[node] + 1)
+        estimate = np.where(known, here, estimate)
+        weight = np.where(known, level.weights[node], 0)
+        mixed, rest = mixed + rest * weight * estimate, rest * (1 - weight)
+    return np.log10(mixed + rest * estimate)
+
+
+def _ends(bounds: np.ndarray, depth: int) -> np.ndarray:
+    """The contexts of ``depth`` bytes that the bounds of parts lie in."""
+    return np.unique(shortened(bounds, DEPTH - depth) >> np.uint64(8))
+
+
+def _with_ends(tree: list[Level], ends: list[Level], bounds: np.ndarray) -> list[Level]:
+    """``tree`` of a part between ``bounds`` with the contexts at its ends as they are over all parts."""
+    whole = []
+    for depth, (own, other) in enumerate(zip(tree, ends, strict=True)):
+        at = _ends(bounds, depth)
+        columns = []
+        # Contexts and what belongs to them, then grams and theirs.
+        for first, last, shift in ((0, 4, np.uint64(0)), (4, 6, np.uint64(8))):
+            kept, added = ~np.isin(own[first] >> shift, at), np.isin(other[first] >> shift, at)
+            order = np.argsort(np.concatenate([own[first][kept], other[first][added]]))
+            columns += [np.concatenate([own[i][kept], other[i][added]])[order] for i in range(first, last)]
+        whole.append(Level(*columns))
+    return whole
+
+
+def _blocks(texts: Iterator[str]) -> Iterator[list[bytes]]:
+    block, size = [], 0
+    for text in texts:
+        block.append(coded(text))
+        size += len(block[-1])
+        if size >= BLOCK_BYTES:
+            yield block
+            block, size = [], 0
+    if block:
+        yield block
 
 
-def decision_probabilities(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    """For each full context the weighted probability of a one, given both counts by context."""
-    levels = [(zeros.astype(float), ones.astype(float))]
-    while len(levels[-1][0]) > 1:
-        # The last bit of a context belongs to the byte furthest back.
-        levels.append(tuple(x.reshape(-1, 2).sum(axis=1) for x in levels[-1]))
-    weighted, own = _log_kt_of(*levels[0]), []
-    for a, b in levels[1:]:
-        here, below = _log_kt_of(a, b), weighted.reshape(-1, 2).sum(axis=1)
-        weighted = np.logaddexp(here, below) - math.log(2)
-        own.append(np.exp(here - math.log(2) - weighted))
-    estimate = lambda a, b: (b + 0.5) / (a + b + 1)
-    # From the root down, each depth's own estimate counts with its weight, the rest is left to deeper ones.
-    mixed, rest = np.zeros(1), np.ones(1)
-    for (a, b), weight in zip(levels[:0:-1], own[::-1], strict=True):
-        mixed, rest = mixed + rest * weight * estimate(a, b), rest * (1 - weight)
-        mixed, rest = np.repeat(mixed, 2), np.repeat(rest, 2)
-    return mixed + rest * estimate(*levels[0])
-
-
-def train(docs: DataFrame) -> np.ndarray:
-    """The log10 probability of every byte in every context, as an array by cell.
-
-    The 255 decisions that make up a byte are separate trees, and each is one group of at
-    most as many rows as there are contexts.
-    """
-    counts = materialize(context_counts(docs), "context_counts")
-    # A byte behind a leading one has the decisions taken before each depth as its prefixes.
-    decisions = counts.select(
-        "cell", "n", F.expr("(cell & 255) | 256").alias("path"), F.explode(F.expr("sequence(0, 7)")).alias("depth")
-    ).selectExpr(
-        "shiftright(cell, 8) AS context",
-        "CAST(shiftright(path, 8 - depth) AS int) AS tree",
-        "CAST(shiftright(path, 7 - depth) & 1 AS int) AS bit",
-        "n",
-    )
+def _packed(values: np.ndarray) -> bytes:
+    """64-bit values with all their first bytes first, and so on, which compresses well when sorted."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(rows: pa.ChunkedArray | list[bytes], kind: type) -> np.ndarray:
+    planes = [np.frombuffer(x, np.uint8).reshape(8, -1) for x in (rows if isinstance(rows, list) else rows.to_pylist())]
+    return np.ascontiguousarray(np.concatenate([np.empty((8, 0), np.uint8), *planes], axis=1).T).view(kind).ravel()
+
+
+def _distinct(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct grams and how often each occurs."""
+    grams = np.sort(grams)
+    first = np.flatnonzero(np.concatenate([np.ones(len(grams[:1]), bool), grams[1:] != grams[:-1]]))
+    return grams[first], np.diff(first, append=len(grams))
+
 
-    def learn(table: pa.Table) -> pa.Table:
-        seen = np.zeros((2, CONTEXTS))
-        np.add.at(seen, (table["bit"].to_numpy(), table["context"].to_numpy()), table["n"].to_numpy())
-        ones = decision_probabilities(seen[0], seen[1]).astype(np.float32)
-        return pa.table({"tree": pa.array([table["tree"][0].as_py()], pa.int32()), "ones": [ones.tobytes()]})
-
-    trees = decisions.groupBy("tree").applyInArrow(learn, "tree int, ones binary")
-    ones = np.full((256, CONTEXTS), 0.5, np.float32)
-    for row in trees.toLocalIterator():
-        ones[row["tree"]] = np.frombuffer(row["ones"], np.float32)
-    table = np.zeros((CONTEXTS, 256), np.float32)
-    for byte in range(256):
-        path = byte | 256
-        for depth in range(8):
-            one = ones[path >> (8 - depth)]
-            table[:, byte] += np.log10(one if path >> (7 - depth) & 1 else 1 - one)
-    return table.reshape(-1)
+def _by_part(bounds: np.ndarray, grams: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """The parts that sorted ``grams`` fall in, and where."""
+    cuts = np.append(np.searchsorted(grams, bounds), len(grams))
+    for part in np.flatnonzero(np.diff(cuts)).tolist():
+        yield part, slice(cuts[part], cuts[part + 1])
+
+
+def part_bounds(texts: DataFrame) -> np.ndarray:
+    """The first gram of each part, from a sample of the distinct grams of blocks."""
+
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(text.as_py() for batch in batches for text in batch["text"]):
+            grams = _distinct(grams_of(block))[0]
+            step = max(PART_GRAMS // 64 // SAMPLED_TEXTS, 1)
+            yield pa.record_batch([grams[int(grams[len(grams) // 2] % np.uint64(step)) :: step].view(np.int64)], ["gram"])
+
+    few = texts.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(SAMPLED_TEXTS)) == 0)
+    found = few.select("text").mapInArrow(sample, "gram long").toArrow()["gram"].to_numpy()
+    return np.unique(np.append(np.sort(found.astype(np.int64).view(np.uint64))[64::64], np.uint64(0)))
+
+
+def train(training: DataFrame, bounds: np.ndarray) -> tuple[DataFrame, list[Level]]:
+    """The model's parts (``part``, ``grams``, ``counts``), and the contexts at their ends."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(text.as_py() for batch in batches for text in batch["text"]):
+            grams, counts = _distinct(grams_of(block))
+            rows = [(part, _packed(grams[at]), _packed(counts[at])) for part, at in _by_part(bounds, grams)]
+            yield pa.record_batch([pa.array(x) for x in zip(*rows, strict=True)], ["part", "grams", "counts"])
+
+    def add(table: pa.Table) -> pa.Table:
+        grams, counts = _summed(_unpacked(table["grams"], np.uint64), _unpacked(table["counts"], np.int64))
+        return pa.table({"part": table["part"][:1], "grams": [_packed(grams)], "counts": [_packed(counts)]})
+
+    def ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, grams, counts in zip(*(batch[x].to_pylist() for x in ("part", "grams", "counts")), strict=True):
+                tree = weighted(levels_of(_unpacked([grams], np.uint64), _unpacked([counts], np.float64)))
+                near = bounds[part : part + 2]
+                for depth, level in enumerate(tree):
+                    at = np.isin(level.grams >> np.uint64(8), _ends(near, depth))
+                    found = [(False, level.grams[at], level.counts[at])]
+                    if depth:
+                        above = level.contexts >> np.uint64(8)
+                        at = np.isin(above, _ends(near, depth - 1)) & ~np.isin(level.contexts, _ends(near, depth))
+                        found.append((True, *_summed(above[at], level.coded[at])))
+                    for below, keys, values in found:
+                        columns = [np.full(len(keys), depth - below), np.full(len(keys), below), keys.view(np.int64), values]
+                        yield pa.record_batch(columns, ["depth", "below", "key", "value"])
+
+    counted = corpus(training).mapInArrow(count, "part long, grams binary, counts binary")
+    parts = materialize(counted.groupBy("part").applyInArrow(add, "part long, grams binary, counts binary"), "gram_counts")
+    shared = parts.mapInArrow(ends, "depth long, below boolean, key long, value double")
+    rows = shared.groupBy("depth", "below", "key").agg(F.sum("value").alias("value")).toArrow()
+    depth, below, key, value = (rows[x].to_numpy() for x in ("depth", "below", "key", "value"))
+    key, below = key.astype(np.int64).view(np.uint64), below.astype(bool)
+    pick = lambda d, kind: _summed(key[(depth == d) & (below == kind)], value[(depth == d) & (below == kind)])
+    levels, outside = ([pick(d, kind) for d in range(DEPTH + 1)] for kind in (False, True))
+    return parts, weighted(levels, outside)
+
+
+def tree_scores(texts: DataFrame, training: DataFrame) -> DataFrame:
+    """``doc_id`` and ``score``, the log10 probability of each text."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids: list[int] = []
+
+        def remembered() -> Iterator[str]:
+            for batch in batches:
+                for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
+                    ids.append(doc_id)
+                    yield text.as_py()
+
+        for block in _blocks(remembered()):
+            yield pa.record_batch([[ids[0]], [list(ids)], pa.array([block], pa.list_(pa.binary()))], ["block", "ids", "texts"])
+            ids.clear()
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, texts in zip(batch["block"].to_pylist(), batch["texts"], strict=True):
+                grams, _ = _distinct(grams_of(texts.as_py()))
+                rows = [(block, part, _packed(grams[at])) for part, at in _by_part(bounds, grams)]
+                yield pa.record_batch([pa.array(x) for x in zip(*rows, strict=True)], ["block", "part", "asked"])
+
+    def answer(asked: pa.Table, model: pa.Table) -> pa.Table:
+        part = asked["part"][0].as_py() if len(asked) else 0
+        tree = weighted(levels_of(_unpacked(model["grams"], np.uint64), _unpacked(model["counts"], np.float64)))
+        tree = _with_ends(tree, shared.value, bounds[part : part + 2])
+        wanted = [_unpacked([x], np.uint64) for x in asked["asked"].to_pylist()]
+        distinct, places = np.unique(np.concatenate([np.empty(0, np.uint64), *wanted]), return_inverse=True)
+        found = log_probabilities(tree, distinct).astype(np.float32)[places]
+        cuts = np.cumsum([0, *map(len, wanted)])
+        logs = [found[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+        return pa.table({"block": asked["block"], "part": asked["part"], "logs": pa.array(logs, pa.binary())})
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for ids, texts, answers in zip(batch["ids"], batch["texts"], batch["answers"], strict=True):
+                texts = texts.as_py()
+                places = np.unique(grams_of(texts), return_inverse=True)[1]
+                logs = np.frombuffer(b"".join(x["logs"] for x in answers.as_py()), np.float32)
+                starts = np.cumsum([0, *map(len, texts[:-1])])
+                yield pa.record_batch([ids.values, np.add.reduceat(logs[places].astype(float), starts)], ["doc_id", "score"])
+
+    bounds = part_bounds(corpus(training).unionByName(texts.select("doc_id", "text")))
+    parts, ends = train(training, bounds)
+    shared = texts.sparkSession.sparkContext.broadcast(ends)
+    blocks = materialize(texts.mapInArrow(pack, "block long, ids array<long>, texts array<binary>"), "text_blocks")
+    asked = blocks.mapInArrow(ask, "block long, part long, asked binary")
+    answers = (
+        asked.groupBy("part")
+        .cogroup(parts.groupBy("part"))
+        .applyInArrow(answer, "block long, part long, logs binary")
+        .groupBy("block")
+        .agg(F.sort_array(F.collect_list(F.struct("part", "logs"))).alias("answers"))
+    )
+    return blocks.join(answers, "block").mapInArrow(total, "doc_id long, score double")
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -186,31 +343,27 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     unit = total + WORD_SMOOTHING * (distinct + 1)
     frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect()
     known = {bytes(r["word"]): math.log10((r["n"] + WORD_SMOOTHING) / unit) for r in frequent}
-    shared = spark.sparkContext.broadcast((train(training), known))
+    shared = spark.sparkContext.broadcast(known)
+    texts = materialize(corpus(docs).where("doc_id is not null").dropDuplicates(["doc_id"]), "scored_texts")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, known = shared.value
+        known = shared.value
         for batch in batches:
             rows = []
-            for doc_id, text, (data, context) in zip(
-                batch["doc_id"].to_pylist(), batch["text"], _coded(batch["text"]), strict=True
-            ):
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
                 words = [*text.as_py().encode().lower().split(), bytes([END])]
                 rare = [x for x in words if x not in known]
                 base = sum(map(known.get, filter(known.__contains__, words)))
-                own = float(model[(context << 8) | data].sum(dtype=np.float64))
-                rows.append((doc_id, len(words), len(data), own, base, rare))
-            types = (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary()))
+                rows.append((doc_id, len(words), sum(map(len, words)) + len(words) - 1, base, rare))
+            types = (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.binary()))
             columns = list(zip(*rows, strict=True)) or [()] * len(types)
             yield pa.record_batch(
                 [pa.array(x, t) for x, t in zip(columns, types, strict=True)],
-                ["doc_id", "n_tokens", "n_bytes", "score", "base", "rare"],
+                ["doc_id", "n_tokens", "n_bytes", "base", "rare"],
             )
 
-    schema = "doc_id long, n_tokens long, n_bytes long, score double, base double, rare array<binary>"
-    scored = materialize(
-        corpus(docs).where("doc_id is not null").mapInArrow(score, schema).dropDuplicates(["doc_id"]), "text_scores"
-    )
+    schema = "doc_id long, n_tokens long, n_bytes long, base double, rare array<binary>"
+    scored = materialize(texts.mapInArrow(score, schema), "text_scores")
     # Words outside the shared list find their counts by a join.
     rare = (
         scored.select("doc_id", F.explode("rare").alias("word"))
@@ -221,7 +374,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
             F.count("n").alias("rare_known"),
         )
     )
-    return scored.join(rare, "doc_id", "left").select(
+    return scored.join(tree_scores(texts, training), "doc_id").join(rare, "doc_id", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_tokens") - F.size("rare") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),

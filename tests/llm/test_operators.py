@@ -184,13 +184,35 @@ def test_sentencepieces_equal_the_library(docs):
 
 
 def test_context_tree_probabilities_add_up_and_learn(docs):
-    model = context_tree.train(docs).reshape(-1, 256)
+    grams, counts = np.unique(context_tree.grams_of([context_tree.coded(x or "") for x in TEXTS]), return_counts=True)
+    tree = context_tree.weighted(context_tree.levels_of(grams, counts))
+    contexts = np.unique(np.concatenate([grams, grams ^ np.uint64(1 << 20), grams ^ np.uint64(1 << 60)]) >> np.uint64(8))
+    every = (contexts[:, None] << np.uint64(8)) | np.arange(256, dtype=np.uint64)
+    model = context_tree.log_probabilities(tree, every.ravel()).reshape(-1, 256)
     assert np.allclose((10.0**model).sum(axis=1), 1, atol=1e-3)
     found = by_id(context_tree.score_texts(docs, docs))
     assert found[6]["bits_per_byte"] < 5 < 8
     assert found[0]["n_tokens"] == 1
 
 
+def test_context_tree_in_parts_tells_texts_apart_by_distant_bytes(spark, monkeypatch):
+    # Made up: what follows the dashes depends only on the letter six bytes before.
+    draw = random.Random(8)
+    texts = ["".join(draw.choice(["a-----x", "b-----y"]) for _ in range(60)) for _ in range(40)] + [words(9, 300), None]
+    docs = spark.createDataFrame(list(enumerate([*texts, "a-----x" * 40, "a-----y" * 40])), "doc_id long, text string")
+    training = docs.where("doc_id < 42")
+    monkeypatch.setattr(context_tree, "PART_GRAMS", 128)
+    monkeypatch.setattr(context_tree, "BLOCK_BYTES", 3000)
+    monkeypatch.setattr(context_tree, "SAMPLED_TEXTS", 1)
+    assert len(context_tree.part_bounds(docs.selectExpr("doc_id", "coalesce(text, '') AS text"))) > 5
+    found = by_id(context_tree.score_texts(docs, training))
+    assert 3 * found[42]["bits_per_byte"] < min(1, found[43]["bits_per_byte"])
+    coded = [context_tree.coded(x or "") for x in texts]
+    tree = context_tree.weighted(context_tree.levels_of(*np.unique(context_tree.grams_of(coded), return_counts=True)))
+    for i, text in enumerate(coded):
+        assert np.isclose(found[i]["score"], context_tree.log_probabilities(tree, context_tree.grams_of([text])).sum(), rtol=1e-4)
+
+
 def test_repeats_match_a_scan_of_all_strings(docs):
     assert_repeats_match(docs, TEXTS)
 
