@@ -214,12 +214,13 @@ def repeated_ranges(texts: DataFrame) -> DataFrame:
     return copies.union(compared).union(_repeated_strings(different.join(large, "name", "left_semi")))
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame:
     """Per document: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept``, the bytes that stay.
 
     Earlier means in a document with a smaller id, or further to the front of the same one.
     Null and empty texts have nothing to remove. Rows repeated under one id are one
     document; rows without an id are left out. An empty table gives an empty result.
+    With ``whole_characters``, characters that a removed range cuts in two go with it.
     """
     texts = materialize(
         corpus(docs)
@@ -246,6 +247,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 removed = removed or [(x["start"], x["end"]) for x in ranges.as_py() or ()]
                 kept, at, spans = [], 0, 0
                 for start, end in removed:
+                    # Bytes 10xxxxxx continue a character.
+                    while whole_characters and whole[start] & 0xC0 == 0x80:
+                        start -= 1
+                    while whole_characters and end < len(whole) and whole[end] & 0xC0 == 0x80:
+                        end += 1
                     if start > at or not spans:
                         kept.append(whole[at:start])
                         spans += 1
@@ -270,9 +276,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
 def without_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages cut out of ``text``; characters cut in two go whole."""
-    kept = remove_repeats(docs).where("n_removed > 0").select(
-        F.col("doc_id").alias("_id"), F.make_valid_utf8(F.col("kept").cast("string")).alias("_text")
+    kept = remove_repeats(docs, whole_characters=True).where("n_removed > 0").select(
+        F.col("doc_id").alias("_id"), F.col("kept").cast("string").alias("_text")
     )
-    text = F.when(F.col("_id").isNotNull(), F.regexp_replace("_text", "�", "")).otherwise(F.col("text"))
+    text = F.when(F.col("_id").isNotNull(), F.col("_text")).otherwise(F.col("text"))
     joined = docs.join(kept, docs["doc_id"] == kept["_id"], "left").withColumn("text", text)
     return joined.select(docs.columns)

@@ -233,6 +233,14 @@ def test_a_phrase_with_ever_different_surroundings_is_split_over_shards(spark, m
     assert sizes[0] >= 40
 
 
+def test_cutting_passages_leaves_replacement_characters_of_the_text(spark):
+    # Made up: the letters before the passage end in the same byte, those behind it begin with the same one.
+    texts = [f"one \ufffd é{PASSAGE}à two", f"three \ufffd ĩ{PASSAGE}ç \ufffd four"]
+    rows = [(i, text, "", "", "") for i, text in enumerate(texts)]
+    found = by_id(repeats.without_repeats(spark.createDataFrame(rows, SCHEMA)))
+    assert [found[i]["text"] for i in range(2)] == [texts[0], "three \ufffd  \ufffd four"]
+
+
 def assert_repeats_match(docs, texts):
     found, seen = by_id(repeats.remove_repeats(docs)), set()
     for i, text in enumerate(texts):
