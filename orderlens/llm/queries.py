@@ -19,8 +19,10 @@ from orderlens.llm import (
     sentencepieces,
     sharding,
     target_sampling,
+    token_counts,
 )
 from orderlens.llm.text import ascii_lower, corpus
+from orderlens.session import work_path
 from orderlens.sources.parquet import read_table
 
 SHARDS = 40
@@ -102,3 +104,15 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     return repeats.remove_repeats(read_table(spark, folder, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def token_counts_over_limit(spark: SparkSession, folder: str) -> DataFrame:
+    """The tokens of every document and whether they exceed a training sequence.
+
+    Counts are kept in the folder that the session names in ``orderlens.tokenCounts.dir``. Without
+    that setting, a new folder is taken and every distinct text is encoded.
+    """
+    store = spark.conf.get("orderlens.tokenCounts.dir", None) or work_path(spark, "token_counts")
+    docs = read_table(spark, folder, "documents")
+    counted = token_counts.count_tokens(docs, vocabulary("word_bpe_49k.json"), store, token_counts.fold_ascii)
+    return counted.withColumn("over_limit", F.col("n_tokens") > SEQUENCE_TOKENS)
