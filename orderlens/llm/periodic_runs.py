@@ -8,7 +8,7 @@ Periods are searched octave by octave, from ``q`` up to ``2q``. A document that
 a tile is cut into tiles that overlap by four of the longest periods searched in them, so that
 each tile can be solved by any task without the others: every run shows up whole in one tile
 or in pieces that overlap. The pieces of one document and period are then stitched together.
-Shorter documents are a single tile and are solved where they are read.
+Shorter documents are a single tile and are solved where they are read, without a shuffle.
 """
 
 from __future__ import annotations
@@ -23,84 +23,65 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from orderlens.llm.text import corpus
-from orderlens.session import materialize
 
 MIN_PERIODS = 4
 MIN_WORDS = 6
-TILE_WORDS = 1 << 16
+TILE_WORDS = 1 << 13
 #: Documents that are searched together.
 BATCH_DOCUMENTS = 256
 #: An odd multiplier with well mixed bits, for rolling hashes modulo 2**64.
 MULTIPLIER = 0x9E3779B97F4A7C15
 
+RUNS = "array<struct<start:long,period:long,length:long>>"
+RUNS_TYPE = pa.list_(pa.struct([(name, pa.int64()) for name in ("start", "period", "length")]))
+COLLAPSED = f"doc_id long, runs {RUNS}, text string"
 PIECE_SCHEMA = "doc_id long, text_key long, period long, start long, stop long"
 TILE_SCHEMA = "doc_id long, text_key long, first_period long, last_period long, start long, words array<int>"
 
 
-def find_runs(docs: DataFrame, tile_words: int = TILE_WORDS) -> DataFrame:
-    """All runs of every document: ``doc_id``, ``text_key``, ``period``, ``start`` and ``length``.
+def collapse_runs(docs: DataFrame, tile_words: int = TILE_WORDS) -> DataFrame:
+    """Every document with its runs and its text without their repetitions.
 
-    ``start`` counts words from 0. ``text_key`` is a hash of the text, which tells apart
-    different texts under one ``doc_id``; repeated rows give their runs once. Documents
-    without runs, null texts among them, have no rows.
+    Returns a row per row of ``docs``: ``doc_id``, ``runs`` (an array of start, period and length
+    in words, by start and period, with words counted from 0) and ``text``. A word is left out if any
+    run contains it after that run's first period; the others are joined by single spaces. A null
+    text counts as empty and further columns of ``docs`` are not used.
     """
-    keyed = _keyed(docs)
+    texts = corpus(docs)
     # A word and the space after it take two bytes at least, so these fit in one tile.
     short = F.octet_length("text") < 2 * tile_words
-    tiles = keyed.where(~short).mapInArrow(_tile_cutter(tile_words), TILE_SCHEMA)
-    pieces = (
-        keyed.where(short)
-        .mapInArrow(_search_documents, PIECE_SCHEMA)
-        .unionByName(
-            tiles.repartition("doc_id", "text_key", "first_period", "start").mapInArrow(
-                _search_tiles, PIECE_SCHEMA
-            )
-        )
+    return (
+        texts.where(short)
+        .mapInArrow(_search_and_collapse, COLLAPSED)
+        .unionByName(_collapse_long(texts.where(~short), tile_words))
     )
-    return _stitch(pieces)
-
 
-def collapse_runs(docs: DataFrame, tile_words: int = TILE_WORDS) -> DataFrame:
-    """Every document with its runs and its text without their repetitions.
 
-    Returns a row per row of ``docs``: ``doc_id``, ``runs`` (an array of start, length and
-    period, by start and period) and ``text``. A word is left out if any run contains it after that
-    run's first period; the others are joined by single spaces. A null text counts as empty
-    and further columns of ``docs`` are not used.
-    """
-    listed = (
-        find_runs(docs, tile_words)
-        .groupBy("doc_id", "text_key")
+def _collapse_long(texts: DataFrame, tile_words: int) -> DataFrame:
+    """The same for documents that many tasks search together."""
+    # The hash tells apart different texts under one id. Repeated rows share their runs.
+    keyed = texts.withColumn("text_key", F.xxhash64("text"))
+    pieces = (
+        keyed.mapInArrow(_tile_cutter(tile_words), TILE_SCHEMA)
+        .repartition("doc_id", "text_key", "first_period", "start")
+        .mapInArrow(_search_tiles, PIECE_SCHEMA)
+    )
+    runs = (
+        _stitch(pieces)
+        .groupBy(F.col("doc_id").alias("run_id"), F.col("text_key").alias("run_key"))
         .agg(F.sort_array(F.collect_list(F.struct("start", "period", "length"))).alias("runs"))
     )
-    # Once written, the size of the list is known and a small one is sent to the texts.
-    runs = materialize(listed, "periodic_runs").alias("runs")
-    keyed = _keyed(docs).alias("docs")
+    same = F.col("doc_id").eqNullSafe(F.col("run_id")) & (F.col("text_key") == F.col("run_key"))
+    # Runs grow with the corpus, so they are not sent to every task even while they are few.
     return (
-        keyed.join(
-            runs,
-            F.col("docs.doc_id").eqNullSafe(F.col("runs.doc_id"))
-            & (F.col("docs.text_key") == F.col("runs.text_key")),
-            "left",
-        )
-        .select(
-            "docs.doc_id",
-            F.coalesce("runs.runs", F.array().cast("array<struct<start:long,period:long,length:long>>")).alias(
-                "runs"
-            ),
-            "docs.text",
-        )
-        .mapInArrow(_collapse, "doc_id long, runs array<struct<start:long,period:long,length:long>>, text string")
+        keyed.join(runs.hint("merge"), same, "left")
+        .select("doc_id", F.coalesce("runs", F.array().cast(RUNS)).alias("runs"), "text")
+        .mapInArrow(_collapse, COLLAPSED)
     )
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    texts = corpus(docs)
-    return texts.withColumn("text_key", F.xxhash64("text"))
-
-
 def _stitch(pieces: DataFrame) -> DataFrame:
-    """Join pieces of equal period that share a period or more, and keep what is long enough."""
+    """Join pieces of equal period that share a period or more."""
     group = Window.partitionBy("doc_id", "text_key", "period").orderBy("start", "stop")
     before = group.rowsBetween(Window.unboundedPreceding, -1)
     reached = F.coalesce(F.max("stop").over(before), F.lit(-1))
@@ -109,8 +90,7 @@ def _stitch(pieces: DataFrame) -> DataFrame:
         .withColumn("run", F.sum("opens").over(group))
         .groupBy("doc_id", "text_key", "period", "run")
         .agg(F.min("start").alias("start"), (F.max("stop") - F.min("start")).alias("length"))
-        .where(f"length >= greatest({MIN_WORDS}, {MIN_PERIODS} * period)")
-        .drop("run")
+        .where(f"length >= {MIN_WORDS}")
     )
 
 
@@ -126,14 +106,37 @@ def _word_ids(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return words.dictionary_encode().indices.to_numpy(), counts
 
 
-def _search_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _search_and_collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for first in range(0, whole.num_rows, BATCH_DOCUMENTS):
             batch = whole.slice(first, BATCH_DOCUMENTS)
             words, counts = _word_ids(batch["text"])
-            found = repeated_pieces(words, counts, 1, len(words))
-            document, period, start, stop = np.array(found, np.int64).reshape(-1, 4).T
-            yield _pieces(batch, document, period, start, stop)
+            runs = [[] for _ in range(batch.num_rows)]
+            for document, period, start, stop in repeated_pieces(words, counts, 1, len(words)):
+                if stop - start >= MIN_WORDS:
+                    runs[document].append({"start": start, "period": period, "length": stop - start})
+            for found in runs:
+                found.sort(key=lambda run: (run["start"], run["period"]))
+            yield _collapsed(batch, runs)
+
+
+def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield _collapsed(batch, batch["runs"].to_pylist())
+
+
+def _collapsed(batch: pa.RecordBatch, runs: list[list[dict[str, int]]]) -> pa.RecordBatch:
+    texts = []
+    for text, found in zip(batch["text"], runs, strict=True):
+        words = text.as_py().encode().split()
+        if found:
+            keep = np.ones(len(words), bool)
+            for run in found:
+                keep[run["start"] + run["period"] : run["start"] + run["length"]] = False
+            words = [words[i] for i in np.flatnonzero(keep)]
+        texts.append(b" ".join(words).decode())
+    columns = [batch["doc_id"], pa.array(runs, RUNS_TYPE), pa.array(texts, pa.string())]
+    return pa.record_batch(columns, ["doc_id", "runs", "text"])
 
 
 def _search_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,15 +147,9 @@ def _search_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             first, last, offset = (tile[name][0].as_py() for name in ("first_period", "last_period", "start"))
             found = repeated_pieces(words, np.array([len(words)]), first, last)
             document, period, start, stop = np.array(found, np.int64).reshape(-1, 4).T
-            yield _pieces(tile, document, period, start + offset, stop + offset)
-
-
-def _pieces(batch: pa.RecordBatch, document, period, start, stop) -> pa.RecordBatch:
-    rows = pa.array(document)
-    return pa.RecordBatch.from_arrays(
-        [batch["doc_id"].take(rows), batch["text_key"].take(rows), *map(pa.array, (period, start, stop))],
-        names=["doc_id", "text_key", "period", "start", "stop"],
-    )
+            columns = [tile[name].take(pa.array(document)) for name in ("doc_id", "text_key")]
+            columns += map(pa.array, (period, start + offset, stop + offset))
+            yield pa.record_batch(columns, ["doc_id", "text_key", "period", "start", "stop"])
 
 
 def _tile_cutter(tile_words: int):
@@ -186,7 +183,7 @@ def tile_plan(n_words: int, tile_words: int) -> Iterator[tuple[int, int, int, in
     """
     octave = 1
     while MIN_PERIODS * octave <= n_words:
-        last = max(octave, 1 << (tile_words // 16).bit_length() - 1) if octave == 1 else octave
+        last = 1 << (tile_words // 16).bit_length() - 1 if octave == 1 else octave
         length = max(tile_words, 16 * last)
         start = 0
         while True:
@@ -297,19 +294,3 @@ def _alike(words: np.ndarray, one: int, other: int, end: int) -> int:
         length += size
         step *= 2
     return length
-
-
-def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = []
-        for text, runs in zip(batch["text"], batch["runs"], strict=True):
-            words = text.as_py().encode().split()
-            if len(runs):
-                keep = np.ones(len(words), bool)
-                for run in runs.as_py():
-                    keep[run["start"] + run["period"] : run["start"] + run["length"]] = False
-                words = [words[i] for i in np.flatnonzero(keep)]
-            texts.append(b" ".join(words).decode())
-        yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], batch["runs"], pa.array(texts, pa.string())], names=["doc_id", "runs", "text"]
-        )

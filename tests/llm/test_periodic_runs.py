@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from orderlens.llm.periodic_runs import collapse_runs, find_runs
+from orderlens.llm.periodic_runs import collapse_runs
 
 
 def every_run(words):
@@ -58,9 +58,8 @@ def test_runs_equal_brute_force_whole_and_in_tiles(spark, texts, tile_words):
 
 def test_one_long_document_of_one_word(spark):
     docs = spark.createDataFrame([(1, "ha " * 300_000)], "doc_id long, text string")
-    assert [tuple(row) for row in find_runs(docs, 4096).select("period", "start", "length").collect()] == [
-        (1, 0, 300_000)
-    ]
+    row = collapse_runs(docs, 4096).first()
+    assert ([tuple(run) for run in row.runs], row.text) == ([(0, 1, 300_000)], "ha")
 
 
 def test_repeated_rows_missing_ids_and_clashing_columns(spark):
