@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import (
     approx,
+    assortment,
     cleaning,
     customers,
     delivery,
     items,
     joins,
     landing,
+    order_facts,
     outlook,
     paid,
     quality,
@@ -502,3 +504,20 @@ def installment_revenue_by_month(spark: SparkSession, folder: str) -> DataFrame:
 def payment_type_shift_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """Payment-type shares of each state's monthly payments and their month-over-month change."""
     return paid.payment_type_shift_by_state(read_order_tables(spark, folder))
+
+
+def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Item sales by month, state and category with every subtotal and the grand total."""
+    return order_facts.sales_cube(read_order_tables(spark, folder))
+
+
+def frequently_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Which products buyers of another one also order, from three shared orders on."""
+    return assortment.frequently_bought_together(read_table(spark, folder, "order_items"), min_orders=3)
+
+
+def item_price_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every item line's price against the same product's at its latest earlier sale."""
+    return assortment.item_price_changes(
+        read_table(spark, folder, "order_headers"), read_table(spark, folder, "order_items")
+    )
