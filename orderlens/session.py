@@ -43,3 +43,21 @@ def materialize(df: DataFrame, job: str) -> DataFrame:
     path = work_path(spark, job)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def materialize_by(df: DataFrame, job: str, key: str) -> DataFrame:
+    """Like ``materialize``, with the rows dealt to files by ``key``.
+
+    Joins and groupings by ``key`` then read the table as it lies, without shuffling it.
+    There are as many files as shuffle partitions. The session's catalog lists the table.
+    """
+    spark = df.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"{job}_{uuid.uuid4().hex}"
+    (
+        df.repartition(parts, key)
+        .write.bucketBy(parts, key)
+        .option("path", work_path(spark, job))
+        .saveAsTable(name)
+    )
+    return spark.table(name)
