@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 
-#: Segments that are remembered. The frequent ones are among the first that occur.
+#: Segments that are remembered. Then all are forgotten, and the frequent ones soon occur again.
 MAX_REMEMBERED = 600_000
 
 
@@ -32,12 +32,10 @@ class SegmentEncoder:
         """The ids of ``text`` as unsigned 32-bit integers."""
         segments = self._find(text)
         known = self._known
+        if len(known) > MAX_REMEMBERED:
+            known.clear()
         new = list(set(segments).difference(known))
         if new:
             for segment, ids in zip(new, self._encode(new), strict=True):
                 known[segment] = array("I", ids).tobytes()
-        encoded = b"".join(map(known.__getitem__, segments))
-        if len(known) > MAX_REMEMBERED:
-            for segment in new:
-                del known[segment]
-        return np.frombuffer(encoded, np.uint32)
+        return np.frombuffer(b"".join(map(known.__getitem__, segments)), np.uint32)
