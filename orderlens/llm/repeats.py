@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.shingles import mix
 from orderlens.llm.text import corpus
-from orderlens.session import materialize
+from orderlens.session import materialize, materialize_by
 
 #: Bytes that must repeat.
 LENGTH = 100
@@ -29,6 +29,7 @@ LENGTH = 100
 GRAM = 24
 #: Text that a shard sorts at once, roughly.
 SHARD_BYTES = 1 << 20
+SEGMENT = "doc_id long, name long, start long, bytes binary"
 
 _VALUES = np.random.default_rng(11).integers(1, 1 << 63, 256, np.uint64)
 
@@ -158,6 +159,14 @@ def _repeated_strings(segments: DataFrame) -> DataFrame:
     )
 
 
+def _segment_rows(rows: list[tuple[int, int, int, bytes]]) -> pa.RecordBatch:
+    columns = list(zip(*rows, strict=True)) or [()] * 4
+    types = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
+    return pa.record_batch(
+        [pa.array(x, t) for x, t in zip(columns, types, strict=True)], ["doc_id", "name", "start", "bytes"]
+    )
+
+
 def repeated_ranges(texts: DataFrame) -> DataFrame:
     """``doc_id``, ``start`` and ``end`` of ranges to remove, which may overlap."""
 
@@ -180,27 +189,48 @@ def repeated_ranges(texts: DataFrame) -> DataFrame:
                 for i in np.flatnonzero(np.isin(names, wanted)).tolist():
                     start = int(starts[i])
                     rows.append((doc_id, int(names[i]), start, whole[start : start + int(counts[i]) + LENGTH - 1]))
-            columns = list(zip(*rows, strict=True)) or [()] * 4
-            types = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
-            yield pa.record_batch(
-                [pa.array(x, t) for x, t in zip(columns, types, strict=True)], ["doc_id", "name", "start", "bytes"]
-            )
+            yield _segment_rows(rows)
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for doc_id, text, segments in zip(
+                batch["doc_id"].to_pylist(), batch["text"], batch["segments"].to_pylist(), strict=True
+            ):
+                whole = text.as_py().encode()
+                rows += [(doc_id, x["name"], x["start"], whole[x["start"] : x["start"] + x["length"]]) for x in segments]
+            yield _segment_rows(rows)
 
     names = materialize(texts.mapInArrow(name, "doc_id long, name long"), "repeat_names")
     shared = names.groupBy("name").count().where("count > 1").select("name")
     wanted = names.join(shared, "name", "left_semi").groupBy("doc_id").agg(F.collect_set("name").alias("names"))
+    # Hashes tell which segments are equal, so only the different ones are stored with their bytes.
     segments = materialize(
         texts.join(wanted, "doc_id")
-        .mapInArrow(cut, "doc_id long, name long, start long, bytes binary")
-        .withColumn("content", F.xxhash64("bytes")),
+        .mapInArrow(cut, SEGMENT)
+        .select(
+            "doc_id",
+            "name",
+            "start",
+            F.octet_length("bytes").cast("long").alias("length"),
+            F.xxhash64("bytes").alias("content"),
+        ),
         "repeat_segments",
     )
-    end = F.col("start") + F.octet_length("bytes")
-    earliest = segments.groupBy("name", "content").agg(F.min(F.struct("doc_id", "start")).alias("_first"))
-    placed = segments.join(earliest, ["name", "content"])
-    is_first = (F.col("doc_id") == F.col("_first.doc_id")) & (F.col("start") == F.col("_first.start"))
-    copies = placed.where(~is_first).select("doc_id", "start", end.cast("long").alias("end"))
-    different = materialize(placed.where(is_first).select("doc_id", "name", "start", "bytes"), "repeat_different")
+    # Found again by their place, which no two segments share, however common their content is.
+    place = ["doc_id", "start"]
+    earliest = materialize(
+        segments.groupBy("name", "content").agg(F.min(F.struct(*place)).alias("first")).select("first.*"), "repeat_firsts"
+    )
+    copies = segments.join(earliest, place, "left_anti").select(
+        *place, (F.col("start") + F.col("length")).alias("end")
+    )
+    listed = (
+        segments.join(earliest, place, "left_semi")
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("name", "start", "length")).alias("segments"))
+    )
+    different = materialize(texts.join(listed, "doc_id").mapInArrow(fetch, SEGMENT), "repeat_different")
     size = F.sum(F.octet_length("bytes"))
     # At most one name for each SHARD_BYTES of text, so they can be sent to every task.
     large = F.broadcast(different.groupBy("name").agg(size.alias("size")).where(F.col("size") > SHARD_BYTES).select("name"))
@@ -222,12 +252,14 @@ def remove_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame
     document; rows without an id are left out. An empty table gives an empty result.
     With ``whole_characters``, characters that a removed range cuts in two go with it.
     """
-    texts = materialize(
+    # Dealt by document, so that none of the joins below shuffles texts again.
+    texts = materialize_by(
         corpus(docs)
         .where("doc_id is not null")
         .dropDuplicates(["doc_id"])
         .withColumn("digest", F.sha2("text", 256)),
         "repeat_texts",
+        "doc_id",
     )
     # Of equal texts only the first needs searching: the others repeat from end to end.
     firsts = texts.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
@@ -276,9 +308,12 @@ def remove_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame
 
 def without_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages cut out of ``text``; characters cut in two go whole."""
-    kept = remove_repeats(docs, whole_characters=True).where("n_removed > 0").select(
-        F.col("doc_id").alias("_id"), F.col("kept").cast("string").alias("_text")
+    kept = remove_repeats(docs, whole_characters=True).where("n_removed > 0")
+    # Packed as one column, the columns of ``docs`` can't clash with others.
+    rows = docs.select(F.struct("*").alias("document"))
+    text = F.when(F.col("kept").isNotNull(), F.col("kept").cast("string")).otherwise(F.col("document.text"))
+    return (
+        rows.join(kept.select("doc_id", "kept"), F.col("document.doc_id") == F.col("doc_id"), "left")
+        .select(F.col("document").withField("text", text).alias("document"))
+        .select("document.*")
     )
-    text = F.when(F.col("_id").isNotNull(), F.col("_text")).otherwise(F.col("text"))
-    joined = docs.join(kept, docs["doc_id"] == kept["_id"], "left").withColumn("text", text)
-    return joined.select(docs.columns)
