@@ -13,7 +13,8 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 
-#: Segments that are remembered. Then all are forgotten, and the frequent ones soon occur again.
+#: Segments that are remembered, in two halves. Once the newer half is full, the older one is forgotten
+#: but for the segments that have occurred since.
 MAX_REMEMBERED = 600_000
 
 
@@ -27,14 +28,17 @@ class SegmentEncoder:
         self._find = re.compile(pattern).findall
         self._encode = encode
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def __call__(self, text: str) -> np.ndarray:
         """The ids of ``text`` as unsigned 32-bit integers."""
         segments = self._find(text)
-        known = self._known
-        if len(known) > MAX_REMEMBERED:
-            known.clear()
-        new = list(set(segments).difference(known))
+        if len(self._known) > MAX_REMEMBERED // 2:
+            self._known, self._older = {}, self._known
+        known, older = self._known, self._older
+        unseen = set(segments).difference(known)
+        known.update((segment, older[segment]) for segment in unseen.intersection(older))
+        new = list(unseen.difference(older))
         if new:
             for segment, ids in zip(new, self._encode(new), strict=True):
                 known[segment] = array("I", ids).tobytes()
