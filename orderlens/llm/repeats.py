@@ -67,10 +67,17 @@ def suffix_ranks(data: np.ndarray, depth: int) -> np.ndarray:
     Ranks by the first ``h`` bytes give those by ``2 * h``, and only suffixes whose rank isn't
     theirs alone are sorted again.
     """
-    order = np.argsort(data, kind="stable")
+    # Seven bytes fit in one number, with nine bits each so that the end comes before any byte.
+    known = 7
+    ended = np.concatenate([data.astype(np.int64) + 1, np.zeros(known, np.int64)])
+    keys = np.zeros(len(data), np.int64)
+    for at in range(known):
+        keys = (keys << 9) | ended[at : at + len(data)]
+    order = np.argsort(keys)
+    keys = keys[order]
     ranks = np.empty(len(data), np.int64)
-    ranks[order] = np.searchsorted(data[order], data[order])
-    unsorted, known = np.arange(len(data)), 1
+    ranks[order] = np.searchsorted(keys, keys)
+    unsorted = np.arange(len(data))
     while known < depth:
         unsorted = unsorted[np.bincount(ranks[unsorted], minlength=len(data))[ranks[unsorted]] > 1]
         if not len(unsorted):
@@ -220,13 +227,16 @@ def repeated_ranges(texts: DataFrame) -> DataFrame:
     # Found again by their place, which no two segments share, however common their content is.
     place = ["doc_id", "start"]
     earliest = materialize(
-        segments.groupBy("name", "content").agg(F.min(F.struct(*place)).alias("first")).select("first.*"), "repeat_firsts"
+        segments.groupBy("name", "content").agg(F.min(F.struct(*place)).alias("first")).select("name", "first.*"),
+        "repeat_firsts",
     )
     copies = segments.join(earliest, place, "left_anti").select(
         *place, (F.col("start") + F.col("length")).alias("end")
     )
+    # A segment that repeats itself is cut in two, so one that is left alone with its name repeats nothing.
+    contested = earliest.groupBy("name").count().where("count > 1").select("name")
     listed = (
-        segments.join(earliest, place, "left_semi")
+        segments.join(earliest.join(contested, "name", "left_semi"), place, "left_semi")
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("name", "start", "length")).alias("segments"))
     )
