@@ -19,6 +19,7 @@ from orderlens.operators import (
     quality,
     reports,
 )
+from orderlens.operators.active_buyers import DailyBuyers
 from orderlens.operators.graph import copurchase_components
 from orderlens.session import work_path
 from orderlens.sources.parquet import read_order_tables, read_table
@@ -521,3 +522,10 @@ def item_price_changes(spark: SparkSession, folder: str) -> DataFrame:
     return assortment.item_price_changes(
         read_table(spark, folder, "order_headers"), read_table(spark, folder, "order_items")
     )
+
+
+def active_buyers_rolling(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily, weekly and four-weekly active buyers for every day with orders, from stored summaries."""
+    buyers = DailyBuyers(spark, work_path(spark, "daily_buyers"))
+    buyers.store_days(read_order_tables(spark, folder))
+    return buyers.rolling()

@@ -12,7 +12,7 @@ from orderlens.operators import items, landing, paid, quality, reports
 from orderlens.schemas import ORDER_HEADERS, ORDER_ITEMS, ORDER_PAYMENTS, PAYMENT_LANDING
 from orderlens.session import work_path
 from orderlens.sources.parquet import read_order_tables, read_table
-from orderlens.streaming import jobs
+from orderlens.streaming import jobs, matching
 from orderlens.streaming.io import read_stream, table_stream_path
 
 
@@ -85,6 +85,19 @@ def stream_landing_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.landing_ingest(spark, landing, *_paths(spark, "stream_landing_ingest"))
 
 
+def stream_payment_order_match(spark: SparkSession, folder: str) -> DataFrame:
+    """Each payment with its order while both stream in, whichever comes first."""
+    payments = _stream(spark, folder, "order_payments", ORDER_PAYMENTS)
+    orders = _stream(spark, folder, "order_headers", ORDER_HEADERS)
+    return matching.payment_order_match(spark, payments, orders, *_paths(spark, "stream_payment_order_match"))
+
+
+def stream_overdue_order_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Open alerts for orders past their estimated date, from the order header stream."""
+    orders = _stream(spark, folder, "order_headers", ORDER_HEADERS)
+    return matching.overdue_order_alerts(spark, orders, *_paths(spark, "stream_overdue_order_alerts"))
+
+
 # Final results of the streams equal these batch answers.
 STREAM_PAYMENT_TYPE_COUNTS_SQL = quality.PAYMENT_METHOD_SUMMARY_SQL
 STREAM_PAID_REVENUE_BY_STATE_SQL = paid.PAID_REVENUE_BY_STATE_SQL
