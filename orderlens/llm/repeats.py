@@ -69,10 +69,11 @@ def suffix_ranks(data: np.ndarray, depth: int) -> np.ndarray:
     """
     # Seven bytes fit in one number, with nine bits each so that the end comes before any byte.
     known = 7
-    ended = np.concatenate([data.astype(np.int64) + 1, np.zeros(known, np.int64)])
+    ended = np.append(data.astype(np.int16) + 1, np.zeros(known, np.int16))
     keys = np.zeros(len(data), np.int64)
     for at in range(known):
-        keys = (keys << 9) | ended[at : at + len(data)]
+        keys <<= 9
+        keys |= ended[at : at + len(data)]
     order = np.argsort(keys)
     keys = keys[order]
     ranks = np.empty(len(data), np.int64)
