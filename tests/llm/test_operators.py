@@ -241,6 +241,14 @@ def test_cutting_passages_leaves_replacement_characters_of_the_text(spark):
     assert [found[i]["text"] for i in range(2)] == [texts[0], "three \ufffd  \ufffd four"]
 
 
+def test_cutting_passages_keeps_columns_of_any_name(spark):
+    passage = words(4, 30)
+    docs = spark.createDataFrame([(1, passage, 5, "x"), (2, passage + " end", 6, "y")], "doc_id long, text string, _id int, kept string")
+    found = {row.doc_id: row for row in repeats.without_repeats(docs).collect()}
+    assert found[1].text == passage and found[2].text == " end"
+    assert (found[2]["_id"], found[2].kept) == (6, "y")
+
+
 def assert_repeats_match(docs, texts):
     found, seen = by_id(repeats.remove_repeats(docs)), set()
     for i, text in enumerate(texts):
