@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import (
+    addresses,
+    allocation,
     approx,
     assortment,
     cleaning,
@@ -13,9 +15,11 @@ from orderlens.operators import (
     items,
     joins,
     landing,
+    logistics,
     order_facts,
     outlook,
     paid,
+    predictions,
     quality,
     reports,
 )
@@ -529,3 +533,46 @@ def active_buyers_rolling(spark: SparkSession, folder: str) -> DataFrame:
     buyers = DailyBuyers(spark, work_path(spark, "daily_buyers"))
     buyers.store_days(read_order_tables(spark, folder))
     return buyers.rolling()
+
+
+def seller_dispatch_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """Per seller: orders handed to the carrier after the shipping limit, and late deliveries."""
+    return logistics.seller_dispatch_delays(
+        read_table(spark, folder, "order_headers"), read_table(spark, folder, "order_items")
+    )
+
+
+def shipping_lanes(spark: SparkSession, folder: str) -> DataFrame:
+    """Volume, freight, delivery days and lateness from each seller state to each customer state."""
+    return logistics.shipping_lanes(read_order_tables(spark, folder), read_table(spark, folder, "sellers"))
+
+
+def payment_allocation_to_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order's payments spread over its item lines, to the last unit."""
+    return allocation.payment_allocation_to_items(
+        read_table(spark, folder, "order_items"), read_table(spark, folder, "order_payments")
+    )
+
+
+def landed_payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments in the landed files against those booked."""
+    return allocation.landed_payment_reconciliation(
+        read_table(spark, folder, "payment_landing"), read_table(spark, folder, "order_payments")
+    )
+
+
+def person_address_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each person lived, and from when to when."""
+    return addresses.person_address_history(
+        read_table(spark, folder, "customers"), read_table(spark, folder, "order_headers")
+    )
+
+
+def late_delivery_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability that an order arrives late, for orders in transit and held-out delivered ones."""
+    return predictions.late_delivery_scores(predictions.dispatched_orders(read_order_tables(spark, folder)))
+
+
+def delivery_days_regression(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected days from purchase to delivery, for orders in transit and held-out delivered ones."""
+    return predictions.delivery_day_estimates(predictions.dispatched_orders(read_order_tables(spark, folder)))
