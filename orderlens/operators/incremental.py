@@ -1,172 +1,136 @@
 """Tables kept current by merging batches instead of recomputing.
 
-Both stores are copy-on-write: a merge writes the next version as new
-partitions ``v=<n>`` of one Parquet table, and readers use the highest
-committed version. A failed merge leaves no committed partition, so the
-stored table never shows a half-applied batch.
+A merge writes only what it adds, in folders of its own, and names them in a log last. Readers
+follow the newest line of the log, so a merge that is stopped half-way is never seen. After
+``COMPACT_AFTER`` merges their folders are rewritten as one, which bounds the number of
+files that readers open. A store has one writer at a time. Folders that the log no longer
+names stay, for readers that are still at work, until the owner removes them.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    DateType,
-    DecimalType,
-    IntegerType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-)
+from pyspark.sql.types import StructType
 
 from orderlens.functions import month_start, round_money
 from orderlens.operators.cleaning import fill_null_amounts
 from orderlens.operators.paid import order_links
-from orderlens.schemas import ORDER_HEADERS
+from orderlens.schemas import ORDER_HEADERS, ORDER_PAYMENTS
 from orderlens.session import materialize
 from orderlens.sources.parquet import OrderTables
 
 PAYMENT_KEY = ["order_id", "payment_sequential"]
+#: Merges whose folders are read side by side.
+COMPACT_AFTER = 16
 
-_MONTHLY = StructType([
-    StructField("month", DateType()),
-    StructField("paid", DecimalType(38, 5)),
-    StructField("v", LongType()),
-])
-_MERGED = StructType([
-    StructField("order_id", StringType()),
-    StructField("payment_sequential", IntegerType()),
-    StructField("payment_value", DecimalType(20, 5)),
-    StructField("bucket", IntegerType()),
-    StructField("v", LongType()),
-])
-# Hash buckets of the merged-payment record; a batch reads only its buckets.
-RECORD_BUCKETS = 64
-
-
-def _record_bucket() -> Column:
-    return F.pmod(F.xxhash64("order_id"), F.lit(RECORD_BUCKETS)).cast("int")
-
-
-def touched_buckets(rows: DataFrame) -> list[int]:
-    """The bucket ids present in ``rows``; at most the fixed bucket count, so
-    collecting them is bounded. Filtering the stored table's partition column
-    by them prunes untouched buckets before any file is read."""
-    return sorted(r[0] for r in rows.select("bucket").distinct().collect())
-
-
-def _write_version(df: DataFrame, path: str, version: int) -> None:
-    (
-        df.withColumn("v", F.lit(version).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("v")
-        .parquet(path)
-    )
-
-
-def _latest_version(spark: SparkSession, path: str, schema: StructType) -> int:
-    try:
-        row = spark.read.schema(schema).parquet(path).select(F.max("v")).first()
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err):
-            return 0
-        raise
-    return int(row[0] or 0)
-
+_LOG = "number long, merges array<string>"
+_MONTHS = StructType().add("month", "date").add("paid", "decimal(38,5)")
+_WAITING = StructType([ORDER_PAYMENTS[name] for name in [*PAYMENT_KEY, "payment_value"]])
+_MERGED = StructType([*_WAITING.fields]).add("month", "date").add("month_label", "string")
 
-class MonthlyRevenueStore:
-    """Money paid per purchase month, merged batch by batch.
 
-    A record of merged payment keys makes every payment count once, so a batch
-    merged twice, or payments repeated across batches, change nothing.
-    """
+class MergeLog:
+    """The finished merges under ``root`` and the rows that each of them wrote."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.table_path = f"{root.rstrip('/')}/monthly_revenue"
-        self.record_path = f"{root.rstrip('/')}/merged_payments"
-
-    def version(self) -> int:
-        return _latest_version(self.spark, self.table_path, _MONTHLY)
-
-    def _stored(self, version: int) -> DataFrame:
-        return (
-            self.spark.read.schema(_MONTHLY)
-            .parquet(self.table_path)
-            .where(F.col("v") == version)
-            .drop("v")
-        )
+        self.root = root.rstrip("/")
+
+    def _latest(self) -> tuple[int, list[str]]:
+        try:
+            listed = self.spark.read.schema(_LOG).parquet(f"{self.root}/log")
+            newest = listed.agg(F.max(F.struct("number", "merges")).alias("newest")).first().newest
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            newest = None
+        return (newest.number, newest.merges) if newest else (0, [])
+
+    def merges(self) -> list[str]:
+        """The merges that make up the store, oldest first."""
+        return self._latest()[1]
+
+    def write(self, table: str, merge: str, rows: DataFrame, partition_by: str | None = None) -> None:
+        """Write the rows that ``merge`` adds to ``table``."""
+        writer = (rows.hint("rebalance", partition_by) if partition_by else rows).write
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(f"{self.root}/{table}/merge={merge}")
+
+    def read(self, table: str, merges: list[str], schema: StructType) -> DataFrame:
+        """The rows of ``table`` that ``merges`` wrote."""
+        if not merges:
+            return self.spark.createDataFrame([], schema)
+        paths = [f"{self.root}/{table}/merge={merge}" for merge in merges]
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}")
+        return reader.parquet(*paths).select(*schema.names)
+
+    def commit(self, merges: list[str]) -> None:
+        """Let readers see ``merges`` and no others."""
+        line = self.spark.createDataFrame([(self._latest()[0] + 1, merges)], _LOG)
+        line.coalesce(1).write.mode("append").parquet(f"{self.root}/log")
 
-    def _record(self, version: int, buckets: list[int]) -> DataFrame:
-        return (
-            self.spark.read.schema(_MERGED)
-            .parquet(self.record_path)
-            .where((F.col("v") <= version) & F.col("bucket").isin(buckets))
-            .drop("v")
-        )
 
-    def merge(self, payments: DataFrame, tables: OrderTables) -> int:
-        """Merge a batch of payment rows; returns the new version number.
+class MonthlyRevenueStore:
+    """Money paid per purchase month, merged batch by batch.
+
+    A record of merged payments makes every payment count once, so a batch merged twice, or
+    payments repeated across batches, change nothing. The record is partitioned by purchase
+    month, and a merge reads only the months that its payments belong to. Payments whose order or customer is
+    not known yet wait, and count as soon as a merge finds them.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, compact_after: int = COMPACT_AFTER):
+        self.log = MergeLog(spark, f"{root.rstrip('/')}/monthly_revenue")
+        self.compact_after = compact_after
 
-        The payments not merged before are appended to the record, with their
-        amounts, as version ``n + 1``; the monthly delta is computed from that
-        record partition and joined only to the orders it names.
-        """
-        current = self.version()
-        version = current + 1
+    def merge(self, payments: DataFrame, tables: OrderTables) -> None:
+        """Merge a batch of payment rows, given the orders and customers known by now."""
+        merges, merge = self.log.merges(), uuid.uuid4().hex
         batch = materialize(
             fill_null_amounts(payments)
-            .dropDuplicates(PAYMENT_KEY)
-            .select(*PAYMENT_KEY, "payment_value")
-            .withColumn("bucket", _record_bucket()),
+            .select(*_WAITING.names)
+            .unionByName(self.log.read("waiting", merges[-1:], _WAITING))
+            .dropDuplicates(PAYMENT_KEY),
             "monthly_revenue_batch",
         )
-        fresh = batch
-        if current:
-            seen = self._record(current, touched_buckets(batch)).select(*PAYMENT_KEY, "bucket")
-            fresh = batch.join(seen, [*PAYMENT_KEY, "bucket"], "left_anti")
-        # The record is written first; readers only trust record versions up
-        # to the newest committed table version.
-        (
-            fresh.withColumn("v", F.lit(version).cast("bigint"))
-            .hint("rebalance", "bucket")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket", "v")
-            .parquet(self.record_path)
-        )
-        added = (
-            self.spark.read.schema(_MERGED)
-            .parquet(self.record_path)
-            .where(F.col("v") == version)
-            .groupBy("order_id")
-            .agg(F.sum("payment_value").alias("paid"))
-        )
-        orders = tables.order_headers.join(added.select("order_id"), "order_id", "left_semi")
-        touched = OrderTables(
-            tables.customers, orders, tables.order_items, tables.products, tables.order_payments
-        )
+        headers = tables.order_headers.join(batch.select("order_id"), "order_id", "left_semi")
+        touched = OrderTables(tables.customers, headers, tables.order_items, tables.products, tables.order_payments)
         months = order_links(touched, {"month": month_start(F.col("order_purchase_timestamp"))})
-        delta = (
-            added.join(months, "order_id").groupBy("month").agg(F.sum("paid").alias("paid"))
-        )
-        if current:
-            delta = self._stored(current).unionByName(delta)
-        merged = delta.groupBy("month").agg(F.sum("paid").cast("decimal(38,5)").alias("paid"))
-        _write_version(merged, self.table_path, version)
-        return version
+        label = F.coalesce(F.date_format("month", "yyyy-MM"), F.lit("unknown"))
+        placed = materialize(batch.join(months.withColumn("month_label", label), "order_id"), "placed_payments")
+
+        fresh = placed
+        if merges:
+            # One label per calendar month.
+            labels = [row.month_label for row in placed.select("month_label").distinct().collect()]
+            seen = self.log.read("payments", merges, _MERGED).where(F.col("month_label").isin(labels))
+            fresh = placed.join(seen.select(*PAYMENT_KEY, "month_label"), [*PAYMENT_KEY, "month_label"], "left_anti")
+        self.log.write("payments", merge, fresh.select(*_MERGED.names), "month_label")
+        self.log.write("waiting", merge, batch.join(placed.select("order_id"), "order_id", "left_anti"))
+        added = self.log.read("payments", [merge], _MERGED).select("month", F.col("payment_value").alias("paid"))
+        paid = self.log.read("months", merges[-1:], _MONTHS).unionByName(added).groupBy("month")
+        self.log.write("months", merge, paid.agg(F.sum("paid").cast("decimal(38,5)").alias("paid")).coalesce(1))
+        self.log.commit([*merges, merge])
+        if len(merges) + 1 >= self.compact_after:
+            self.compact()
+
+    def compact(self) -> None:
+        """Rewrite the record of merged payments as one."""
+        merges, merge = self.log.merges(), uuid.uuid4().hex
+        self.log.write("payments", merge, self.log.read("payments", merges, _MERGED), "month_label")
+        self.log.write("waiting", merge, self.log.read("waiting", merges[-1:], _WAITING))
+        self.log.write("months", merge, self.log.read("months", merges[-1:], _MONTHS))
+        self.log.commit([merge])
 
     def read(self) -> DataFrame:
         """The stored table: month, revenue rounded half up to two places (empty before a merge)."""
-        version = self.version()
-        if not version:
-            empty = self.spark.createDataFrame([], StructType(_MONTHLY.fields[:2]))
-            return empty.select("month", round_money(F.col("paid")).alias("revenue"))
-        return self._stored(version).select(
-            "month", round_money(F.col("paid")).alias("revenue")
-        )
+        months = self.log.read("months", self.log.merges()[-1:], _MONTHS)
+        return months.select("month", round_money(F.col("paid")).alias("revenue"))
 
 
 # Order status progress, earliest first; a later stage wins a merge.
@@ -176,42 +140,14 @@ STATUS_PROGRESS = ["created", "approved", "invoiced", "processing", "shipped", "
 class OrderStateStore:
     """Current state per order id, merged from successive order header exports.
 
-    For each order the merge keeps the most advanced row: the highest status
-    progress, then the latest delivery, carrier and approval dates. The rule
-    does not depend on arrival order, so replays and late snapshots are
-    harmless.
-
-    The state is partitioned by a hash bucket of ``order_id``. A merge writes
-    a new version only for the buckets its export touches, and readers take
-    the newest version of each bucket, so a small export rewrites a small part
-    of the state.
+    For each order the most advanced row counts: the highest status progress, then the latest
+    delivery, carrier and approval dates. The rule does not depend on arrival order, so
+    replays and late snapshots are harmless, and a merge adds the rows of its export without reading the state.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
-        self.spark = spark
-        self.buckets = buckets
-        self.path = f"{root.rstrip('/')}/order_state"
-        self.schema = StructType(
-            ORDER_HEADERS.fields
-            + [StructField("bucket", IntegerType()), StructField("v", LongType())]
-        )
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64("order_id"), F.lit(self.buckets)).cast("int")
-
-    def version(self) -> int:
-        return _latest_version(self.spark, self.path, self.schema)
-
-    def _current(self) -> DataFrame:
-        stored = self.spark.read.schema(self.schema).parquet(self.path)
-        newest = stored.groupBy("bucket").agg(F.max("v").alias("v"))
-        return stored.join(newest, ["bucket", "v"], "left_semi")
-
-    def read(self) -> DataFrame:
-        """The current row of every order (empty before a merge)."""
-        if not self.version():
-            return self.spark.createDataFrame([], ORDER_HEADERS)
-        return self._current().select(*ORDER_HEADERS.fieldNames())
+    def __init__(self, spark: SparkSession, root: str, compact_after: int = COMPACT_AFTER):
+        self.log = MergeLog(spark, f"{root.rstrip('/')}/order_state")
+        self.compact_after = compact_after
 
     @staticmethod
     def _progress() -> Column:
@@ -221,29 +157,28 @@ class OrderStateStore:
             rank = F.when(status == name, F.lit(i)).otherwise(rank)
         return rank
 
-    def merge(self, export: DataFrame) -> int:
-        current = self.version()
-        columns = ORDER_HEADERS.fieldNames()
-        rows = export.select(*columns).where(F.col("order_id").isNotNull()).withColumn(
-            "bucket", self._bucket()
-        )
-        if current:
-            stored = self._current().where(F.col("bucket").isin(touched_buckets(rows)))
-            rows = rows.unionByName(stored.select(*columns, "bucket"))
-        others = [c for c in columns if c != "order_id"]
-        order_key = F.struct(self._progress().alias("_progress"), *[F.col(c) for c in others])
-        best = (
-            rows.groupBy("order_id", "bucket")
-            .agg(F.max_by(F.struct(*[F.col(c) for c in others]), order_key).alias("s"))
-            .select("order_id", "s.*", "bucket")
-        )
-        version = current + 1
-        (
-            best.withColumn("v", F.lit(version).cast("bigint"))
-            .hint("rebalance", "bucket")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket", "v")
-            .parquet(self.path)
-        )
-        return version
+    def _most_advanced(self, rows: DataFrame) -> DataFrame:
+        others = [name for name in ORDER_HEADERS.names if name != "order_id"]
+        best = F.max_by(F.struct(*others), F.struct(self._progress().alias("progress"), *others))
+        return rows.groupBy("order_id").agg(best.alias("row")).select("order_id", "row.*")
+
+    def merge(self, export: DataFrame) -> None:
+        """Merge an export of order headers; rows without an order id are left out."""
+        merges, merge = self.log.merges(), uuid.uuid4().hex
+        rows = export.select(*ORDER_HEADERS.names).where(F.col("order_id").isNotNull())
+        self.log.write("orders", merge, self._most_advanced(rows))
+        self.log.commit([*merges, merge])
+        if len(merges) + 1 >= self.compact_after:
+            self.compact()
+
+    def compact(self) -> None:
+        """Rewrite the state as one row per order."""
+        merge = uuid.uuid4().hex
+        self.log.write("orders", merge, self.read())
+        self.log.commit([merge])
+
+    def read(self) -> DataFrame:
+        """The current row of every order (empty before a merge)."""
+        merges = self.log.merges()
+        stored = self.log.read("orders", merges, ORDER_HEADERS)
+        return self._most_advanced(stored) if len(merges) > 1 else stored

@@ -1,10 +1,13 @@
 import tempfile
+from dataclasses import replace
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderlens.operators import paid
 from orderlens.operators.graph import copurchase_components
-from orderlens.operators.incremental import MonthlyRevenueStore, OrderStateStore
+from orderlens.operators.incremental import MergeLog, MonthlyRevenueStore, OrderStateStore
+from orderlens.schemas import ORDER_HEADERS
 from orderlens.sources.parquet import read_order_tables, read_table
 from tests.oracle import assert_matches_sql, duckdb_rows
 
@@ -91,19 +94,55 @@ def test_order_state_one_row_per_order(spark, odd):
         orders.where(F.col("order_status") == "delivered"), "order_id").count() == 0
 
 
-def test_order_state_rewrites_only_touched_buckets(spark, odd):
-    import os
-
+def test_order_state_merge_writes_only_its_export(spark, odd, tmp_path):
     orders = read_table(spark, odd, "order_headers")
-    root = tempfile.mkdtemp(prefix="orderlens-state-")
-    store = OrderStateStore(spark, root, buckets=16)
+    store = OrderStateStore(spark, str(tmp_path), compact_after=4)
     store.merge(orders)
+    before = sorted(map(str, store.read().collect()))
     one = orders.where(F.col("order_id") == orders.first().order_id)
-    store.merge(one)
-    folders = [d for b in os.listdir(f"{root}/order_state") if b.startswith("bucket=")
-               for d in os.listdir(f"{root}/order_state/{b}") if d == "v=2"]
-    assert len(folders) == 1
-    assert store.read().count() == orders.select("order_id").distinct().count()
+    for merges in (2, 3, 1, 2):
+        store.merge(one)
+        assert len(store.log.merges()) == merges
+        assert sorted(map(str, store.read().collect())) == before
+    assert store.log.read("orders", store.log.merges()[-1:], ORDER_HEADERS).count() == 1
+
+
+def test_payments_wait_for_their_orders(spark, odd, tmp_path):
+    """Half of the order headers come one merge late, and compaction falls between merges."""
+    tables = read_order_tables(spark, odd)
+    half = F.pmod(F.xxhash64("order_id"), F.lit(2)) == 0
+    early = replace(tables, order_headers=tables.order_headers.where(half))
+    store = MonthlyRevenueStore(spark, str(tmp_path), compact_after=2)
+    payments = tables.order_payments
+    part = F.pmod(F.xxhash64("order_id", "payment_sequential"), F.lit(2))
+    store.merge(payments.where(part == 0), early)
+    store.merge(payments.where(part == 1), early)
+    assert len(store.log.merges()) == 1
+    store.merge(payments.limit(0), tables)
+    sql = paid.PAID_REVENUE_BY_MONTH_SQL
+    assert_matches_sql(store.read(), sql.replace("ORDER BY l.month ASC NULLS LAST", ""), odd)
+
+
+def test_stopped_merge_is_not_seen(spark, odd, tmp_path, monkeypatch):
+    tables = read_order_tables(spark, odd)
+    few, all_payments = tables.order_payments.limit(50), tables.order_payments
+    revenue, state = MonthlyRevenueStore(spark, f"{tmp_path}/a"), OrderStateStore(spark, f"{tmp_path}/b")
+    revenue.merge(few, tables)
+    state.merge(tables.order_headers.limit(50))
+    before = [sorted(map(str, store.read().collect())) for store in (revenue, state)]
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as broken:
+        broken.setattr(MergeLog, "commit", stop)
+        for merge in (lambda: revenue.merge(all_payments, tables), lambda: state.merge(tables.order_headers)):
+            with pytest.raises(KeyboardInterrupt):
+                merge()
+    assert [sorted(map(str, store.read().collect())) for store in (revenue, state)] == before
+    revenue.merge(all_payments, tables)
+    sql = paid.PAID_REVENUE_BY_MONTH_SQL
+    assert_matches_sql(revenue.read(), sql.replace("ORDER BY l.month ASC NULLS LAST", ""), odd)
 
 
 def test_stores_read_empty_before_any_merge(spark):
