@@ -3,6 +3,7 @@
 from orderlens.functions.columns import (
     city_key,
     days_between,
+    month_before,
     month_label,
     month_start,
     round_money,
@@ -13,6 +14,7 @@ from orderlens.functions.columns import (
 __all__ = [
     "city_key",
     "days_between",
+    "month_before",
     "month_label",
     "month_start",
     "round_money",

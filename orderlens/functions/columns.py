@@ -10,6 +10,7 @@ import unicodedata
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 MONEY_RESULT = "decimal(28,2)"
 
@@ -29,6 +30,13 @@ def month_start(ts: Column) -> Column:
     return F.trunc(ts.cast("date"), "month")
 
 
+def month_before(value: str, *keys: str) -> Column:
+    """``value`` of the calendar month before, in a table with one row per ``keys`` and ``month``."""
+    series = Window.partitionBy(*keys).orderBy("month")
+    adjacent = F.lag("month").over(series) == F.add_months("month", -1)
+    return F.when(adjacent, F.lag(value).over(series))
+
+
 def days_between(end: Column, start: Column) -> Column:
     """Signed calendar days from ``start`` to ``end``."""
     return F.datediff(end, start)
@@ -66,9 +74,28 @@ def _accent_translation() -> tuple[str, str]:
 _ACCENTED, _PLAIN = _accent_translation()
 
 
+#: Hangul syllables are composed by rule from a leading consonant, a vowel and possibly a trailing consonant.
+_SYLLABLES = 0xAC00
+_LEADS, _VOWELS = [chr(x) for x in range(0x1100, 0x1113)], [chr(x) for x in range(0x1161, 0x1176)]
+_TRAILS = ["", *(chr(x) for x in range(0x11A8, 0x11C3))]
+
+
+def _decompose_hangul(text: Column) -> Column:
+    pick = lambda letters, place: F.get(F.array(*map(F.lit, letters)), place.cast("int"))
+
+    def letters(char: Column) -> Column:
+        place = F.ascii(char) - _SYLLABLES
+        trail, rest = place % len(_TRAILS), F.floor(place / len(_TRAILS))
+        parts = pick(_LEADS, F.floor(rest / len(_VOWELS))), pick(_VOWELS, rest % len(_VOWELS)), pick(_TRAILS, trail)
+        return F.when(char.between("\uac00", "\ud7a3"), F.concat(*parts)).otherwise(char)
+
+    return F.array_join(F.transform(F.split(text, ""), letters), "")
+
+
 def strip_accents(text: Column) -> Column:
     """Drop accents: canonical decomposition with combining marks removed."""
-    return F.translate(text, _ACCENTED, _PLAIN)
+    plain = F.translate(text, _ACCENTED, _PLAIN)
+    return F.when(plain.rlike("[\uac00-\ud7a3]"), _decompose_hangul(plain)).otherwise(plain)
 
 
 def city_key(city: Column) -> Column:

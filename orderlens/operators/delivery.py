@@ -233,31 +233,26 @@ def state_delivery_lead_times(orders: DataFrame, customers: DataFrame) -> DataFr
     """Per customer state: delivered orders and the median and 90th percentile of days
     from purchase to delivery.
 
-    Each delivered order (as in :func:`delivered_order_flags`) takes its
-    earliest purchase date and latest delivery date. Quantiles come from
+    An order with status ``delivered`` and both dates takes its earliest purchase date and
+    latest delivery date; an estimate isn't needed. Quantiles come from
     percentile sketches merged map-side, so the largest state needs no single
     task holding all its values; their rank error is about 1/10,000 of the rows.
     """
-    delivered = (
-        orders.where(
-            (F.col("order_status") == "delivered")
-            & F.col("order_delivered_customer_date").isNotNull()
-            & F.col("order_purchase_timestamp").isNotNull()
-        )
-        .groupBy("order_id", "customer_id")
-        .agg(
-            F.datediff(
-                F.max("order_delivered_customer_date"), F.min(F.to_date("order_purchase_timestamp"))
-            ).alias("_days")
-        )
+    delivered = orders.where(
+        (F.col("order_status") == "delivered")
+        & F.col("order_delivered_customer_date").isNotNull()
+        & F.col("order_purchase_timestamp").isNotNull()
     )
     states = customers.select("customer_id", "customer_state").distinct()
+    days = F.datediff(F.max("order_delivered_customer_date"), F.min(F.to_date("order_purchase_timestamp")))
     return (
         delivered.join(states, "customer_id")
+        .groupBy("customer_state", "order_id")
+        .agg(days.alias("days"))
         .groupBy("customer_state")
         .agg(
-            F.count_distinct("order_id").alias("delivered_orders"),
-            F.percentile_approx("_days", [0.5, 0.9], 10_000).alias("_q"),
+            F.count("*").alias("delivered_orders"),
+            F.percentile_approx("days", [0.5, 0.9], 10_000).alias("_q"),
         )
         .select(
             "customer_state",

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions import month_start, round_money
+from orderlens.functions import month_before, month_start, round_money
 from orderlens.operators.ranking import top_k_per_group
 
 
@@ -244,31 +244,21 @@ def category_sales_growth(items: DataFrame, products: DataFrame, orders: DataFra
     """Monthly item sales per category with growth over the previous calendar month.
 
     growth is NULL when the category has no sales row for the previous month
-    or its total there is 0. The previous month is found by an equi-join.
+    or its total there is 0.
     """
     sums = (
         _lines_with_category(items, products)
         .join(_order_months(orders), "order_id")
         .groupBy("product_category_name", "month")
-        .agg(F.coalesce(F.sum("price"), F.lit(0)).alias("_sales"))
-    )
-    previous = sums.select(
-        F.col("product_category_name").alias("_cat"),
-        F.add_months(F.col("month"), 1).alias("_month"),
-        F.col("_sales").alias("_prev"),
+        .agg(F.coalesce(F.sum("price"), F.lit(0)).alias("sales"))
+        .withColumn("before", month_before("sales", "product_category_name"))
     )
-    joined = sums.join(
-        previous,
-        sums["product_category_name"].eqNullSafe(previous["_cat"])
-        & (sums["month"] == previous["_month"]),
-        "left",
-    )
-    prev = F.col("_prev").cast("double")
-    return joined.select(
+    prev = F.col("before").cast("double")
+    return sums.select(
         "product_category_name",
         "month",
-        round_money(F.col("_sales")).alias("item_sales"),
-        F.when(prev != 0, (F.col("_sales").cast("double") - prev) / prev).alias("growth"),
+        round_money(F.col("sales")).alias("item_sales"),
+        F.when(prev != 0, (F.col("sales").cast("double") - prev) / prev).alias("growth"),
     )
 
 

@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from orderlens.functions import month_start, round_money
+from orderlens.functions import month_before, month_start, round_money
 from orderlens.operators.cleaning import fill_null_amounts
-from orderlens.operators.ranking import join_null_safe, rank_within_groups
+from orderlens.operators.ranking import rank_within_groups
 from orderlens.session import materialize
 from orderlens.sources.parquet import OrderTables
 
@@ -80,23 +81,15 @@ def paid_revenue_by_month(t: OrderTables) -> DataFrame:
 def monthly_revenue_growth(t: OrderTables) -> DataFrame:
     """Month-over-month growth of money paid; NULL when the previous month is absent or 0.
 
-    The previous month is found by an equi-join on ``add_months(month, -1)``,
-    so no single task has to see the whole series.
+    The series that is put in order has one row per month.
     """
-    sums = _monthly_sums(t).where(F.col("month").isNotNull())
-    previous = sums.select(
-        F.add_months(F.col("month"), 1).alias("month"), F.col("paid").alias("_prev")
-    )
-    prev = F.col("_prev").cast("double")
-    return (
-        sums.join(previous, "month", "left")
-        .select(
-            "month",
-            round_money(F.col("paid")).alias("revenue"),
-            F.when(prev != 0, (F.col("paid").cast("double") - prev) / prev).alias("growth"),
-        )
-        .orderBy("month")
-    )
+    sums = _monthly_sums(t).where(F.col("month").isNotNull()).withColumn("before", month_before("paid"))
+    prev = F.col("before").cast("double")
+    return sums.select(
+        "month",
+        round_money(F.col("paid")).alias("revenue"),
+        F.when(prev != 0, (F.col("paid").cast("double") - prev) / prev).alias("growth"),
+    ).orderBy("month")
 
 
 def customer_revenue_rank_in_state(t: OrderTables, buckets: int = 32) -> DataFrame:
@@ -315,25 +308,15 @@ def payment_type_shift_by_state(t: OrderTables) -> DataFrame:
         .groupBy("customer_state", "month", "payment_type")
         .agg(F.count(F.lit(1)).alias("payments"))
     )
-    totals = counts.groupBy("customer_state", "month").agg(F.sum("payments").alias("_all"))
-    shares = join_null_safe(counts, totals, ["customer_state", "month"]).withColumn(
-        "share", F.col("payments") / F.col("_all")
-    )
-    previous = shares.select(
-        "customer_state",
-        "payment_type",
-        F.add_months(F.col("month"), 1).alias("month"),
-        F.col("share").alias("_prev"),
-    )
-    return join_null_safe(
-        shares, previous, ["customer_state", "payment_type", "month"], "left"
-    ).select(
+    everything = F.sum("payments").over(Window.partitionBy("customer_state", "month"))
+    shares = counts.withColumn("share", F.col("payments") / everything)
+    return shares.select(
         "customer_state",
         "month",
         "payment_type",
         "payments",
         "share",
-        (F.col("share") - F.col("_prev")).alias("share_change"),
+        (F.col("share") - month_before("share", "customer_state", "payment_type")).alias("share_change"),
     )
 
 

@@ -1,4 +1,5 @@
 import math
+import unicodedata
 
 import pytest
 from pyspark.sql import functions as F
@@ -85,3 +86,11 @@ def test_city_key_strips_accents_beyond_latin(spark):
     df = spark.createDataFrame([("Άθήνα",), ("Hà Nội",), ("Ångström",)], "c string")
     keys = [r[0] for r in df.select(city_key(F.col("c"))).collect()]
     assert keys == ["αθηνα", "ha noi", "angstrom"]
+
+
+def test_city_key_decomposes_hangul(spark):
+    names = ["서울", "각", "Sé 가a"]
+    rows = [(unicodedata.normalize(form, name), name) for name in names for form in ("NFC", "NFD")]
+    for row in spark.createDataFrame(rows, "c string, name string").select(city_key(F.col("c")).alias("key"), "name").collect():
+        plain = unicodedata.normalize("NFD", row["name"]).lower()
+        assert row.key == "".join(x for x in plain if not unicodedata.combining(x))
