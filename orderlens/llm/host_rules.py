@@ -1,7 +1,8 @@
 """Quality rules judged per document and per host.
 
-A document fails on its own when it is too short or mostly repeats itself. Failures are
-also counted by host, and each host's failure rate is shrunk towards that of all hosts by
+A document fails on its own when it is too short or mostly repeats itself. Many symbols or
+repeated lines alone don't condemn a document, but speak against its host. Documents that fail
+any of these rules are counted by host, and each host's failure rate is shrunk towards that of all hosts by
 a beta prior fitted to them, so that a host with few documents isn't condemned by chance.
 Documents of hosts whose shrunk rate is too high are rejected as well.
 """
@@ -17,8 +18,11 @@ from orderlens.session import materialize
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 SYMBOLS = "[#*$%&|<>]"
-#: A host is rejected when its shrunk failure rate exceeds this.
-MAX_HOST_FAILURE_RATE = 0.8
+#: Symbols per hundred characters, and repeated lines per hundred lines, that speak against a host.
+MAX_SYMBOL_PERCENT = 10
+MAX_DUP_LINE_PERCENT = 30
+#: A host is rejected when its shrunk failure rate exceeds this: most of its documents fail.
+MAX_HOST_FAILURE_RATE = 0.5
 
 
 def _words_in_repeats(windows: Column) -> Column:
@@ -59,6 +63,7 @@ def rule_measures(docs: DataFrame) -> DataFrame:
             F.size("words").cast("long").alias("n_words"),
             F.char_length(F.translate("text", SPACES, "")).cast("long").alias("word_chars"),
             F.regexp_count("text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
+            F.size("lines").cast("long").alias("n_lines"),
             (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
             windows.alias("windows"),
         )
@@ -81,7 +86,7 @@ def judge_hosts(measured: DataFrame) -> DataFrame:
     hosts = (
         measured.where("host is not null")
         .groupBy("host")
-        .agg(F.count("*").alias("n"), F.sum(F.col("base_failed").cast("long")).alias("failed"))
+        .agg(F.count("*").alias("n"), F.count_if("any_failed").alias("failed"))
     )
     rate = F.col("failed") / F.col("n")
     fit = hosts.agg(
@@ -101,16 +106,18 @@ def judge_hosts(measured: DataFrame) -> DataFrame:
 
 
 def host_quality(docs: DataFrame) -> DataFrame:
-    """Per row of ``docs``: its measures, ``base_failed``, ``failure_rate`` of its host and ``kept``.
+    """Per row of ``docs``: its measures, ``base_failed``, ``any_failed``, ``failure_rate`` of its host and ``kept``.
 
     A null text has no words and so fails; a document without a host is judged alone;
     repeated rows count each time. An empty table gives an empty result.
     """
     words, repeated = F.col("n_words"), F.col("n_repeat_words")
+    symbols = 100 * F.col("n_symbols") > MAX_SYMBOL_PERCENT * F.col("word_chars")
+    lines = 100 * F.col("n_dup_lines") > MAX_DUP_LINE_PERCENT * F.col("n_lines")
     measured = materialize(
-        rule_measures(docs).withColumn(
-            "base_failed", (words < MIN_WORDS) | (100 * repeated > MAX_REPEAT_PERCENT * words)
-        ),
+        rule_measures(docs)
+        .withColumn("base_failed", (words < MIN_WORDS) | (100 * repeated > MAX_REPEAT_PERCENT * words))
+        .withColumn("any_failed", F.col("base_failed") | symbols | lines),
         "host_rules",
     )
     rejected = F.coalesce(F.col("failure_rate") > MAX_HOST_FAILURE_RATE, F.lit(False))
@@ -120,6 +127,10 @@ def host_quality(docs: DataFrame) -> DataFrame:
 
 
 def drop_low_quality(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that ``host_quality`` keeps."""
+    """The rows of ``docs``, with all their columns, that ``host_quality`` keeps.
+
+    Rows without a ``doc_id`` are judged, and kept, as one document. So are rows repeated under one id: they
+    stay if any of them passes.
+    """
     kept = host_quality(docs).where("kept").select(F.col("doc_id").alias("_kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"] == kept["_kept_id"], "left_semi")
+    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept_id"]), "left_semi")

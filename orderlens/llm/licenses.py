@@ -52,6 +52,38 @@ TEMPLATES = [
         "bsd",
     ),
     ("licensed under cc by nc 4 0", "cc-by-nc"),
+    (
+        "the above copyright notice and this permission notice shall be included in all copies or substantial "
+        "portions of the software",
+        "mit",
+    ),
+    (
+        "permission to use copy modify and or distribute this software for any purpose with or without fee is "
+        "hereby granted provided that the above copyright notice and this permission notice appear in all copies",
+        "isc",
+    ),
+    (
+        "unless required by applicable law or agreed to in writing software distributed under the license is "
+        "distributed on an as is basis without warranties or conditions of any kind either express or implied",
+        "apache-2",
+    ),
+    (
+        "neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+        "promote products derived from this software without specific prior written permission",
+        "bsd-3",
+    ),
+    ("this source code form is subject to the terms of the mozilla public license v 2 0", "mpl-2"),
+    (
+        "this program and the accompanying materials are made available under the terms of the eclipse public "
+        "license v 2 0",
+        "epl-2",
+    ),
+    ("this is free and unencumbered software released into the public domain", "unlicense"),
+    (
+        "to the extent possible under law the author has waived all copyright and related or neighboring rights "
+        "to this work",
+        "cc0",
+    ),
 ]
 #: Share of a template's distinct words that a block must contain.
 MIN_CONTAINMENT = 0.8
@@ -113,16 +145,20 @@ class TemplateIndex:
             yield label, common / len(template)
 
 
-def scan_licenses(docs: DataFrame, containment: float = MIN_CONTAINMENT) -> DataFrame:
+def scan_licenses(
+    docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, containment: float = MIN_CONTAINMENT
+) -> DataFrame:
     """Per row of ``docs`` the licences that its text names or quotes.
 
+    ``templates`` has notices, as lower-case words with single spaces, and the label of each.
+
     ``n_base``, ``first_word`` and ``last_word`` tell how many places hold a phrase and where
     the first and last begin, in words; ``base_labels`` and ``labels`` list the phrases'
     labels, and those with the templates'. ``score`` is 1 where a phrase stands, else the
     best containment of a template, else 0. Null and empty texts have no words and no
     labels; repeated rows are scanned each.
     """
-    index = TemplateIndex(TEMPLATES, template_word_counts(docs, TEMPLATES), containment)
+    index = TemplateIndex(templates, template_word_counts(docs, templates), containment)
     words_of = b"|".join(rb" +".join(phrase.encode().split()) for phrase in PHRASES)
     # A phrase may begin inside another one, so the pattern only looks ahead.
     find = re.compile(rb"(?<![^ ])(?=(" + words_of + rb")(?![^ ]))").finditer
@@ -133,9 +169,11 @@ def scan_licenses(docs: DataFrame, containment: float = MIN_CONTAINMENT) -> Data
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
                 flat = text.as_py().encode().translate(_NORMAL).replace(b"\n", b" ")
                 words = flat.split()
-                places, base = [], set()
+                places, base, words_before, counted = [], set(), 0, 0
                 for found in find(flat):
-                    places.append(len(flat[: found.start()].split()))
+                    words_before += len(flat[counted : found.start()].split())
+                    counted = found.start()
+                    places.append(words_before)
                     base.add(PHRASES[b" ".join(found[1].split()).decode()])
                 labels, score = set(base), float(bool(base))
                 for label, share in index.match(words):
