@@ -255,8 +255,8 @@ def train(training: DataFrame, bounds: np.ndarray) -> tuple[DataFrame, list[Leve
     return parts, weighted(levels, outside)
 
 
-def tree_scores(texts: DataFrame, training: DataFrame) -> DataFrame:
-    """``doc_id`` and ``score``, the log10 probability of each text."""
+def text_blocks(docs: DataFrame) -> DataFrame:
+    """The coded texts in blocks (``block``, ``ids``, ``texts``), one text per ``doc_id``."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids: list[int] = []
@@ -271,6 +271,13 @@ def tree_scores(texts: DataFrame, training: DataFrame) -> DataFrame:
             yield pa.record_batch([[ids[0]], [list(ids)], pa.array([block], pa.list_(pa.binary()))], ["block", "ids", "texts"])
             ids.clear()
 
+    texts = corpus(docs).where("doc_id is not null").dropDuplicates(["doc_id"])
+    return materialize(texts.mapInArrow(pack, "block long, ids array<long>, texts array<binary>"), "text_blocks")
+
+
+def tree_scores(blocks: DataFrame, training: DataFrame, bounds: np.ndarray) -> DataFrame:
+    """``doc_id`` and ``score``, the log10 probability of each text in ``blocks``."""
+
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, texts in zip(batch["block"].to_pylist(), batch["texts"], strict=True):
@@ -298,10 +305,8 @@ def tree_scores(texts: DataFrame, training: DataFrame) -> DataFrame:
                 starts = np.cumsum([0, *map(len, texts[:-1])])
                 yield pa.record_batch([ids.values, np.add.reduceat(logs[places].astype(float), starts)], ["doc_id", "score"])
 
-    bounds = part_bounds(corpus(training).unionByName(texts.select("doc_id", "text")))
     parts, ends = train(training, bounds)
-    shared = texts.sparkSession.sparkContext.broadcast(ends)
-    blocks = materialize(texts.mapInArrow(pack, "block long, ids array<long>, texts array<binary>"), "text_blocks")
+    shared = blocks.sparkSession.sparkContext.broadcast(ends)
     asked = blocks.mapInArrow(ask, "block long, part long, asked binary")
     answers = (
         asked.groupBy("part")
@@ -344,17 +349,17 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect()
     known = {bytes(r["word"]): math.log10((r["n"] + WORD_SMOOTHING) / unit) for r in frequent}
     shared = spark.sparkContext.broadcast(known)
-    texts = materialize(corpus(docs).where("doc_id is not null").dropDuplicates(["doc_id"]), "scored_texts")
+    blocks = text_blocks(docs)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
-        for batch in batches:
+        for ids, texts in ((x, y) for batch in batches for x, y in zip(batch["ids"], batch["texts"], strict=True)):
             rows = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                words = [*text.as_py().encode().lower().split(), bytes([END])]
+            for doc_id, text in zip(ids.as_py(), texts.as_py(), strict=True):
+                words = [*text.split(), bytes([END])]
                 rare = [x for x in words if x not in known]
                 base = sum(map(known.get, filter(known.__contains__, words)))
-                rows.append((doc_id, len(words), sum(map(len, words)) + len(words) - 1, base, rare))
+                rows.append((doc_id, len(words), len(text), base, rare))
             types = (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.binary()))
             columns = list(zip(*rows, strict=True)) or [()] * len(types)
             yield pa.record_batch(
@@ -363,7 +368,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
             )
 
     schema = "doc_id long, n_tokens long, n_bytes long, base double, rare array<binary>"
-    scored = materialize(texts.mapInArrow(score, schema), "text_scores")
+    scored = materialize(blocks.mapInArrow(score, schema), "text_scores")
     # Words outside the shared list find their counts by a join.
     rare = (
         scored.select("doc_id", F.explode("rare").alias("word"))
@@ -374,7 +379,8 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
             F.count("n").alias("rare_known"),
         )
     )
-    return scored.join(tree_scores(texts, training), "doc_id").join(rare, "doc_id", "left").select(
+    bounds = part_bounds(corpus(training).unionByName(corpus(docs)))
+    return scored.join(tree_scores(blocks, training, bounds), "doc_id").join(rare, "doc_id", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_tokens") - F.size("rare") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
