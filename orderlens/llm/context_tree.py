@@ -187,6 +187,17 @@ def _unpacked(rows: pa.ChunkedArray | list[bytes], kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.concatenate([np.empty((8, 0), np.uint8), *planes], axis=1).T).view(kind).ravel()
 
 
+def _packed_logs(logs: np.ndarray) -> bytes:
+    """32-bit floats rounded to 24 bits, all first bytes first; the error is at most one in 65,536."""
+    rounded = (logs.astype("<f4").view("<u4") + np.uint32(128)) >> np.uint32(8)
+    return rounded.view(np.uint8).reshape(-1, 4).T[:3].tobytes()
+
+
+def _unpacked_logs(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(packed, np.uint8).reshape(3, -1).astype("<u4")
+    return (planes[0] << 8 | planes[1] << 16 | planes[2] << 24).view("<f4")
+
+
 def _distinct(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct grams and how often each occurs."""
     grams = np.sort(grams)
@@ -293,7 +304,7 @@ def tree_scores(blocks: DataFrame, training: DataFrame, bounds: np.ndarray) -> D
         distinct, places = np.unique(np.concatenate([np.empty(0, np.uint64), *wanted]), return_inverse=True)
         found = log_probabilities(tree, distinct).astype(np.float32)[places]
         cuts = np.cumsum([0, *map(len, wanted)])
-        logs = [found[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+        logs = [_packed_logs(found[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
         return pa.table({"block": asked["block"], "part": asked["part"], "logs": pa.array(logs, pa.binary())})
 
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -301,7 +312,7 @@ def tree_scores(blocks: DataFrame, training: DataFrame, bounds: np.ndarray) -> D
             for ids, texts, answers in zip(batch["ids"], batch["texts"], batch["answers"], strict=True):
                 texts = texts.as_py()
                 places = np.unique(grams_of(texts), return_inverse=True)[1]
-                logs = np.frombuffer(b"".join(x["logs"] for x in answers.as_py()), np.float32)
+                logs = np.concatenate([_unpacked_logs(x["logs"]) for x in answers.as_py()])
                 starts = np.cumsum([0, *map(len, texts[:-1])])
                 yield pa.record_batch([ids.values, np.add.reduceat(logs[places].astype(float), starts)], ["doc_id", "score"])
 
