@@ -37,8 +37,9 @@ class SegmentEncoder:
             self._known, self._older = {}, self._known
         known, older = self._known, self._older
         unseen = set(segments).difference(known)
-        known.update((segment, older[segment]) for segment in unseen.intersection(older))
-        new = list(unseen.difference(older))
+        # The few segments of the text are looked up in the many remembered ones, not the other way round.
+        known.update((segment, older[segment]) for segment in unseen if segment in older)
+        new = [segment for segment in unseen if segment not in older]
         if new:
             for segment, ids in zip(new, self._encode(new), strict=True):
                 known[segment] = array("I", ids).tobytes()

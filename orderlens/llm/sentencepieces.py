@@ -1,14 +1,15 @@
 """SentencePiece encoding and decoding for merge-type (BPE) vocabularies.
 
 Encoding keeps an agenda of adjacent symbol pairs, best score first, and merges from its
-top until no pair forms a piece. Merges never cross from one word into the next, so each
-distinct word is encoded once, and every new one is checked against the sentencepiece
-library.
+top until no pair forms a piece. Merges never cross from one word into the next, nor from
+letters to other characters if no piece of the vocabulary holds both. Each distinct run between
+such places is encoded once, and every new one is checked against the sentencepiece library.
 """
 
 from __future__ import annotations
 
 import heapq
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import pairwise
@@ -25,10 +26,14 @@ SPACE = "▁"
 #: From this many characters on, a segment's agenda is a heap.
 LONG_SEGMENT = 64
 NO_PIECE = float("inf")
+#: Segments are spaces and the word after them, or only its letters or other characters up to the next change.
+WORDS = r" *[^ ]+| +"
+LETTERS = r"A-Za-z\u00c0-\u1fff\u2c00-\U0010ffff"
+RUNS = rf" *[{LETTERS}]+| *[^ {LETTERS}]+| +"
 
 
 class MergeEncoder:
-    """Encodes single segments (spaces, then a word) with the vocabulary of ``library``."""
+    """Encodes single segments, as ``pattern`` finds them, with the vocabulary of ``library``."""
 
     def __init__(self, library: sentencepiece.SentencePieceProcessor):
         self._library = library
@@ -46,6 +51,10 @@ class MergeEncoder:
         crossing = next((p for p in self._pieces if SPACE in p.lstrip(SPACE)), None)
         if crossing:
             raise ValueError(f"the vocabulary has a piece that joins words: {crossing!r}")
+        # Without pieces for bytes, the library gives a whole run of unknown characters a single id.
+        apart = self._bytes and all(re.fullmatch(RUNS, p.replace(SPACE, " ")) for p in self._pieces)
+        #: How to find the segments of a text.
+        self.pattern = RUNS if apart else WORDS
 
     def _merge(self, segment: str) -> list[str]:
         """Merge the best pair again and again; of equal scores, the leftmost."""
@@ -104,20 +113,27 @@ class MergeEncoder:
                 encoded.append([self._pieces[x] for x in symbols])
             except KeyError:
                 encoded.append([i for x in symbols for i in self._spelt(x)])
-        # The library puts a space before each text, as every segment has one already.
-        expected = self._library.encode([x[1:] for x in segments], num_threads=1)
+        expected = self._expected(segments)
         if encoded != expected:
             for segment, ids, own in zip(segments, expected, encoded, strict=True):
                 if ids != own and segment != " ":  # which would be an empty text to the library
                     raise ValueError(f"{segment!r} is {own} by merging, but {ids} in the library")
         return encoded
 
+    def _expected(self, segments: list[str]) -> list[list[int]]:
+        """What the library makes of ``segments``."""
+        # It puts a space before each text. Segments without one follow a character of the other kind, which has one id.
+        texts = [x[1:] if x[0] == " " else ("." if re.match(f"[{LETTERS}]", x) else "a") + x for x in segments]
+        found = self._library.encode(texts, num_threads=1)
+        return [ids if x[0] == " " else ids[1:] for x, ids in zip(segments, found, strict=True)]
+
 
 @lru_cache(maxsize=1)
 def segment_encoder(model: bytes) -> SegmentEncoder:
     """The encoder of ``model``; a Python process keeps it, and what it remembers, for later tasks."""
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
-    return SegmentEncoder(r" *[^ ]+| +", MergeEncoder(library))
+    encoder = MergeEncoder(library)
+    return SegmentEncoder(encoder.pattern, encoder)
 
 
 def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:

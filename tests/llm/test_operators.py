@@ -183,6 +183,20 @@ def test_sentencepieces_equal_the_library(docs):
         assert (found[i]["ids"], found[i]["text"]) == (ids, library.decode(ids))
 
 
+def test_a_text_costs_no_walk_through_all_remembered_segments():
+    class Unlisted(dict):
+        def __iter__(self):
+            raise AssertionError("every remembered segment was read")
+
+    encoder = sentencepieces.segment_encoder(queries.vocabulary("piece_bpe_32k.model"))
+    expected = encoder(" some words again").tolist()
+    encoder._known, encoder._older = {}, Unlisted(encoder._known)
+    assert encoder(" some words again").tolist() == expected
+    # Made up: signs after a word don't make it a new one.
+    encoder(" words*** words&&& some%%%")
+    assert " words***" not in encoder._known and "***" in encoder._known
+
+
 def test_context_tree_probabilities_add_up_and_learn(docs):
     grams, counts = np.unique(context_tree.grams_of([context_tree.coded(x or "") for x in TEXTS]), return_counts=True)
     tree = context_tree.weighted(context_tree.levels_of(grams, counts))
