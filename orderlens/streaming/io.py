@@ -45,15 +45,15 @@ def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
         raise query.exception()
 
 
-def snapshot_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function storing each complete result under its batch id."""
+def snapshot_writer(path: str, number: str = "batch_id") -> Callable[[DataFrame, int], None]:
+    """foreachBatch function storing each complete result under its batch id, in column ``number``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            batch.withColumn(number, F.lit(batch_id).cast("bigint"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
+            .partitionBy(number)
             .parquet(path)
         )
 

@@ -3,21 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from orderlens.operators.cleaning import fill_null_amounts
-from orderlens.streaming.io import run_append, run_complete_aggregate
+from orderlens.streaming.io import read_parquet_or_empty, run_append, run_available, snapshot_writer
 
-ALERT = "order_id string, change int, due_date date, is_open boolean"
-DAY = dt.timedelta(days=1)
-#: Event times lie this far ahead and so may be this late: the watermark is then the latest purchase
-#: time itself, and yet no row is dropped for coming after it.
-AHEAD = "36500 days"
+WAITING = StructType().add("order_id", "string").add("due_date", "date").add("batch_id", "long")
+CLOCK = StructType().add("today", "date").add("batch_id", "long")
 
 
 def payment_order_match(spark: SparkSession, payments: DataFrame, orders: DataFrame, out: str, ckpt: str) -> DataFrame:
@@ -40,62 +36,62 @@ def payment_order_match(spark: SparkSession, payments: DataFrame, orders: DataFr
 def overdue_order_alerts(spark: SparkSession, orders: DataFrame, out: str, ckpt: str) -> DataFrame:
     """Orders that are past their estimated date and neither delivered nor canceled, as of the latest purchase.
 
-    Every order has a timer, which opens its alert once a purchase of any order is later than the latest
-    estimate; a delivery, a cancellation or a later estimate closes it. Each change is written once.
+    Orders that still wait for their delivery are carried from one batch to the next under ``waiting``, so an
+    alert opens once a purchase of any order is later than the latest estimate; a delivery, a cancellation or
+    a later estimate closes it. Each change is written once, under ``changes``.
     The clock is the latest purchase date, so the result depends on the rows alone, not on when they are read.
     """
-    # Purchase times have no zone. They are taken as UTC, in which the timers count, whatever the session's zone.
-    zone = spark.conf.get("spark.sql.session.timeZone")
     settled = F.col("order_delivered_customer_date").isNotNull() | F.col("order_status").isin("delivered", "canceled")
-    changes = (
-        orders.select(
-            "order_id",
-            (F.from_utc_timestamp(F.col("order_purchase_timestamp").cast("timestamp"), zone) + F.expr(f"INTERVAL {AHEAD}")).alias(
-                "event_time"
-            ),
-            F.col("order_estimated_delivery_date").alias("due_date"),
-            F.coalesce(settled, F.lit(False)).alias("settled"),
-        )
-        .withWatermark("event_time", AHEAD)
-        .groupBy("order_id")
-        .applyInPandasWithState(
-            _follow_order, ALERT, "due_date date, settled boolean, changes int", "append", GroupStateTimeout.EventTimeTimeout
-        )
-    )
-    last = (
-        run_append(spark, changes, f"{out}/changes", f"{ckpt}/changes")
-        .groupBy("order_id")
-        .agg(F.max_by(F.struct("due_date", "is_open"), "change").alias("last"))
-        .where("last.is_open")
+    latest = orders.groupBy("order_id").agg(
+        F.max("order_estimated_delivery_date").alias("due_date"),
+        F.bool_or(F.coalesce(settled, F.lit(False))).alias("settled"),
+        F.max(F.to_date("order_purchase_timestamp")).alias("purchased"),
     )
-    latest = orders.agg(F.max(F.to_date("order_purchase_timestamp")).alias("today"))
-    clock = run_complete_aggregate(spark, latest, f"{out}/clock", f"{ckpt}/clock").select(F.max("today")).scalar()
-    return last.select(
-        "order_id", F.col("last.due_date").alias("due_date"), F.datediff(clock, F.col("last.due_date")).alias("days_overdue")
-    )
-
+    run_available(latest.writeStream.outputMode("update").foreachBatch(_alert_writer(out)), f"{ckpt}/alerts")
+    _, today, waiting = _as_of(spark, out)
+    return _overdue(waiting, today).withColumn("days_overdue", F.datediff(F.lit(today).cast("date"), "due_date"))
+
+
+def _as_of(spark: SparkSession, out: str, before: int | None = None) -> tuple[int, dt.date | None, DataFrame]:
+    """The newest finished batch (older than ``before``), its clock and the orders that waited after it."""
+    clock = read_parquet_or_empty(spark, f"{out}/clock", CLOCK)
+    finished = clock if before is None else clock.where(F.col("batch_id") < before)
+    newest = finished.orderBy(F.desc("batch_id")).first()
+    number, today = (newest.batch_id, newest.today) if newest else (-1, None)
+    waiting = read_parquet_or_empty(spark, f"{out}/waiting", WAITING)
+    return number, today, waiting.where(F.col("batch_id") == number).drop("batch_id")
+
+
+def _overdue(waiting: DataFrame, today: dt.date | None) -> DataFrame:
+    return waiting.where(F.col("due_date") < F.lit(today).cast("date"))
+
+
+def _alert_writer(out: str) -> Callable[[DataFrame, int], None]:
+    """foreachBatch function that follows the orders a batch has news of. A replayed batch overwrites its own rows."""
+
+    def follow(batch: DataFrame, batch_id: int) -> None:
+        spark, news = batch.sparkSession, batch.persist()
+        _, before, waited = _as_of(spark, out, batch_id)
+        today = max(filter(None, [before, news.agg(F.max("purchased")).first()[0]]), default=None)
+        told = news.select(F.col("order_id").alias("told"))
+        still = waited.join(told, F.col("order_id").eqNullSafe(F.col("told")), "left_anti")
+        due = news.where("not settled and due_date is not null").select("order_id", "due_date")
+        snapshot_writer(f"{out}/waiting")(still.unionByName(due), batch_id)
+        news.unpersist()
+
+        stored = read_parquet_or_empty(spark, f"{out}/waiting", WAITING).where(F.col("batch_id") == batch_id)
+        was = _overdue(waited, before).select(F.col("order_id").alias("was_id"), F.col("due_date").alias("was_due"))
+        both = _overdue(stored, today).join(was, F.col("order_id").eqNullSafe(F.col("was_id")), "full")
+        changes = both.where(~F.col("due_date").eqNullSafe(F.col("was_due"))).select(
+            F.coalesce("order_id", "was_id").alias("order_id"),
+            F.coalesce("due_date", "was_due").alias("due_date"),
+            F.col("due_date").isNotNull().alias("is_open"),
+        )
+        snapshot_writer(f"{out}/changes", "change")(changes, batch_id)
+        # Last, as it marks the batch as finished.
+        snapshot_writer(f"{out}/clock")(spark.createDataFrame([(today,)], "today date"), batch_id)
 
-def _follow_order(key: tuple[str], rows: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Open or close an order's alert. An odd number of changes means that it is open."""
-    due, settled, changes = state.get if state.exists else (None, False, 0)
-    known = due
-    for frame in () if state.hasTimedOut else rows:
-        due = max([*frame["due_date"].dropna(), *([due] if due else [])], default=None)
-        settled = settled or bool(frame["settled"].any())
-    now = dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=max(state.getCurrentWatermarkMs(), 0))
-    passed = due is not None and now >= dt.datetime.combine(due, dt.time()) + DAY
-    is_open = passed and not settled
-    if is_open != bool(changes % 2):
-        changes += 1
-        yield pd.DataFrame({"order_id": [key[0]], "change": [changes], "due_date": [due], "is_open": [is_open]})
-    elif is_open and due != known:
-        # Still overdue, but since a later date.
-        changes += 2
-        yield pd.DataFrame({"order_id": [key[0]], "change": [changes], "due_date": [due], "is_open": [True]})
-    state.update((due, settled, changes))
-    if due is not None and not passed and not settled:
-        last_moment = dt.datetime.combine(due, dt.time()) + DAY - dt.datetime(1970, 1, 1)
-        state.setTimeoutTimestamp(int(last_moment.total_seconds() * 1000) - 1)
+    return follow
 
 
 PAYMENT_ORDER_MATCH_SQL = """

@@ -1,5 +1,7 @@
 """Streams that wait for rows of the same order, and buyers per range of dates."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,6 +50,33 @@ def test_alerts_open_and_close_across_restarts(spark, odd, tmp_path):
     assert not changes.where("not is_open").isEmpty()
 
 
+def test_only_undelivered_orders_are_carried_on(spark, tmp_path):
+    # Made up: o1 becomes overdue through the purchase of o3, without a row of its own, and is then delivered.
+    columns = ORDER_HEADERS.names
+    day = {"order_estimated_delivery_date": dt.date(2020, 1, 5)}
+    batches = [
+        [("o1", "shipped", 1), ("o2", "delivered", 1)],
+        [("o3", "shipped", 9), ("o2", "shipped", 1)],
+        [("o1", "delivered", 1)],
+    ]
+    found = []
+    for rows in batches:
+        made = [
+            day | {"order_id": i, "customer_id": "c", "order_status": s, "order_purchase_timestamp": dt.datetime(2020, 1, d)}
+            for i, s, d in rows
+        ]
+        orders = spark.createDataFrame([tuple(row.get(name) for name in columns) for row in made], ORDER_HEADERS)
+        orders.coalesce(1).write.mode("append").parquet(f"{tmp_path}/orders")
+        stream = read_stream(spark, f"{tmp_path}/orders", ORDER_HEADERS)
+        alerts = matching.overdue_order_alerts(spark, stream, f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+        found.append({row.order_id: row.days_overdue for row in alerts.collect()})
+    assert found == [{}, {"o1": 4, "o3": 4}, {"o3": 4}]
+    waiting = spark.read.parquet(f"{tmp_path}/out/waiting").select("batch_id", "order_id").collect()
+    assert sorted(map(tuple, waiting)) == [(0, "o1"), (1, "o1"), (1, "o3"), (2, "o3")]
+    changes = spark.read.parquet(f"{tmp_path}/out/changes").select("change", "order_id", "is_open").collect()
+    assert sorted(map(tuple, changes)) == [(1, "o1", True), (1, "o3", True), (2, "o1", False)]
+
+
 @pytest.mark.parametrize("name", ["PAYMENT_ORDER_MATCH", "OVERDUE_ORDER_ALERTS"])
 def test_stream_in_one_run_matches_sql(spark, sf001, name):
     found = getattr(streams, f"stream_{name.lower()}")(spark, sf001)
