@@ -1,7 +1,8 @@
 """Connected components of things that share a group.
 
 Components are found on the bipartite graph of groups and their members, so the pairs
-inside a group are never listed. Every round each group takes the smallest label of its
+inside a group are never listed. Groups with the same smallest member are connected through
+it, so they are first merged into one, and groups of a single member vanish. Every round each group takes the smallest label of its
 members, each member the smallest label of its groups, and each member then jumps to its
 label's label (pointer jumping), which shortens long chains quickly. Labels only decrease
 and stay inside the component, so at the fixed point every member carries its component's
@@ -19,9 +20,11 @@ from orderlens.session import materialize
 
 def group_components(rows: DataFrame, group: str, member: str) -> DataFrame:
     """One row per value of ``member``: the value and ``component_id``, the smallest it is connected to."""
-    edges = materialize(
-        rows.select(F.col(group).alias("_group"), F.col(member).alias("_member")).distinct(), "component_edges"
-    )
+    given = rows.select(F.col(group).alias("_group"), F.col(member).alias("_member"))
+    smallest = given.groupBy("_group").agg(F.min("_member").alias("_smallest"))
+    # Members without a group are connected to nothing but themselves.
+    merged = given.join(smallest, "_group", "left").select(F.coalesce("_smallest", "_member").alias("_group"), "_member")
+    edges = materialize(merged.distinct(), "component_edges")
     labels = edges.select("_member").distinct().withColumn("label", F.col("_member"))
     while True:
         group_min = edges.join(labels, "_member").groupBy("_group").agg(F.min("label").alias("_g"))

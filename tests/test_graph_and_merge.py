@@ -4,10 +4,11 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from orderlens.operators import paid
+from orderlens.operators import graph, paid
 from orderlens.operators.graph import copurchase_components
 from orderlens.operators.incremental import MergeLog, MonthlyRevenueStore, OrderStateStore
 from orderlens.schemas import ORDER_HEADERS
+from orderlens.session import materialize
 from orderlens.sources.parquet import read_order_tables, read_table
 from tests.oracle import assert_matches_sql, duckdb_rows
 
@@ -51,6 +52,21 @@ def test_components_on_a_long_chain(spark):
     assert got == {**{f"p{i:02d}": "p00" for i in range(40)}, "z1": "z1"}
 
 
+def test_orders_that_link_nothing_new_leave_the_graph_first(spark, monkeypatch):
+    # Made up: many orders of one product, and many of the same two.
+    rows = [(f"o{i}", "p3") for i in range(50)] + [(f"q{i}", p) for i in range(50) for p in ("p1", "p2")] + [(None, "p4")]
+    written = {}
+
+    def spy(df, job):
+        written.setdefault(job, stored := materialize(df, job))
+        return stored
+
+    monkeypatch.setattr(graph, "materialize", spy)
+    found = copurchase_components(spark.createDataFrame(rows, "order_id string, product_id string"))
+    assert dict(map(tuple, found.collect())) == {"p1": "p1", "p2": "p1", "p3": "p3", "p4": "p4"}
+    assert written["component_edges"].count() == 4
+
+
 def test_monthly_revenue_merge_is_idempotent(spark, odd):
     tables = read_order_tables(spark, odd)
     payments = tables.order_payments
