@@ -17,13 +17,16 @@ PUBLISHED = "published"
 
 
 def single_versions(tables: OrderTables) -> OrderTables:
-    """Each table without repeated rows, and with the most advanced row of every order."""
+    """Each table without repeated rows, and with the most advanced row of every order.
+
+    Items and payments are dealt by order, as they are joined to orders next; the same deal brings copies together.
+    """
     return OrderTables(
         customers=tables.customers.distinct(),
         order_headers=latest_order_rows(tables.order_headers),
-        order_items=tables.order_items.distinct(),
+        order_items=tables.order_items.repartition("order_id").distinct(),
         products=tables.products.distinct(),
-        order_payments=tables.order_payments.distinct(),
+        order_payments=tables.order_payments.repartition("order_id").distinct(),
     )
 
 

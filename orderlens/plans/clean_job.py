@@ -29,7 +29,7 @@ def publish_clean_tables(spark: SparkSession, source: str, root: str, multi_line
     written = {}
 
     def write(name: str, judged: DataFrame) -> DataFrame:
-        written[name] = publication.write(name, judged, "outcome")
+        written[name] = publication.write(name, judged, "outcome", gather=False)
         return written[name].where(F.col("outcome") == PUBLISHED)
 
     everything = F.lit(PUBLISHED)

@@ -54,13 +54,14 @@ class Publication:
         self._tables = tables
         self._folder = uuid.uuid4().hex
 
-    def write(self, name: str, rows: DataFrame, partition_by: str) -> DataFrame:
+    def write(self, name: str, rows: DataFrame, partition_by: str, gather: bool = True) -> DataFrame:
         """Write a table in one folder per value of ``partition_by`` and give it back as written.
 
-        A value with many rows is written by many tasks, into files of a common size.
+        A value with many rows is written by many tasks, into files of a common size. For a column of few
+        values, turn ``gather`` off: each task then writes its own rows, and none are moved for it.
         """
         path = f"{self._tables.root}/{self._folder}/{name}"
-        rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
+        (rows.hint("rebalance", partition_by) if gather else rows).write.partitionBy(partition_by).parquet(path)
         types = rows.schema
         return self._tables.spark.read.schema(types).parquet(path).select(*types.names)
 

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens.operators import assortment, order_facts
+from orderlens.operators.clean_tables import single_versions
 from orderlens.plans import clean_job, queries
 from orderlens.schemas import ORDER_ITEMS, SOURCE_SCHEMAS
 from orderlens.sources.csv import read_csv_tables
@@ -113,3 +114,9 @@ def test_tied_and_missing_prices(spark):
     assert {(r[0], r[1] and int(r[1]), r[2] and int(r[2])) for r in changes.collect()} == {
         ("a", None, None), ("b", None, None), ("d", 4, 2)
     }
+
+
+def test_items_are_dealt_by_order_once(spark, sf001, capsys):
+    items = single_versions(read_order_tables(spark, sf001)).order_items
+    items.groupBy("order_id").count().explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
