@@ -3,10 +3,13 @@
 import hashlib
 import os
 import random
+import re
 import textwrap
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tiktoken
@@ -197,6 +200,23 @@ def test_a_text_costs_no_walk_through_all_remembered_segments():
     assert " words***" not in encoder._known and "***" in encoder._known
 
 
+def test_new_segments_of_many_texts_are_merged_together(monkeypatch):
+    encoder = sentencepieces.segment_encoder(queries.vocabulary("piece_bpe_32k.model"))
+    # Made up: words that no other test has, next to signs from both ends of the kinds of characters.
+    texts = ["", "  qwo1 qwo2\n ", "qwà¿ÿ qw–⯿Ⰰ ▁", "日本qw 1qw1", " "] + [f"{'qw' * i}xo" for i in range(40)]
+    for pattern in (sentencepieces.RUNS, sentencepieces.WORDS):
+        segments, first = sentencepieces.cut_texts(pa.array(["sliced off", *texts])[1:], pattern == sentencepieces.RUNS)
+        found = [segments.to_pylist()[a:b] for a, b in pairwise(first)]
+        assert found == [re.findall(pattern, " " + x.replace("▁", " ")) if x else [] for x in texts]
+    calls, merge = [], encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda new: calls.append(len(new)) or merge(new))
+    segments, first = sentencepieces.cut_texts(pa.array(texts), encoder.pattern == sentencepieces.RUNS)
+    ids, begins = encoder.encode_segments(segments)
+    library = merge._library
+    assert [ids[a:b].tolist() for a, b in pairwise(begins[first])] == [library.encode(x) for x in texts]
+    assert len(calls) == 1 and calls[0] > 40
+
+
 def test_context_tree_probabilities_add_up_and_learn(docs):
     grams, counts = np.unique(context_tree.grams_of([context_tree.coded(x or "") for x in TEXTS]), return_counts=True)
     tree = context_tree.weighted(context_tree.levels_of(grams, counts))
