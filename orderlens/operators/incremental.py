@@ -18,9 +18,8 @@ from pyspark.sql.types import StructType
 
 from orderlens.functions import month_start, round_money
 from orderlens.operators.cleaning import fill_null_amounts
-from orderlens.operators.paid import order_links
 from orderlens.schemas import ORDER_HEADERS, ORDER_PAYMENTS
-from orderlens.session import materialize
+from orderlens.session import materialize, materialize_by
 from orderlens.sources.parquet import OrderTables
 
 PAYMENT_KEY = ["order_id", "payment_sequential"]
@@ -75,6 +74,24 @@ class MergeLog:
         line.coalesce(1).write.mode("append").parquet(f"{self.root}/log")
 
 
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def linked_months(tables: OrderTables) -> DataFrame:
+    """The purchase month of every order with a known customer, once per order row."""
+    headers = tables.order_headers.where(F.col("order_id").isNotNull())
+    month = month_start(F.col("order_purchase_timestamp")).alias("month")
+    known = tables.customers.select("customer_id")
+    linked = headers.select("order_id", "customer_id", month).join(known, "customer_id", "left_semi")
+    return linked.select("order_id", "month")
+
+
+def purchase_months(tables: OrderTables) -> DataFrame:
+    """The months of :func:`linked_months` as a table dealt by order, so merges read it as it lies."""
+    return materialize_by(linked_months(tables), "purchase_months", "order_id")
+
+
 class MonthlyRevenueStore:
     """Money paid per purchase month, merged batch by batch.
 
@@ -88,21 +105,26 @@ class MonthlyRevenueStore:
         self.log = MergeLog(spark, f"{root.rstrip('/')}/monthly_revenue")
         self.compact_after = compact_after
 
-    def merge(self, payments: DataFrame, tables: OrderTables) -> None:
-        """Merge a batch of payment rows, given the orders and customers known by now."""
+    def merge(self, payments: DataFrame, orders: OrderTables | DataFrame) -> None:
+        """Merge a batch of payment rows, given the orders and customers known by now.
+
+        Instead of the tables, ``orders`` may be what :func:`purchase_months` made of them, which
+        several merges can share.
+        """
         merges, merge = self.log.merges(), uuid.uuid4().hex
-        batch = materialize(
+        months = orders if isinstance(orders, DataFrame) else linked_months(orders)
+        # Dealt by order, payments meet their repetitions and their order without being dealt again.
+        batch = (
             fill_null_amounts(payments)
             .select(*_WAITING.names)
             .unionByName(self.log.read("waiting", merges[-1:], _WAITING))
-            .dropDuplicates(PAYMENT_KEY),
-            "monthly_revenue_batch",
+            .repartition(_shuffle_partitions(self.log.spark), "order_id")
+            .dropDuplicates(PAYMENT_KEY)
         )
-        headers = tables.order_headers.join(batch.select("order_id"), "order_id", "left_semi")
-        touched = OrderTables(tables.customers, headers, tables.order_items, tables.products, tables.order_payments)
-        months = order_links(touched, {"month": month_start(F.col("order_purchase_timestamp"))})
         label = F.coalesce(F.date_format("month", "yyyy-MM"), F.lit("unknown"))
-        placed = materialize(batch.join(months.withColumn("month_label", label), "order_id"), "placed_payments")
+        known = months.distinct().select("order_id", "month", label.alias("month_label"))
+        joined = materialize(batch.join(known, "order_id", "left"), "monthly_revenue_batch")
+        placed, waiting = joined.where("month_label is not null"), joined.where("month_label is null")
 
         fresh = placed
         if merges:
@@ -111,7 +133,7 @@ class MonthlyRevenueStore:
             seen = self.log.read("payments", merges, _MERGED).where(F.col("month_label").isin(labels))
             fresh = placed.join(seen.select(*PAYMENT_KEY, "month_label"), [*PAYMENT_KEY, "month_label"], "left_anti")
         self.log.write("payments", merge, fresh.select(*_MERGED.names), "month_label")
-        self.log.write("waiting", merge, batch.join(placed.select("order_id"), "order_id", "left_anti"))
+        self.log.write("waiting", merge, waiting.select(*_WAITING.names))
         added = self.log.read("payments", [merge], _MERGED).select("month", F.col("payment_value").alias("paid"))
         paid = self.log.read("months", merges[-1:], _MONTHS).unionByName(added).groupBy("month")
         self.log.write("months", merge, paid.agg(F.sum("paid").cast("decimal(38,5)").alias("paid")).coalesce(1))

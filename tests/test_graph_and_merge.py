@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators import graph, paid
 from orderlens.operators.graph import copurchase_components
-from orderlens.operators.incremental import MergeLog, MonthlyRevenueStore, OrderStateStore
+from orderlens.operators.incremental import MergeLog, MonthlyRevenueStore, OrderStateStore, purchase_months
 from orderlens.schemas import ORDER_HEADERS
 from orderlens.session import materialize
 from orderlens.sources.parquet import read_order_tables, read_table
@@ -81,6 +81,18 @@ def test_monthly_revenue_merge_is_idempotent(spark, odd):
     assert_matches_sql(store.read(), sql.replace("ORDER BY l.month ASC NULLS LAST", ""), odd)
 
 
+def test_merges_share_purchase_months_without_dealing_them_again(spark, odd, tmp_path):
+    tables = read_order_tables(spark, odd)
+    months = purchase_months(tables)
+    assert "Exchange" not in months.distinct()._jdf.queryExecution().executedPlan().toString()
+    store = MonthlyRevenueStore(spark, str(tmp_path))
+    part = F.pmod(F.xxhash64("order_id", "payment_sequential"), F.lit(2))
+    for i in (0, 1, 0):
+        store.merge(tables.order_payments.where(part == i), months)
+    sql = paid.PAID_REVENUE_BY_MONTH_SQL
+    assert_matches_sql(store.read(), sql.replace("ORDER BY l.month ASC NULLS LAST", ""), odd)
+
+
 def test_order_state_keeps_most_advanced_row(spark):
     # Made-up exports of one order: shipped snapshot arrives after delivery.
     cols = ("order_id string, customer_id string, order_status string, "
