@@ -8,7 +8,9 @@ it that did takes the rest of the weight.
 The model is a table of grams, a byte behind its full context, so it grows with the training
 texts. It lies in parts, ranges of grams in the order of their contexts. A part holds whole
 subtrees except along its two ends; the few contexts there are added up over all parts.
-Texts are scored in blocks, and a block asks each part once for each distinct gram.
+Texts are counted and scored in blocks. A block sends each part its distinct grams once, and gets
+their log probabilities back when all blocks are counted. Words are dealt to the parts by a hash,
+and their counts go the same way.
 
 The model codes a text as its lower-cased words, each followed by a space, and an end sign.
 """
@@ -16,13 +18,14 @@ The model codes a text as its lower-cased words, each followed by a space, and a
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate, chain, pairwise
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.text import corpus
@@ -31,9 +34,11 @@ from orderlens.session import materialize
 #: Preceding bytes that form the context; with the byte itself they fill a 64-bit integer.
 DEPTH = 7
 #: Grams that a part of the model gets from all blocks, roughly.
-PART_GRAMS = 1 << 22
+PART_GRAMS = 1 << 21
 #: Text whose grams are counted or looked up at once.
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 6 << 20
+#: Texts of a block, at most; their numbers fit 16 bits.
+BLOCK_TEXTS = 1 << 16
 #: One in so many texts tells where the parts begin.
 SAMPLED_TEXTS = 16
 #: Added to each byte's count in every context.
@@ -42,8 +47,6 @@ PRIOR = 1 / 256
 END = 10
 #: Added to each word's count in the word model that the scores are compared with.
 WORD_SMOOTHING = 0.1
-#: The most frequent words, whose counts every task gets; the others' are joined.
-FREQUENT_WORDS = 50_000
 
 
 class Level(NamedTuple):
@@ -70,7 +73,10 @@ def grams_of(texts: list[bytes]) -> np.ndarray:
     inside = np.ones(len(read), bool)
     inside[(starts[:, None] - np.arange(1, DEPTH + 1)).ravel()] = False
     read = read[inside]
-    return (read << np.uint64(8)) | (read >> np.uint64(56))
+    last = read >> np.uint64(56)
+    read <<= np.uint64(8)
+    read |= last
+    return read
 
 
 def shortened(grams: np.ndarray, by: int = 1) -> np.ndarray:
@@ -170,7 +176,7 @@ def _blocks(texts: Iterator[str]) -> Iterator[list[bytes]]:
     for text in texts:
         block.append(coded(text))
         size += len(block[-1])
-        if size >= BLOCK_BYTES:
+        if size >= BLOCK_BYTES or len(block) == BLOCK_TEXTS:
             yield block
             block, size = [], 0
     if block:
@@ -178,24 +184,63 @@ def _blocks(texts: Iterator[str]) -> Iterator[list[bytes]]:
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """64-bit values with all their first bytes first, and so on, which compresses well when sorted."""
-    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+    """How many numbers there are, then all their first bytes, and so on, which compresses well when sorted."""
+    planes = values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return len(values).to_bytes(8, "little") + pa.Codec("zstd", 3).compress(planes, asbytes=True)
 
 
-def _unpacked(rows: pa.ChunkedArray | list[bytes], kind: type) -> np.ndarray:
-    planes = [np.frombuffer(x, np.uint8).reshape(8, -1) for x in (rows if isinstance(rows, list) else rows.to_pylist())]
-    return np.ascontiguousarray(np.concatenate([np.empty((8, 0), np.uint8), *planes], axis=1).T).view(kind).ravel()
+def _unpacked(packed: bytes, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    planes = pa.decompress(packed[8:], int.from_bytes(packed[:8], "little") * width, "zstd")
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(width, -1).T).view(kind).ravel()
+
+
+def _packed_bytes(joined: bytes) -> bytes:
+    return _packed(np.frombuffer(joined, np.uint8))
+
+
+def _unpacked_bytes(packed: bytes) -> bytes:
+    return _unpacked(packed, np.uint8).tobytes()
 
 
 def _packed_logs(logs: np.ndarray) -> bytes:
-    """32-bit floats rounded to 24 bits, all first bytes first; the error is at most one in 65,536."""
+    """32-bit floats rounded to 24 bits, which often repeat; the error is at most one in 65,536."""
     rounded = (logs.astype("<f4").view("<u4") + np.uint32(128)) >> np.uint32(8)
-    return rounded.view(np.uint8).reshape(-1, 4).T[:3].tobytes()
+    return _packed_bytes(rounded.view(np.uint8).reshape(-1, 4)[:, :3].tobytes())
 
 
 def _unpacked_logs(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(packed, np.uint8).reshape(3, -1).astype("<u4")
-    return (planes[0] << 8 | planes[1] << 16 | planes[2] << 24).view("<f4")
+    kept = _unpacked(packed, np.uint8).reshape(-1, 3)
+    return np.hstack([np.zeros((len(kept), 1), np.uint8), kept]).view("<f4").ravel()
+
+
+def _words(texts: list[bytes], parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct tokens in the order of their parts, those parts, every token's place among them, and tokens per text."""
+    split = [text.split(b" ") for text in texts]
+    found = pa.array(list(chain.from_iterable(split)), pa.binary()).dictionary_encode()
+    words = found.dictionary.to_numpy(zero_copy_only=False)
+    part = np.fromiter(map(crc32, words), np.int64, len(words)) % parts
+    order = np.argsort(part, kind="stable")
+    places = np.empty(len(order), np.int64)
+    places[order] = np.arange(len(order))
+    return words[order], part[order], places[found.indices.to_numpy()], np.array(list(map(len, split)))
+
+
+def text_sums(texts: list[bytes], values: np.ndarray) -> np.ndarray:
+    """The sum over the grams of each text, where ``values`` belong to the sorted distinct grams of all."""
+    grams = grams_of(texts)
+    text = np.repeat(np.arange(len(texts), dtype=np.uint16), [len(x) for x in texts])
+    # Among grams that begin with the same two bytes, these make room for the number of the text.
+    begin = (grams >> np.uint64(48)).astype(np.uint16)
+    keys = ((grams << np.uint64(16)) | text)[np.argsort(begin, kind="stable")]
+    ends = np.cumsum(np.bincount(begin))
+    starts = np.unique(np.append(0, ends[:-1]))
+    for start, end in pairwise([*starts.tolist(), len(keys)]):
+        keys[start:end].sort()
+    new = np.append(True, keys[1:] >> np.uint64(16) != keys[:-1] >> np.uint64(16))
+    new[starts] = True
+    times = np.diff(np.flatnonzero(new), append=len(keys))
+    return np.bincount((keys & np.uint64(0xFFFF)).astype(np.int64), np.repeat(values, times), len(texts))
 
 
 def _distinct(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -205,13 +250,6 @@ def _distinct(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return grams[first], np.diff(first, append=len(grams))
 
 
-def _by_part(bounds: np.ndarray, grams: np.ndarray) -> Iterator[tuple[int, slice]]:
-    """The parts that sorted ``grams`` fall in, and where."""
-    cuts = np.append(np.searchsorted(grams, bounds), len(grams))
-    for part in np.flatnonzero(np.diff(cuts)).tolist():
-        yield part, slice(cuts[part], cuts[part + 1])
-
-
 def part_bounds(texts: DataFrame) -> np.ndarray:
     """The first gram of each part, from a sample of the distinct grams of blocks."""
 
@@ -226,23 +264,109 @@ def part_bounds(texts: DataFrame) -> np.ndarray:
     return np.unique(np.append(np.sort(found.astype(np.int64).view(np.uint64))[64::64], np.uint64(0)))
 
 
-def train(training: DataFrame, bounds: np.ndarray) -> tuple[DataFrame, list[Level]]:
-    """The model's parts (``part``, ``grams``, ``counts``), and the contexts at their ends."""
+def text_blocks(texts: DataFrame) -> DataFrame:
+    """The coded texts in blocks (``block``, ``ids``, ``learned``, ``sizes``, ``texts``), compressed."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, learned = [], []
+
+        def remembered() -> Iterator[str]:
+            for batch in batches:
+                for doc_id, known, text in zip(batch["doc_id"].to_pylist(), batch["learned"].to_pylist(), batch["text"], strict=True):
+                    ids.append(doc_id)
+                    learned.append(known)
+                    yield text.as_py()
+
+        for block in _blocks(remembered()):
+            packed = _packed_bytes(b"".join(block))
+            columns = [[list(ids)], [list(learned)], [list(map(len, block))], [packed]]
+            types = (pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.binary())
+            yield pa.record_batch([pa.array(x, t) for x, t in zip(columns, types, strict=True)], ["ids", "learned", "sizes", "texts"])
+            ids.clear()
+            learned.clear()
+
+    packed = texts.mapInArrow(pack, "ids array<long>, learned array<boolean>, sizes array<long>, texts binary")
+    return materialize(packed.withColumn("block", F.monotonically_increasing_id()), "text_blocks")
+
+
+def _texts(sizes: list[int], packed: bytes) -> list[bytes]:
+    joined = _unpacked_bytes(packed)
+    return [joined[end - size : end] for size, end in zip(sizes, accumulate(sizes), strict=True)]
+
+
+def _cut(values: np.ndarray, pieces: list) -> list[np.ndarray]:
+    """``values`` cut into pieces as long as the given ones."""
+    return np.split(values, np.cumsum([len(x) for x in pieces])[:-1])
+
+
+def model_parts(blocks: DataFrame, bounds: np.ndarray) -> DataFrame:
+    """The distinct grams of each part with their counts in learned texts, and what blocks need to know of it.
+
+    ``places`` has the distances between the places of a block's grams, ``known`` the counts of its
+    words. ``tokens`` and ``words`` count learned ones. Blocks without ids are only learned from.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(text.as_py() for batch in batches for text in batch["text"]):
-            grams, counts = _distinct(grams_of(block))
-            rows = [(part, _packed(grams[at]), _packed(counts[at])) for part, at in _by_part(bounds, grams)]
-            yield pa.record_batch([pa.array(x) for x in zip(*rows, strict=True)], ["part", "grams", "counts"])
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            texts, learned = _texts(row["sizes"], row["texts"]), np.array(row["learned"], bool)
+            known, times = _distinct(grams_of([texts[i] for i in np.flatnonzero(learned)]))
+            other = _distinct(grams_of([texts[i] for i in np.flatnonzero(~learned)]))[0]
+            at = np.searchsorted(known, other)
+            absent = (at == len(known)) | (np.append(known, np.uint64(0))[at] != other)
+            grams, counts = np.insert(known, at[absent], other[absent]), np.insert(times, at[absent], 0)
+            words, part, places, sizes = _words(texts, len(bounds))
+            used = np.bincount(places[np.repeat(learned, sizes)], minlength=len(words))
+            cuts, word_cuts = np.append(np.searchsorted(grams, bounds), len(grams)), np.searchsorted(part, np.arange(len(bounds) + 1))
+            block = row["block"] if any(x is not None for x in row["ids"]) else None
+            rows = []
+            for i in range(len(bounds)):
+                at, word_at = slice(cuts[i], cuts[i + 1]), slice(word_cuts[i], word_cuts[i + 1])
+                own = (_packed(grams[at]), _packed(counts[at]), _packed_bytes(b" ".join(words[word_at].tolist())), _packed(used[word_at]))
+                rows.append((block, i, *own))
+            types = (pa.int64(), pa.int64(), *[pa.binary()] * 4)
+            columns = [pa.array(x, t) for x, t in zip(zip(*rows, strict=True), types, strict=True)]
+            yield pa.record_batch(columns, ["block", "part", "grams", "counts", "words", "used"])
 
     def add(table: pa.Table) -> pa.Table:
-        grams, counts = _summed(_unpacked(table["grams"], np.uint64), _unpacked(table["counts"], np.int64))
-        return pa.table({"part": table["part"][:1], "grams": [_packed(grams)], "counts": [_packed(counts)]})
+        unpacked = lambda name, kind: [_unpacked(x, kind) for x in table[name].to_pylist()]
+        asked = unpacked("grams", np.uint64)
+        grams, places = np.unique(np.concatenate(asked), return_inverse=True)
+        counts = np.bincount(places, np.concatenate(unpacked("counts", np.int64)), len(grams)).astype(np.int64)
+        words = [x.split(b" ") if x else [] for x in map(_unpacked_bytes, table["words"].to_pylist())]
+        found = pa.array(list(chain.from_iterable(words)), pa.binary()).dictionary_encode()
+        at = found.indices.to_numpy()
+        used = np.bincount(at, np.concatenate(unpacked("used", np.int64)), len(found.dictionary)).astype(np.int64)
+        answers = [
+            {"block": block, "places": _packed(np.diff(own, prepend=0).astype(np.uint32)), "known": _packed(known)}
+            for block, own, known in zip(table["block"].to_pylist(), _cut(places, asked), _cut(used[at], words), strict=True)
+            if block is not None
+        ]
+        row = {"part": table["part"][0].as_py(), "grams": _packed(grams), "counts": _packed(counts), "asked": answers}
+        row |= {"tokens": int(used.sum()), "words": int(np.count_nonzero(used))}
+        kind = pa.struct([("block", pa.int64()), ("places", pa.binary()), ("known", pa.binary())])
+        types = {"part": pa.int64(), "grams": pa.binary(), "counts": pa.binary(), "asked": pa.list_(kind)}
+        return pa.Table.from_pylist([row], pa.schema(types | {"tokens": pa.int64(), "words": pa.int64()}))
+
+    counted = blocks.mapInArrow(count, "block long, part long, grams binary, counts binary, words binary, used binary")
+    schema = (
+        "part long, grams binary, counts binary, asked array<struct<block: long, places: binary, known: binary>>, "
+        "tokens long, words long"
+    )
+    return materialize(counted.groupBy("part").applyInArrow(add, schema), "model_parts")
+
+
+def _tree(grams: np.ndarray, counts: np.ndarray) -> list[Level]:
+    """The tree over the grams that occur in learned texts."""
+    return weighted(levels_of(grams[counts > 0], counts[counts > 0].astype(float)))
+
+
+def shared_ends(parts: DataFrame, bounds: np.ndarray) -> list[Level]:
+    """The contexts at the ends of parts, added up over all of them."""
 
     def ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, grams, counts in zip(*(batch[x].to_pylist() for x in ("part", "grams", "counts")), strict=True):
-                tree = weighted(levels_of(_unpacked([grams], np.uint64), _unpacked([counts], np.float64)))
+                tree = _tree(_unpacked(grams, np.uint64), _unpacked(counts, np.int64))
                 near = bounds[part : part + 2]
                 for depth, level in enumerate(tree):
                     at = np.isin(level.grams >> np.uint64(8), _ends(near, depth))
@@ -255,148 +379,73 @@ def train(training: DataFrame, bounds: np.ndarray) -> tuple[DataFrame, list[Leve
                         columns = [np.full(len(keys), depth - below), np.full(len(keys), below), keys.view(np.int64), values]
                         yield pa.record_batch(columns, ["depth", "below", "key", "value"])
 
-    counted = corpus(training).mapInArrow(count, "part long, grams binary, counts binary")
-    parts = materialize(counted.groupBy("part").applyInArrow(add, "part long, grams binary, counts binary"), "gram_counts")
-    shared = parts.mapInArrow(ends, "depth long, below boolean, key long, value double")
+    shared = parts.select("part", "grams", "counts").mapInArrow(ends, "depth long, below boolean, key long, value double")
     rows = shared.groupBy("depth", "below", "key").agg(F.sum("value").alias("value")).toArrow()
     depth, below, key, value = (rows[x].to_numpy() for x in ("depth", "below", "key", "value"))
     key, below = key.astype(np.int64).view(np.uint64), below.astype(bool)
     pick = lambda d, kind: _summed(key[(depth == d) & (below == kind)], value[(depth == d) & (below == kind)])
     levels, outside = ([pick(d, kind) for d in range(DEPTH + 1)] for kind in (False, True))
-    return parts, weighted(levels, outside)
-
-
-def text_blocks(docs: DataFrame) -> DataFrame:
-    """The coded texts in blocks (``block``, ``ids``, ``texts``), one text per ``doc_id``."""
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids: list[int] = []
+    return weighted(levels, outside)
 
-        def remembered() -> Iterator[str]:
-            for batch in batches:
-                for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                    ids.append(doc_id)
-                    yield text.as_py()
 
-        for block in _blocks(remembered()):
-            yield pa.record_batch([[ids[0]], [list(ids)], pa.array([block], pa.list_(pa.binary()))], ["block", "ids", "texts"])
-            ids.clear()
+def block_answers(parts: DataFrame, bounds: np.ndarray) -> DataFrame:
+    """Per ``block``, by part (``answers``): the log10 probabilities of its distinct grams, and the counts of its words."""
 
-    texts = corpus(docs).where("doc_id is not null").dropDuplicates(["doc_id"])
-    return materialize(texts.mapInArrow(pack, "block long, ids array<long>, texts array<binary>"), "text_blocks")
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            grams, part = _unpacked(row["grams"], np.uint64), row["part"]
+            tree = _with_ends(_tree(grams, _unpacked(row["counts"], np.int64)), shared.value, bounds[part : part + 2])
+            found = log_probabilities(tree, grams).astype(np.float32)
+            for x in row["asked"]:
+                logs = _packed_logs(found[np.cumsum(_unpacked(x["places"], np.uint32), dtype=np.int64)])
+                yield pa.record_batch([[x["block"]], [part], [logs], [x["known"]]], ["block", "part", "logs", "known"])
 
+    shared = parts.sparkSession.sparkContext.broadcast(shared_ends(parts, bounds))
+    answers = parts.select("part", "grams", "counts", "asked").mapInArrow(answer, "block long, part long, logs binary, known binary")
+    return answers.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "logs", "known"))).alias("answers"))
 
-def tree_scores(blocks: DataFrame, training: DataFrame, bounds: np.ndarray) -> DataFrame:
-    """``doc_id`` and ``score``, the log10 probability of each text in ``blocks``."""
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block, texts in zip(batch["block"].to_pylist(), batch["texts"], strict=True):
-                grams, _ = _distinct(grams_of(texts.as_py()))
-                rows = [(block, part, _packed(grams[at])) for part, at in _by_part(bounds, grams)]
-                yield pa.record_batch([pa.array(x) for x in zip(*rows, strict=True)], ["block", "part", "asked"])
-
-    def answer(asked: pa.Table, model: pa.Table) -> pa.Table:
-        part = asked["part"][0].as_py() if len(asked) else 0
-        tree = weighted(levels_of(_unpacked(model["grams"], np.uint64), _unpacked(model["counts"], np.float64)))
-        tree = _with_ends(tree, shared.value, bounds[part : part + 2])
-        wanted = [_unpacked([x], np.uint64) for x in asked["asked"].to_pylist()]
-        distinct, places = np.unique(np.concatenate([np.empty(0, np.uint64), *wanted]), return_inverse=True)
-        found = log_probabilities(tree, distinct).astype(np.float32)[places]
-        cuts = np.cumsum([0, *map(len, wanted)])
-        logs = [_packed_logs(found[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-        return pa.table({"block": asked["block"], "part": asked["part"], "logs": pa.array(logs, pa.binary())})
-
-    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for ids, texts, answers in zip(batch["ids"], batch["texts"], batch["answers"], strict=True):
-                texts = texts.as_py()
-                places = np.unique(grams_of(texts), return_inverse=True)[1]
-                logs = np.concatenate([_unpacked_logs(x["logs"]) for x in answers.as_py()])
-                starts = np.cumsum([0, *map(len, texts[:-1])])
-                yield pa.record_batch([ids.values, np.add.reduceat(logs[places].astype(float), starts)], ["doc_id", "score"])
-
-    parts, ends = train(training, bounds)
-    shared = blocks.sparkSession.sparkContext.broadcast(ends)
-    asked = blocks.mapInArrow(ask, "block long, part long, asked binary")
-    answers = (
-        asked.groupBy("part")
-        .cogroup(parts.groupBy("part"))
-        .applyInArrow(answer, "block long, part long, logs binary")
-        .groupBy("block")
-        .agg(F.sort_array(F.collect_list(F.struct("part", "logs"))).alias("answers"))
-    )
-    return blocks.join(answers, "block").mapInArrow(total, "doc_id long, score double")
-
-
-def word_counts(docs: DataFrame) -> DataFrame:
-    """``word`` and ``n`` over all texts, with an end sign for each text."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found: Counter[bytes] = Counter({bytes([END]): len(batch)})
-            for text in batch["text"]:
-                found.update(text.as_py().encode().lower().split())
-            yield pa.record_batch(
-                [pa.array(list(found), pa.binary()), pa.array(list(found.values()), pa.int64())], ["word", "n"]
-            )
-
-    counted = corpus(docs).mapInArrow(count, "word binary, n long")
-    return counted.groupBy("word").agg(F.sum("n").alias("n"))
-
-
-def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
+def score_texts(docs: DataFrame, training: DataFrame | Column) -> DataFrame:
     """Per document: both models' log10 probability of its text, and what they are made of.
 
-    ``score`` is the context tree's, ``bits_per_byte`` its code length; ``base_score`` is that
-    of smoothed word frequencies. ``n_known`` counts tokens that occur in ``training``, and
-    ``train_tokens`` all tokens there. Null and empty texts are just an end sign. Rows
-    repeated under one id are one document; rows without an id are left out.
+    ``training`` has the texts to learn from, or is the condition that tells them among ``docs``;
+    then every text is read for both uses at once. ``score`` is the context tree's,
+    ``bits_per_byte`` its code length; ``base_score`` is that of smoothed word frequencies.
+    ``n_known`` counts tokens that occur in the training texts, and ``train_tokens`` all tokens
+    there. Null and empty texts are just an end sign. Rows repeated under one id are one
+    document; rows without an id are left out.
     """
-    spark = docs.sparkSession
-    counts = materialize(word_counts(training), "word_counts")
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    if isinstance(training, Column):
+        texts = corpus(docs, F.coalesce(training, F.lit(False)).alias("learned"))
+    else:
+        learned = corpus(training).select(F.lit(None).cast("long").alias("doc_id"), "text", F.lit(True).alias("learned"))
+        texts = corpus(docs, F.lit(False).alias("learned")).unionByName(learned)
+    texts = texts.where("doc_id is not null or learned")
+    bounds, blocks = part_bounds(texts), text_blocks(texts)
+    parts = model_parts(blocks, bounds)
+    total, distinct = parts.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("words"), F.lit(0))).first()
     unit = total + WORD_SMOOTHING * (distinct + 1)
-    frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect()
-    known = {bytes(r["word"]): math.log10((r["n"] + WORD_SMOOTHING) / unit) for r in frequent}
-    shared = spark.sparkContext.broadcast(known)
-    blocks = text_blocks(docs)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
-        for ids, texts in ((x, y) for batch in batches for x, y in zip(batch["ids"], batch["texts"], strict=True)):
-            rows = []
-            for doc_id, text in zip(ids.as_py(), texts.as_py(), strict=True):
-                words = [*text.split(), bytes([END])]
-                rare = [x for x in words if x not in known]
-                base = sum(map(known.get, filter(known.__contains__, words)))
-                rows.append((doc_id, len(words), len(text), base, rare))
-            types = (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.binary()))
-            columns = list(zip(*rows, strict=True)) or [()] * len(types)
-            yield pa.record_batch(
-                [pa.array(x, t) for x, t in zip(columns, types, strict=True)],
-                ["doc_id", "n_tokens", "n_bytes", "base", "rare"],
-            )
-
-    schema = "doc_id long, n_tokens long, n_bytes long, base double, rare array<binary>"
-    scored = materialize(blocks.mapInArrow(score, schema), "text_scores")
-    # Words outside the shared list find their counts by a join.
-    rare = (
-        scored.select("doc_id", F.explode("rare").alias("word"))
-        .join(counts, "word", "left")
-        .groupBy("doc_id")
-        .agg(
-            F.sum(F.log10((F.coalesce("n", F.lit(0)) + WORD_SMOOTHING) / F.lit(unit))).alias("rare_base"),
-            F.count("n").alias("rare_known"),
-        )
-    )
-    bounds = part_bounds(corpus(training).unionByName(corpus(docs)))
-    return scored.join(tree_scores(blocks, training, bounds), "doc_id").join(rare, "doc_id", "left").select(
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            texts, answers = _texts(row["sizes"], row["texts"]), row["answers"]
+            _, _, words, n_tokens = _words(texts, len(bounds))
+            used = np.concatenate([_unpacked(x["known"], np.int64) for x in answers])[words]
+            starts = np.cumsum(n_tokens) - n_tokens
+            base = np.add.reduceat(np.log10((used + WORD_SMOOTHING) / unit), starts)
+            n_known = np.add.reduceat((used > 0).astype(np.int64), starts)
+            scores = text_sums(texts, np.concatenate([_unpacked_logs(x["logs"]) for x in answers]))
+            columns = [pa.array(row["ids"], pa.int64()), n_tokens, n_known, np.array(row["sizes"]), base, scores]
+            yield pa.record_batch(columns, ["doc_id", "n_tokens", "n_known", "n_bytes", "base_score", "score"])
+
+    schema = "doc_id long, n_tokens long, n_known long, n_bytes long, base_score double, score double"
+    scored = blocks.join(block_answers(parts, bounds), "block").mapInArrow(score, schema)
+    return scored.where("doc_id is not null").dropDuplicates(["doc_id"]).select(
         "doc_id",
         "n_tokens",
-        (F.col("n_tokens") - F.size("rare") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+        "n_known",
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("rare_base", F.lit(0.0))).alias("base_score"),
+        "base_score",
         "score",
         (-F.col("score") / F.col("n_bytes") / math.log10(2)).alias("bits_per_byte"),
     )

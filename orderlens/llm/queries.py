@@ -96,7 +96,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How probable every document is to models of nine tenths of the corpus."""
     docs = read_table(spark, folder, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
-    return context_tree.score_texts(docs, docs.where(~held_out)).withColumn("held_out", held_out)
+    return context_tree.score_texts(docs, ~held_out).withColumn("held_out", held_out)
 
 
 def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,6 +27,7 @@ from orderlens.llm import (
     sharding,
     target_sampling,
 )
+from orderlens.session import materialize
 
 SCHEMA = "doc_id long, text string, source string, shard string, text_sha256 string"
 
@@ -247,6 +248,37 @@ def test_context_tree_in_parts_tells_texts_apart_by_distant_bytes(spark, monkeyp
         assert np.isclose(found[i]["score"], context_tree.log_probabilities(tree, context_tree.grams_of([text])).sum(), rtol=1e-4)
 
 
+def test_context_tree_learns_from_marked_rows_as_from_a_table_of_them(docs):
+    learned = docs.doc_id % 3 != 0
+    found = by_id(context_tree.score_texts(docs.union(docs.where("doc_id = 3")), learned))
+    separate = by_id(context_tree.score_texts(docs, docs.where(learned)))
+    assert found.keys() == separate.keys()
+    for doc_id, row in separate.items():
+        assert np.allclose([*map(float, found[doc_id])], [*map(float, row)], rtol=1e-4)
+    coded = [[*(x or "").encode().lower().split(), b"\n"] for x in TEXTS]
+    counts = Counter(word for i in range(len(TEXTS)) if i % 3 for word in coded[i])
+    unit = counts.total() + 0.1 * (len(counts) + 1)
+    for i, tokens in enumerate(coded):
+        row = found[i]
+        assert (row["n_tokens"], row["n_known"]) == (len(tokens), sum(x in counts for x in tokens))
+        assert row["train_tokens"] == counts.total()
+        assert np.isclose(row["base_score"], sum(np.log10((counts[x] + 0.1) / unit) for x in tokens))
+
+
+def test_context_tree_keeps_texts_and_grams_compressed(spark, monkeypatch):
+    texts, written = [words(1000 + i, 600) for i in range(400)], []
+
+    def measured(df, job):
+        kept = materialize(df, job)
+        written.extend(os.path.getsize(x.removeprefix("file:")) for x in kept.inputFiles())
+        return kept
+
+    monkeypatch.setattr(context_tree, "materialize", measured)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert context_tree.score_texts(docs, docs.where("doc_id % 10 != 0")).count() == len(texts)
+    assert sum(written) < 5 * sum(map(len, texts))
+
+
 def test_repeats_match_a_scan_of_all_strings(docs):
     assert_repeats_match(docs, TEXTS)
 
