@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import accumulate, chain, pairwise
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 from zlib import crc32
 
@@ -39,6 +39,8 @@ PART_GRAMS = 1 << 21
 BLOCK_BYTES = 6 << 20
 #: Texts of a block, at most; their numbers fit 16 bits.
 BLOCK_TEXTS = 1 << 16
+#: Grams that are looked up or added up at once, roughly, so that they stay in the processor's cache.
+CACHED_GRAMS = 1 << 17
 #: One in so many texts tells where the parts begin.
 SAMPLED_TEXTS = 16
 #: Added to each byte's count in every context.
@@ -81,19 +83,17 @@ def grams_of(texts: list[bytes]) -> np.ndarray:
 
 def shortened(grams: np.ndarray, by: int = 1) -> np.ndarray:
     """The grams without the ``by`` furthest bytes of their contexts."""
-    for _ in range(by):
-        grams = (grams >> np.uint64(16) << np.uint64(8)) | (grams & np.uint64(255))
-    return grams
+    return (grams >> np.uint64(8 * by) >> np.uint64(8) << np.uint64(8)) | (grams & np.uint64(255))
 
 
 def _log_gammas(values: np.ndarray, shift: float) -> np.ndarray:
     """log gamma(values + shift), by Stirling's series moved up by eight."""
     x = values + shift
-    low = np.zeros_like(x)
-    for _ in range(8):
-        low += np.log(x)
-        x = x + 1
-    return (x - 0.5) * np.log(x) - x + 0.5 * math.log(2 * math.pi) + 1 / (12 * x) - 1 / (360 * x**3) - low
+    low = x.copy()
+    for i in range(1, 8):
+        low *= x + i
+    x += 8
+    return (x - 0.5) * np.log(x) - x + 0.5 * math.log(2 * math.pi) + 1 / (12 * x) - 1 / (360 * x * x * x) - np.log(low)
 
 
 def _summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -185,7 +185,8 @@ def _blocks(texts: Iterator[str]) -> Iterator[list[bytes]]:
 
 def _packed(values: np.ndarray) -> bytes:
     """How many numbers there are, then all their first bytes, and so on, which compresses well when sorted."""
-    planes = values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    # NumPy copies whole planes here; tobytes() of the turned array would go byte by byte.
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T)
     return len(values).to_bytes(8, "little") + pa.Codec("zstd", 3).compress(planes, asbytes=True)
 
 
@@ -214,33 +215,48 @@ def _unpacked_logs(packed: bytes) -> np.ndarray:
     return np.hstack([np.zeros((len(kept), 1), np.uint8), kept]).view("<f4").ravel()
 
 
+def _tokens(joined: bytes) -> pa.DictionaryArray:
+    """The tokens of ``joined``, each with the space that ends it."""
+    ends = np.flatnonzero(np.frombuffer(joined, np.uint8) == ord(" ")) + 1
+    buffers = [None, pa.py_buffer(np.append(0, ends)), pa.py_buffer(joined)]
+    return pa.Array.from_buffers(pa.large_binary(), len(ends), buffers).dictionary_encode()
+
+
 def _words(texts: list[bytes], parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The distinct tokens in the order of their parts, those parts, every token's place among them, and tokens per text."""
-    split = [text.split(b" ") for text in texts]
-    found = pa.array(list(chain.from_iterable(split)), pa.binary()).dictionary_encode()
+    found = _tokens(b" ".join([*texts, b""]))
     words = found.dictionary.to_numpy(zero_copy_only=False)
     part = np.fromiter(map(crc32, words), np.int64, len(words)) % parts
     order = np.argsort(part, kind="stable")
     places = np.empty(len(order), np.int64)
     places[order] = np.arange(len(order))
-    return words[order], part[order], places[found.indices.to_numpy()], np.array(list(map(len, split)))
+    return words[order], part[order], places[found.indices.to_numpy()], np.array([text.count(b" ") + 1 for text in texts])
 
 
 def text_sums(texts: list[bytes], values: np.ndarray) -> np.ndarray:
     """The sum over the grams of each text, where ``values`` belong to the sorted distinct grams of all."""
-    grams = grams_of(texts)
-    text = np.repeat(np.arange(len(texts), dtype=np.uint16), [len(x) for x in texts])
+    keys = grams_of(texts)
     # Among grams that begin with the same two bytes, these make room for the number of the text.
-    begin = (grams >> np.uint64(48)).astype(np.uint16)
-    keys = ((grams << np.uint64(16)) | text)[np.argsort(begin, kind="stable")]
-    ends = np.cumsum(np.bincount(begin))
-    starts = np.unique(np.append(0, ends[:-1]))
-    for start, end in pairwise([*starts.tolist(), len(keys)]):
-        keys[start:end].sort()
-    new = np.append(True, keys[1:] >> np.uint64(16) != keys[:-1] >> np.uint64(16))
-    new[starts] = True
-    times = np.diff(np.flatnonzero(new), append=len(keys))
-    return np.bincount((keys & np.uint64(0xFFFF)).astype(np.int64), np.repeat(values, times), len(texts))
+    begin = (keys >> np.uint64(48)).astype(np.uint16)
+    keys <<= np.uint64(16)
+    keys |= np.repeat(np.arange(len(texts), dtype=np.uint16), [len(x) for x in texts])
+    keys = keys[np.argsort(begin, kind="stable")]
+    starts = np.unique(np.append(0, np.cumsum(np.bincount(begin))))
+    cuts = np.unique(np.append(np.searchsorted(starts, np.arange(0, len(keys), CACHED_GRAMS)), len(starts) - 1))
+    sums, done = np.zeros(len(texts)), 0
+    for first, last in pairwise(cuts.tolist()):
+        groups = starts[first : last + 1]
+        for start, end in pairwise(groups.tolist()):
+            keys[start:end].sort()
+        some = keys[groups[0] : groups[-1]]
+        grams = some >> np.uint64(16)
+        new = np.append(True, grams[1:] != grams[:-1])
+        new[groups[:-1] - groups[0]] = True
+        times = np.diff(np.flatnonzero(new), append=len(some))
+        text = (some & np.uint64(0xFFFF)).astype(np.int64)
+        sums += np.bincount(text, np.repeat(values[done : done + len(times)], times), len(texts))
+        done += len(times)
+    return sums
 
 
 def _distinct(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -313,15 +329,15 @@ def model_parts(blocks: DataFrame, bounds: np.ndarray) -> DataFrame:
             other = _distinct(grams_of([texts[i] for i in np.flatnonzero(~learned)]))[0]
             at = np.searchsorted(known, other)
             absent = (at == len(known)) | (np.append(known, np.uint64(0))[at] != other)
-            grams, counts = np.insert(known, at[absent], other[absent]), np.insert(times, at[absent], 0)
+            grams, counts = np.insert(known, at[absent], other[absent]), np.insert(times.astype(np.uint32), at[absent], 0)
             words, part, places, sizes = _words(texts, len(bounds))
-            used = np.bincount(places[np.repeat(learned, sizes)], minlength=len(words))
+            used = np.bincount(places[np.repeat(learned, sizes)], minlength=len(words)).astype(np.uint32)
             cuts, word_cuts = np.append(np.searchsorted(grams, bounds), len(grams)), np.searchsorted(part, np.arange(len(bounds) + 1))
             block = row["block"] if any(x is not None for x in row["ids"]) else None
             rows = []
             for i in range(len(bounds)):
                 at, word_at = slice(cuts[i], cuts[i + 1]), slice(word_cuts[i], word_cuts[i + 1])
-                own = (_packed(grams[at]), _packed(counts[at]), _packed_bytes(b" ".join(words[word_at].tolist())), _packed(used[word_at]))
+                own = (_packed(grams[at]), _packed(counts[at]), _packed_bytes(b"".join(words[word_at].tolist())), _packed(used[word_at]))
                 rows.append((block, i, *own))
             types = (pa.int64(), pa.int64(), *[pa.binary()] * 4)
             columns = [pa.array(x, t) for x, t in zip(zip(*rows, strict=True), types, strict=True)]
@@ -331,14 +347,13 @@ def model_parts(blocks: DataFrame, bounds: np.ndarray) -> DataFrame:
         unpacked = lambda name, kind: [_unpacked(x, kind) for x in table[name].to_pylist()]
         asked = unpacked("grams", np.uint64)
         grams, places = np.unique(np.concatenate(asked), return_inverse=True)
-        counts = np.bincount(places, np.concatenate(unpacked("counts", np.int64)), len(grams)).astype(np.int64)
-        words = [x.split(b" ") if x else [] for x in map(_unpacked_bytes, table["words"].to_pylist())]
-        found = pa.array(list(chain.from_iterable(words)), pa.binary()).dictionary_encode()
+        counts = np.bincount(places, np.concatenate(unpacked("counts", np.uint32)), len(grams)).astype(np.int64)
+        found, own_used = _tokens(b"".join(map(_unpacked_bytes, table["words"].to_pylist()))), unpacked("used", np.uint32)
         at = found.indices.to_numpy()
-        used = np.bincount(at, np.concatenate(unpacked("used", np.int64)), len(found.dictionary)).astype(np.int64)
+        used = np.bincount(at, np.concatenate(own_used), len(found.dictionary)).astype(np.int64)
         answers = [
             {"block": block, "places": _packed(np.diff(own, prepend=0).astype(np.uint32)), "known": _packed(known)}
-            for block, own, known in zip(table["block"].to_pylist(), _cut(places, asked), _cut(used[at], words), strict=True)
+            for block, own, known in zip(table["block"].to_pylist(), _cut(places, asked), _cut(used[at], own_used), strict=True)
             if block is not None
         ]
         row = {"part": table["part"][0].as_py(), "grams": _packed(grams), "counts": _packed(counts), "asked": answers}
@@ -395,7 +410,8 @@ def block_answers(parts: DataFrame, bounds: np.ndarray) -> DataFrame:
         for row in (row for batch in batches for row in batch.to_pylist()):
             grams, part = _unpacked(row["grams"], np.uint64), row["part"]
             tree = _with_ends(_tree(grams, _unpacked(row["counts"], np.int64)), shared.value, bounds[part : part + 2])
-            found = log_probabilities(tree, grams).astype(np.float32)
+            few = np.array_split(grams, len(grams) // CACHED_GRAMS + 1)
+            found = np.concatenate([log_probabilities(tree, x).astype(np.float32) for x in few])
             for x in row["asked"]:
                 logs = _packed_logs(found[np.cumsum(_unpacked(x["places"], np.uint32), dtype=np.int64)])
                 yield pa.record_batch([[x["block"]], [part], [logs], [x["known"]]], ["block", "part", "logs", "known"])

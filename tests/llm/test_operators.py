@@ -5,6 +5,7 @@ import os
 import random
 import re
 import textwrap
+import time
 from collections import Counter, defaultdict
 from itertools import pairwise
 
@@ -279,6 +280,29 @@ def test_context_tree_keeps_texts_and_grams_compressed(spark, monkeypatch):
     assert sum(written) < 5 * sum(map(len, texts))
 
 
+def test_context_tree_packs_numbers_faster_than_byte_by_byte():
+    numbers = np.arange(1 << 20, dtype=np.uint64) >> np.uint64(12)
+
+    def seconds(work):
+        start = time.process_time()
+        work()
+        return time.process_time() - start
+
+    byte_by_byte = min(seconds(numbers.view(np.uint8).reshape(-1, 8).T.tobytes) for _ in range(5))
+    assert min(seconds(lambda: context_tree._packed(numbers)) for _ in range(5)) < byte_by_byte
+    assert (context_tree._unpacked(context_tree._packed(numbers), np.uint64) == numbers).all()
+
+
+@pytest.mark.parametrize("at_once", [1, 50, 1 << 17])
+def test_context_tree_adds_up_the_grams_of_each_text(monkeypatch, at_once):
+    monkeypatch.setattr(context_tree, "CACHED_GRAMS", at_once)
+    texts = [context_tree.coded(x or "") for x in TEXTS]
+    grams = np.unique(context_tree.grams_of(texts))
+    values = np.random.default_rng(3).random(len(grams))
+    sums = [values[np.searchsorted(grams, context_tree.grams_of([text]))].sum() for text in texts]
+    assert np.allclose(context_tree.text_sums(texts, values), sums)
+
+
 def test_repeats_match_a_scan_of_all_strings(docs):
     assert_repeats_match(docs, TEXTS)
 
